@@ -18,7 +18,7 @@ def daily_health(health: DataFrame) -> DataFrame:
     """``station_id, report_date, n_lanes, n_good, health``."""
     return (health.groupBy("station_id", "report_date")
             .agg(F.count("*").alias("n_lanes"), F.count_if(F.col("status") == 0).alias("n_good"))
-            .withColumn("health", F.col("n_good") / F.col("n_lanes")))
+            .withColumn("health", F.try_divide(F.col("n_good"), F.col("n_lanes"))))
 
 
 def health_with_year_average(health: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def screen_outlier_days(stations: DataFrame, scores: DataFrame, threshold: float
     share = scores.groupBy("station_id").agg(
         F.count("*").alias("n_days"), F.count_if("is_outlier").alias("n_outlier_days"))
     f = stations.join(share, "station_id", "left")
-    ratio = F.col("n_outlier_days") / F.col("n_days")
+    ratio = F.try_divide(F.col("n_outlier_days"), F.col("n_days"))
     return f.select("station_id", F.coalesce("n_days", F.lit(0)).alias("n_days"),
                     F.coalesce("n_outlier_days", F.lit(0)).alias("n_outlier_days"),
                     F.when(F.col("n_days") > 0, ratio <= threshold).alias("passed"))

@@ -39,7 +39,7 @@ def listed_day(day: str | Column, start, end, weekdays: Iterable[int] | None = N
 
 def station_day_facts(readings: DataFrame) -> DataFrame:
     """Per station and date: a bitmask of hours with non-null flow, and observed sums."""
-    hour_bit = F.when(F.col("total_flow").isNotNull(), F.shiftleft(F.lit(1), F.hour("ts")))
+    hour_bit = F.when(F.col("total_flow").isNotNull(), F.pow(F.lit(2), F.hour("ts")).cast("int"))
     return readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(
         F.coalesce(F.bit_or(hour_bit), F.lit(0)).alias("hours_mask"),
         F.sum("observed").alias("obs_sum"),
@@ -51,7 +51,7 @@ def station_facts(readings: DataFrame, start, end, weekdays: Iterable[int] | Non
     """Per station: first/last reading date, hours with flow on listed dates, low-observed days."""
     days = station_day_facts(readings)
     listed = listed_day("day", start, end, weekdays)
-    mean_obs = F.col("obs_sum") / F.col("obs_n")
+    mean_obs = F.try_divide(F.col("obs_sum"), F.col("obs_n"))
     return days.groupBy("station_id").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),

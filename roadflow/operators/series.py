@@ -113,7 +113,7 @@ def day_vectors(readings: DataFrame) -> DataFrame:
     var = F.aggregate("raw", F.lit(0.0), lambda a, x: a + (x - F.col("_mean")) * (x - F.col("_mean"))) / 24.0
     days = days.withColumn("_std", F.sqrt(var))
     z = F.transform("raw", lambda x: F.when(F.col("_std") == 0, F.lit(0.0))
-                    .otherwise((x - F.col("_mean")) / F.col("_std")))
+                    .otherwise(F.try_divide(x - F.col("_mean"), F.col("_std"))))
     return days.select("station_id", "day", "raw", z.alias("z"))
 
 
