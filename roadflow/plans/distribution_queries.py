@@ -115,3 +115,15 @@ g AS (SELECT station_id, minute_of_day,
 SELECT station_id, minute_of_day, weekday_trend, weekend_trend, weekday_trend - weekend_trend AS gap
 FROM g WHERE nw > 0 AND ne > 0
 """
+
+
+PERIOD_STATS_SQL = _histogram_sql("avg_speed", 5, 18) + """,
+s AS (SELECT station_id, weekday, bin_lo, CAST(sum(n) AS BIGINT) AS n FROM hn
+      WHERE minute_of_day BETWEEN 420 AND 540 GROUP BY ALL),
+e AS (SELECT s.station_id, s.weekday, s.bin_lo + 2.5 AS mid FROM s, range(s.n) t(k))
+SELECT q.station_id, q.weekday, q.qs[1] AS p5, q.qs[2] AS p15, q.qs[3] AS p25, q.qs[4] AS p50, q.qs[5] AS p75,
+       q.qs[6] AS p85, q.qs[7] AS p95, q.mean, q.std, c.counts
+FROM (SELECT station_id, weekday, quantile_cont(mid, [0.05, 0.15, 0.25, 0.5, 0.75, 0.85, 0.95]) AS qs,
+             avg(mid) AS mean, stddev_pop(mid) AS std FROM e GROUP BY ALL) q
+JOIN (SELECT station_id, weekday, list(n ORDER BY bin_lo) AS counts FROM s GROUP BY ALL) c USING (station_id, weekday)
+"""

@@ -100,3 +100,24 @@ def area_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     """Average daily lane health of the stations inside each study area."""
     members = geo.area_members(tables.snapshots(spark, folder), tables.study_areas(spark, folder))
     return health.area_daily_health(tables.lane_health(spark, folder), members)
+
+
+AREA_DAILY_HEALTH_SQL = _DAILY_SQL + """,
+edges AS (
+  SELECT area_id, ring[i].lon AS x1, ring[i].lat AS y1,
+         ring[(i % len(ring)) + 1].lon AS x2, ring[(i % len(ring)) + 1].lat AS y2
+  FROM study_areas, range(1, 1 + (SELECT max(len(ring)) FROM study_areas)) t(i) WHERE i <= len(ring)),
+pts AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+tests AS (
+  SELECT e.area_id, p.station_id, p.latitude, p.longitude,
+         sum(CASE WHEN ((y1 > latitude) <> (y2 > latitude))
+                   AND longitude < (x2 - x1) * (latitude - y1) / (y2 - y1) + x1 THEN 1 ELSE 0 END) AS crossings,
+         bool_or((x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) = 0
+                 AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND latitude BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM pts p, edges e GROUP BY ALL),
+m AS (SELECT DISTINCT area_id, station_id FROM tests WHERE crossings % 2 = 1 AND NOT on_edge)
+SELECT m.area_id, d.report_date, count(*) AS n_stations, avg(d.health) AS mean_health
+FROM d JOIN m USING (station_id) GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.bins import FLOW_EDGES, SPEED_EDGES
 from roadflow.functions.time import hhmm, in_time_period
 from roadflow.operators import catalog, distributions as dist, flows, geo, health, rollup, screening, series
+from roadflow.plans import distribution_queries as dq
 from roadflow.plans import screening_queries as sq
 from roadflow.session import new_run_dir
 from roadflow.sources import export, tables
@@ -46,12 +47,22 @@ def station_catalogue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rollups
 
+def stable_hourly_rollup(readings: DataFrame, meta: DataFrame) -> DataFrame:
+    """Hourly rollup with attributes for every station whose location never changed."""
+    r = series.target_readings(readings, catalog.stable_station_ids(meta))
+    return rollup.rollup(r, 60).select("station_id", "bucket_start", *rollup.ATTRIBUTES, "samples",
+                                       "total_flow", "avg_speed")
+
+
+def hourly_rollup_stable(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly flow and harmonic mean speed of never-moved stations (not written)."""
+    return stable_hourly_rollup(tables.readings(spark, folder), tables.snapshots(spark, folder))
+
+
 def build_stable_hourly_rollup(readings: DataFrame, meta: DataFrame, out: str) -> None:
     """Hourly rollup of never-moved stations: a Parquet table by station and a CSV export."""
     spark = readings.sparkSession
-    r = series.target_readings(readings, catalog.stable_station_ids(meta))
-    hourly = rollup.rollup(r, 60).select("station_id", "bucket_start", *rollup.ATTRIBUTES, "samples",
-                                        "total_flow", "avg_speed")
+    hourly = stable_hourly_rollup(readings, meta)
     (hourly.repartitionByRange("station_id", "bucket_start").sortWithinPartitions("station_id", "bucket_start")
      .write.mode("overwrite").partitionBy("station_id").parquet(os.path.join(out, "rollup")))
     written = spark.read.parquet(os.path.join(out, "rollup"))
@@ -211,3 +222,115 @@ def histogram_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     export.write_wide_histograms(hist, FLOW_EDGES, os.path.join(out, "wide"))
     return export.read_wide_histograms(spark, os.path.join(out, "wide"))
 
+
+
+STATION_CATALOGUE_JOB_SQL = """
+WITH locs AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots),
+n AS (SELECT station_id, count(*) AS n_locations FROM locs GROUP BY station_id)
+SELECT station_id, n.n_locations, n.n_locations > 1 AS moving, min(snapshot_date) AS first_snapshot,
+       max(snapshot_date) AS last_snapshot, count(DISTINCT snapshot_date) AS n_snapshots
+FROM station_snapshots JOIN n USING (station_id) GROUP BY station_id, n.n_locations
+"""
+
+HOURLY_ROLLUP_STABLE_JOB_SQL = """
+WITH locs AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots),
+n AS (SELECT station_id, count(*) AS n_locations FROM locs GROUP BY station_id),
+r AS (SELECT * REPLACE (CASE WHEN isnan(avg_speed) THEN NULL ELSE avg_speed END AS avg_speed)
+      FROM detector_readings WHERE station_id IN (SELECT station_id FROM n WHERE n_locations = 1)),
+a AS (SELECT station_id, date_trunc('hour', ts) AS bucket_start,
+             arg_min({'district': district, 'fwy': fwy, 'dir': dir, 'lane_type': lane_type, 'length': length}, ts)
+               AS attrs,
+             sum(samples) AS samples, sum(total_flow) AS total_flow,
+             CASE WHEN bool_or(total_flow > 0 AND avg_speed = 0) THEN 0.0
+                  WHEN count(*) FILTER (WHERE total_flow > 0 AND avg_speed > 0) = 0 THEN NULL
+                  ELSE sum(total_flow) / sum(CASE WHEN total_flow > 0 AND avg_speed > 0 THEN total_flow / avg_speed END)
+             END AS avg_speed
+      FROM r GROUP BY ALL)
+SELECT station_id, bucket_start, attrs.district, attrs.fwy, attrs.dir, attrs.lane_type, attrs.length,
+       samples, total_flow, avg_speed FROM a
+"""
+
+HEALTH_JOB_SQL = """
+WITH d AS (SELECT station_id, report_date, count(*) FILTER (WHERE status = 0) / count(*) AS health
+           FROM lane_health GROUP BY ALL)
+SELECT station_id, report_date, health,
+       avg(health) OVER (PARTITION BY station_id, year(report_date)) AS year_avg FROM d
+"""
+
+AREA_HOURLY_FLOW_JOB_SQL = """
+WITH latest AS (SELECT station_id, arg_max({'lat': latitude, 'lon': longitude}, snapshot_date) AS loc
+                FROM station_snapshots GROUP BY station_id),
+pts AS (SELECT station_id, loc.lat AS latitude, loc.lon AS longitude FROM latest
+        WHERE loc.lat IS NOT NULL AND loc.lon IS NOT NULL),
+edges AS (
+  SELECT area_id, ring[i].lon AS x1, ring[i].lat AS y1,
+         ring[(i % len(ring)) + 1].lon AS x2, ring[(i % len(ring)) + 1].lat AS y2
+  FROM study_areas, range(1, 1 + (SELECT max(len(ring)) FROM study_areas)) t(i) WHERE i <= len(ring)),
+tests AS (
+  SELECT e.area_id, p.station_id,
+         sum(CASE WHEN ((y1 > latitude) <> (y2 > latitude))
+                   AND longitude < (x2 - x1) * (latitude - y1) / (y2 - y1) + x1 THEN 1 ELSE 0 END) AS crossings,
+         bool_or((x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) = 0
+                 AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND latitude BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM pts p, edges e GROUP BY ALL),
+m AS (SELECT area_id, station_id FROM tests WHERE crossings % 2 = 1 AND NOT on_edge),
+r AS (SELECT m.area_id, x.* REPLACE (CASE WHEN isnan(x.avg_speed) THEN NULL ELSE x.avg_speed END AS avg_speed)
+      FROM detector_readings x JOIN m USING (station_id))
+SELECT area_id, date_trunc('hour', ts) AS bucket_start, count(DISTINCT station_id) AS n_stations,
+       sum(total_flow) AS total_flow,
+       CASE WHEN bool_or(total_flow > 0 AND avg_speed = 0) THEN 0.0
+            WHEN count(*) FILTER (WHERE total_flow > 0 AND avg_speed > 0) = 0 THEN NULL
+            ELSE sum(total_flow) / sum(CASE WHEN total_flow > 0 AND avg_speed > 0 THEN total_flow / avg_speed END)
+       END AS avg_speed
+FROM r GROUP BY ALL
+"""
+
+_FLOW_HIST_SQL = dq._histogram_sql("total_flow", 20, 20)
+_SPEED_HIST_SQL = dq._histogram_sql("avg_speed", 5, 18)
+
+
+def _hist_with_stats_sql(metric: str, value: str, width: int, n_bins: int) -> str:
+    return dq._histogram_sql(value, width, n_bins) + f"""
+SELECT station_id, '{metric}' AS metric, weekday, minute_of_day, bin_lo, n,
+       CASE WHEN total_n > 0 THEN n / total_n END AS p,
+       CASE WHEN total_n > 1 THEN power(total_n, 3) / (total_n - 1) * (n / total_n) * (1 - n / total_n) END AS var_n,
+       CASE WHEN total_n > 0 THEN (n / total_n) * (1 - n / total_n) END AS var_p
+FROM hn"""
+
+
+DISTRIBUTION_JOB_SQL = ("SELECT * FROM (" + _hist_with_stats_sql("count", "total_flow", 20, 20) + ") "
+                        "UNION ALL SELECT * FROM (" + _hist_with_stats_sql("speed", "avg_speed", 5, 18) + ")")
+
+HISTOGRAM_EXPORT_ROUNDTRIP_SQL = _FLOW_HIST_SQL + """
+SELECT station_id, ['0_Sun', '1_Mon', '2_Tue', '3_Wed', '4_Thur', '5_Fri', '6_Sat'][weekday + 1] AS day_label,
+       minute_of_day, bin_lo, n FROM hn
+"""
+
+SCREENING_JOB_SQL = sq._RULES_SQL + """,
+edges AS (
+  SELECT area_id, ring[i].lon AS x1, ring[i].lat AS y1,
+         ring[(i % len(ring)) + 1].lon AS x2, ring[(i % len(ring)) + 1].lat AS y2
+  FROM study_areas, range(1, 1 + (SELECT max(len(ring)) FROM study_areas)) t(i)
+  WHERE i <= len(ring) AND area_id = 1),
+locs AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots
+         WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+seg AS (
+  SELECT l.station_id, l.latitude, l.longitude, e.*,
+         CASE WHEN (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) = 0 THEN 0.0
+              ELSE greatest(0.0, least(1.0, ((l.longitude - x1) * (x2 - x1) + (l.latitude - y1) * (y2 - y1))
+                   / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END AS t
+  FROM locs l, edges e),
+near AS (SELECT DISTINCT station_id FROM seg
+         WHERE sqrt((longitude - (x1 + t * (x2 - x1))) ** 2 + (latitude - (y1 + t * (y2 - y1))) ** 2) < 0.1),
+screened AS (
+  SELECT station_id,
+         (CASE WHEN p_date_range THEN CAST([] AS VARCHAR[]) ELSE ['date_range'] END)
+         || (CASE WHEN p_link_mapping THEN CAST([] AS VARCHAR[]) ELSE ['link_mapping'] END)
+         || (CASE WHEN p_missing_data THEN CAST([] AS VARCHAR[]) ELSE ['missing_data'] END)
+         || (CASE WHEN station_id NOT IN (SELECT station_id FROM near) THEN CAST([] AS VARCHAR[])
+                  ELSE ['boundary'] END)
+         || (CASE WHEN p_observed THEN CAST([] AS VARCHAR[]) ELSE ['observed'] END) AS reasons
+  FROM rules)
+SELECT station_id, CASE WHEN len(reasons) > 0 THEN 'removed' ELSE 'kept' END AS verdict, reasons FROM screened
+"""

@@ -34,7 +34,7 @@ def screen_date_range(spark: SparkSession, folder: str) -> DataFrame:
     return screening.rule_date_range(_stations(spark, folder), _facts(spark, folder), START, END)
 
 
-_STATIONS_SQL = """
+_RULES_SQL = """
 WITH st AS (SELECT DISTINCT station_id FROM station_snapshots),
 span AS (SELECT station_id, min(CAST(ts AS DATE)) AS first_day, max(CAST(ts AS DATE)) AS last_day
          FROM detector_readings GROUP BY station_id),
@@ -51,7 +51,10 @@ rules AS (
          st.station_id IN (SELECT station_id FROM link_map) AS p_link_mapping,
          coalesce(hrs.n_hours, 0) AS n_hours, coalesce(hrs.n_hours, 0) = 24 AS p_missing_data,
          coalesce(low.n_low_days, 0) AS n_low_days, coalesce(low.n_low_days, 0) = 0 AS p_observed
-  FROM st LEFT JOIN span USING (station_id) LEFT JOIN hrs USING (station_id) LEFT JOIN low USING (station_id)),
+  FROM st LEFT JOIN span USING (station_id) LEFT JOIN hrs USING (station_id) LEFT JOIN low USING (station_id))
+"""
+
+_STATIONS_SQL = _RULES_SQL + """,
 screened AS (
   SELECT station_id,
          (CASE WHEN p_date_range THEN CAST([] AS VARCHAR[]) ELSE ['date_range'] END)
@@ -187,3 +190,24 @@ def outlier_day_scores(spark: SparkSession, folder: str) -> DataFrame:
 def screen_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
     """Pass stations whose share of outlier study weekdays is at most 5%."""
     return outliers.screen_outlier_days(_stations(spark, folder), outlier_day_scores(spark, folder), 0.05)
+
+
+SCREEN_BOUNDARY_SQL = """
+WITH edges AS (
+  SELECT area_id, ring[i].lon AS x1, ring[i].lat AS y1,
+         ring[(i % len(ring)) + 1].lon AS x2, ring[(i % len(ring)) + 1].lat AS y2
+  FROM study_areas, range(1, 1 + (SELECT max(len(ring)) FROM study_areas)) t(i)
+  WHERE i <= len(ring) AND area_id = 1),
+locs AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots
+         WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+seg AS (
+  SELECT l.station_id, l.latitude, l.longitude, e.*,
+         CASE WHEN (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) = 0 THEN 0.0
+              ELSE greatest(0.0, least(1.0, ((l.longitude - x1) * (x2 - x1) + (l.latitude - y1) * (y2 - y1))
+                   / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END AS t
+  FROM locs l, edges e),
+near AS (SELECT DISTINCT station_id FROM seg
+         WHERE sqrt((longitude - (x1 + t * (x2 - x1))) ** 2 + (latitude - (y1 + t * (y2 - y1))) ** 2) < 0.1)
+SELECT s.station_id, s.station_id NOT IN (SELECT station_id FROM near) AS passed
+FROM (SELECT DISTINCT station_id FROM station_snapshots) s
+"""

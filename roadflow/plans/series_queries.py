@@ -279,3 +279,50 @@ SELECT fwy, dir, CAST(ts AS DATE) AS day, sum(total_flow) AS total_flow, count(D
        sum(total_flow) FILTER (WHERE lane_type = 'ML') AS mainline_flow
 FROM detector_readings GROUP BY ALL
 """
+
+
+TARGET_READINGS_SQL = """
+WITH edges AS (
+  SELECT area_id, ring[i].lon AS x1, ring[i].lat AS y1,
+         ring[(i % len(ring)) + 1].lon AS x2, ring[(i % len(ring)) + 1].lat AS y2
+  FROM study_areas, range(1, 1 + (SELECT max(len(ring)) FROM study_areas)) t(i)
+  WHERE i <= len(ring) AND area_id = 1),
+pts AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+tests AS (
+  SELECT p.station_id, p.latitude, p.longitude,
+         sum(CASE WHEN ((y1 > latitude) <> (y2 > latitude))
+                   AND longitude < (x2 - x1) * (latitude - y1) / (y2 - y1) + x1 THEN 1 ELSE 0 END) AS crossings,
+         bool_or((x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) = 0
+                 AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND latitude BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM pts p, edges e GROUP BY ALL),
+targets AS (SELECT DISTINCT station_id FROM tests WHERE crossings % 2 = 1 AND NOT on_edge)
+SELECT station_id, ts, total_flow, CASE WHEN isnan(avg_speed) THEN NULL ELSE avg_speed END AS avg_speed, samples
+FROM detector_readings WHERE station_id IN (SELECT station_id FROM targets)
+"""
+
+DAY_VECTORS_SQL = """
+WITH h AS (SELECT station_id, CAST(ts AS DATE) AS day, hour(ts) AS hour, CAST(sum(total_flow) AS DOUBLE) AS s
+           FROM detector_readings
+           WHERE CAST(ts AS DATE) BETWEEN DATE '2024-03-04' AND DATE '2024-04-26' AND dayofweek(ts) BETWEEN 1 AND 5
+           GROUP BY ALL),
+d AS (SELECT station_id, day, list(s ORDER BY hour) AS raw, avg(s) AS m, stddev_pop(s) AS sd
+      FROM h GROUP BY station_id, day HAVING count(s) = 24)
+SELECT station_id, day, raw,
+       list_transform(raw, lambda x: CASE WHEN sd = 0 THEN 0.0 ELSE (x - m) / sd END) AS z FROM d
+"""
+
+DAILY_SERIES_SQL = """
+SELECT station_id, CAST(ts AS DATE) AS day,
+       list({'ts': ts, 'value': total_flow} ORDER BY ts, total_flow NULLS FIRST) AS points
+FROM detector_readings GROUP BY ALL
+"""
+
+DUPLICATE_READINGS_AUDIT_SQL = """
+WITH d AS (SELECT *, count(*) AS c FROM detector_readings GROUP BY ALL),
+t AS (SELECT station_id, ts, count(*) AS variants, sum(c - 1) AS repeats FROM d GROUP BY station_id, ts),
+s AS (SELECT station_id, CAST(sum(repeats) AS BIGINT) AS n_exact_repeats,
+             count(*) FILTER (WHERE variants >= 2) AS n_conflicting_ts FROM t GROUP BY station_id)
+SELECT * FROM s WHERE n_exact_repeats > 0 OR n_conflicting_ts > 0
+"""

@@ -87,3 +87,16 @@ def series_store_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
     return store.read_version(spark, os.path.join(out, "summary"))
+
+
+SERIES_STORE_JOB_SQL = """
+SELECT station_id, ts, district, fwy, dir, lane_type, length, samples, observed, total_flow, avg_occ,
+       CASE WHEN isnan(avg_speed) THEN NULL ELSE avg_speed END AS avg_speed
+FROM detector_readings WHERE station_id IN (SELECT station_id FROM station_snapshots)
+"""
+
+SERIES_STORE_INCREMENTAL_JOB_SQL = """
+SELECT station_id, ts, source_file, district, fwy, dir, lane_type, length, samples, observed, total_flow, avg_occ,
+       CASE WHEN isnan(avg_speed) THEN NULL ELSE avg_speed END AS avg_speed
+FROM detector_readings WHERE station_id IN (SELECT station_id FROM station_snapshots)
+"""
