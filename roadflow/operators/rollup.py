@@ -4,7 +4,7 @@ Buckets are tumbling windows by time from an origin (default 1970-01-01
 00:00), computed with exact integer arithmetic. Sums and the harmonic-mean
 parts are partial aggregates, so a hot station is combined map-side before
 the shuffle. Attributes (district, freeway, direction, lane type, length)
-come from the earliest row of the bucket.
+come from the earliest row of the bucket (see :func:`earliest_row_key`).
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ from roadflow.functions.time import EPOCH, bucket_start, ntz
 ATTRIBUTES = ["district", "fwy", "dir", "lane_type", "length"]
 
 
+def earliest_row_key():
+    """Ordering that picks a bucket's earliest row; among equal timestamps, a row with a
+    known length, then the smallest attribute values, so the choice is deterministic."""
+    return F.struct(F.col("ts"), F.col("length").isNull(), F.coalesce(F.col("length"), F.lit(0.0)),
+                    F.col("district"), F.col("fwy"), F.col("dir"), F.col("lane_type"))
+
+
 def rollup_parts(readings: DataFrame, width_minutes: int, origin: str = EPOCH,
                  keys: tuple[str, ...] = ("station_id",), paired: bool = False,
                  with_attributes: bool = False) -> DataFrame:
@@ -29,7 +36,7 @@ def rollup_parts(readings: DataFrame, width_minutes: int, origin: str = EPOCH,
             F.sum("total_flow").alias("total_flow"),
             *harmonic_parts(paired=paired)]
     if with_attributes:
-        aggs.append(F.min_by(F.struct(*ATTRIBUTES), "ts").alias("_attrs"))
+        aggs.append(F.min_by(F.struct(*ATTRIBUTES), earliest_row_key()).alias("_attrs"))
     return readings.groupBy(*keys, bucket_start("ts", width_minutes, origin).alias("bucket_start")).agg(*aggs)
 
 

@@ -13,12 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.bins import FLOW_EDGES, SPEED_EDGES
-from roadflow.functions.time import hhmm, in_time_period
+from roadflow.functions.bins import FLOW_EDGES, SPEED_EDGES, edge_label
+from roadflow.functions.time import DAY_LABELS, hhmm
 from roadflow.operators import catalog, distributions as dist, flows, geo, health, rollup, screening, series
 from roadflow.plans import distribution_queries as dq
 from roadflow.plans import screening_queries as sq
-from roadflow.session import new_run_dir
+from roadflow.session import new_run_dir, write_parallelism
 from roadflow.sources import export, tables
 
 
@@ -63,7 +63,7 @@ def build_stable_hourly_rollup(readings: DataFrame, meta: DataFrame, out: str) -
     """Hourly rollup of never-moved stations: a Parquet table by station and a CSV export."""
     spark = readings.sparkSession
     hourly = stable_hourly_rollup(readings, meta)
-    (hourly.repartitionByRange("station_id", "bucket_start").sortWithinPartitions("station_id", "bucket_start")
+    (hourly.repartitionByRange(write_parallelism(spark), "station_id", "bucket_start").sortWithinPartitions("station_id", "bucket_start")
      .write.mode("overwrite").partitionBy("station_id").parquet(os.path.join(out, "rollup")))
     written = spark.read.parquet(os.path.join(out, "rollup"))
     export.write_csv(written, os.path.join(out, "rollup_csv"), order_by=["station_id", "bucket_start"])
@@ -74,7 +74,7 @@ def hourly_rollup_stable_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "hourly_rollup_stable")
     build_stable_hourly_rollup(tables.readings(spark, folder), tables.snapshots(spark, folder), out)
     return spark.read.parquet(os.path.join(out, "rollup")).select(
-        "station_id", "bucket_start", *rollup.ATTRIBUTES, "samples", "total_flow", "avg_speed")
+        F.col("station_id").cast("bigint"), "bucket_start", *rollup.ATTRIBUTES, "samples", "total_flow", "avg_speed")
 
 
 def area_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,52 +157,32 @@ def health_job(spark: SparkSession, folder: str) -> DataFrame:
 PERIOD = ("07:00", "09:00")
 
 
-def build_histograms(readings: DataFrame) -> DataFrame:
-    """Flow and speed histograms in long form with proportions and variances."""
-    parts = []
-    for metric in ("count", "speed"):
-        h = dist.histogram_with_stats(readings, metric).withColumn("metric", F.lit(metric))
-        parts.append(h)
-    return parts[0].unionByName(parts[1])
-
-
-def trendlines_from_histograms(hist: DataFrame) -> DataFrame:
-    """Count-weighted midpoint means from a long histogram table (no rescan of readings)."""
-    mid = F.when(F.col("metric") == "count", F.col("bin_lo") + (FLOW_EDGES[1] - FLOW_EDGES[0]) / 2) \
-        .otherwise(F.col("bin_lo") + (SPEED_EDGES[1] - SPEED_EDGES[0]) / 2)
-    return (hist.groupBy("station_id", "metric", "weekday", "minute_of_day")
-            .agg(F.try_divide(F.sum(F.col("n") * mid), F.sum("n")).alias("trend"))
-            .where(F.col("trend").isNotNull()))
-
-
-def period_stats_from_histograms(hist: DataFrame, metric: str, start: str, end: str) -> DataFrame:
-    """Period statistics from a long histogram table: bins summed over the period, then in-row stats."""
-    edges = FLOW_EDGES if metric == "count" else SPEED_EDGES
-    sums = (hist.where((F.col("metric") == metric) & in_time_period("minute_of_day", start, end))
-            .groupBy("station_id", "weekday", "bin_lo").agg(F.sum("n").alias("n")))
-    per = sums.groupBy("station_id", "weekday").agg(F.array_sort(F.collect_list(F.struct("bin_lo", "n"))).alias("b"))
-    per = per.withColumn("counts", F.transform("b", lambda x: x["n"]))
-    per = per.where(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x) > 0)
-    stats = dist.weighted_stats(F.col("counts"), edges)
-    return per.select("station_id", "weekday", *[c.alias(k) for k, c in stats.items()], "counts")
-
-
 def write_distributions(readings: DataFrame, out: str) -> None:
-    """Histograms (long table and wide CSV per station, weekday and metric), wide trendlines, period stats."""
+    """Histograms (a table, plus wide CSV per station, weekday and metric), wide trendlines, period stats.
+
+    The histogram is aggregated once, for both metrics together, and written
+    as a table of count arrays; every other output is derived from that
+    table without rescanning the readings.
+    """
     spark = readings.sparkSession
-    build_histograms(readings).write.mode("overwrite").parquet(os.path.join(out, "histograms"))
-    hist = spark.read.parquet(os.path.join(out, "histograms"))
+    dist.histogram_table(readings).write.mode("overwrite").parquet(os.path.join(out, "histograms"))
+    table = spark.read.parquet(os.path.join(out, "histograms"))
+    day_label = F.element_at(F.array(*[F.lit(x) for x in DAY_LABELS]), F.col("weekday") + 1)
     for metric, edges in (("count", FLOW_EDGES), ("speed", SPEED_EDGES)):
-        export.write_wide_histograms(hist.where(F.col("metric") == metric), edges,
-                                     os.path.join(out, "wide", f"metric={metric}"))
-    trends = trendlines_from_histograms(hist)
-    labels = [f"{m // 60:02d}:{m % 60:02d}" for m in range(0, 24 * 60, 5)]
-    wide_trend = (trends.withColumn("_slot", hhmm("minute_of_day"))
-                  .groupBy("station_id", "metric", "weekday").pivot("_slot", labels).agg(F.first("trend")))
+        wide = table.where(F.col("metric") == metric).select(
+            "station_id", day_label.alias("day_label"), hhmm("minute_of_day").alias("Minutes"),
+            *[F.col("counts")[i].alias(edge_label(e)) for i, e in enumerate(edges[:-1])])
+        export.write_csv(wide, os.path.join(out, "wide", f"metric={metric}"),
+                         partition_by=["station_id", "day_label"], order_by=["Minutes"])
+    trends = dist.table_trendlines(table)
+    by_slot = trends.groupBy("station_id", "metric", "weekday").agg(
+        F.map_from_entries(F.collect_list(F.struct("minute_of_day", "trend"))).alias("_m"))
+    wide_trend = by_slot.select("station_id", "metric", "weekday",
+                                *[F.col("_m")[m].alias(f"{m // 60:02d}:{m % 60:02d}") for m in range(0, 1440, 5)])
     export.write_csv(wide_trend, os.path.join(out, "trendlines"), partition_by=["station_id"],
                      order_by=["metric", "weekday"])
     for metric in ("count", "speed"):
-        stats = period_stats_from_histograms(hist, metric, *PERIOD)
+        stats = dist.table_period_stats(table, metric, *PERIOD)
         stats = stats.withColumn("counts", F.concat_ws(" ", F.col("counts").cast("array<string>")))
         export.write_csv(stats, os.path.join(out, "period_stats", f"metric={metric}"))
 
@@ -211,7 +191,8 @@ def distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flow and speed histograms with proportions and variances (all outputs written)."""
     out = new_run_dir(spark, "distributions")
     write_distributions(tables.readings(spark, folder), out)
-    return spark.read.parquet(os.path.join(out, "histograms")).select(
+    table = spark.read.parquet(os.path.join(out, "histograms"))
+    return dist.table_to_long(table).select(
         "station_id", "metric", "weekday", "minute_of_day", "bin_lo", "n", "p", "var_n", "var_p")
 
 
@@ -238,8 +219,8 @@ n AS (SELECT station_id, count(*) AS n_locations FROM locs GROUP BY station_id),
 r AS (SELECT * REPLACE (CASE WHEN isnan(avg_speed) THEN NULL ELSE avg_speed END AS avg_speed)
       FROM detector_readings WHERE station_id IN (SELECT station_id FROM n WHERE n_locations = 1)),
 a AS (SELECT station_id, date_trunc('hour', ts) AS bucket_start,
-             arg_min({'district': district, 'fwy': fwy, 'dir': dir, 'lane_type': lane_type, 'length': length}, ts)
-               AS attrs,
+             arg_min({'district': district, 'fwy': fwy, 'dir': dir, 'lane_type': lane_type, 'length': length},
+                     (ts, length IS NULL, coalesce(length, 0.0), district, fwy, dir, lane_type)) AS attrs,
              sum(samples) AS samples, sum(total_flow) AS total_flow,
              CASE WHEN bool_or(total_flow > 0 AND avg_speed = 0) THEN 0.0
                   WHEN count(*) FILTER (WHERE total_flow > 0 AND avg_speed > 0) = 0 THEN NULL

@@ -45,3 +45,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Partitions for a repartition that feeds a file write.
+
+    The count is given explicitly, so adaptive execution keeps it instead of
+    merging small shuffles into a single writer task; it follows
+    ``spark.sql.shuffle.partitions``, the knob sized to the data.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)

@@ -21,10 +21,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.session import write_parallelism
+
 LOG_SCHEMA = "version string, committed_at timestamp"
 FILES_SCHEMA = "batch string, source_file string"
 
 
+def _typed_keys(df: DataFrame) -> DataFrame:
+    """Partition folders come back as inferred types; station keys are always 64-bit."""
+    if "station_id" in df.columns:
+        return df.withColumn("station_id", F.col("station_id").cast("bigint"))
+    return df
+
+
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
                   sort_by: list[str] | None = None, range_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version under ``root`` and log it; returns the version id.
@@ -36,7 +45,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     out = df
     if range_by:
-        out = out.repartitionByRange(*range_by)
+        out = out.repartitionByRange(write_parallelism(spark), *range_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("errorifexists")
@@ -62,7 +71,7 @@ def read_version(spark: SparkSession, root: str, version: str | None = None) ->
     v = version or latest_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(os.path.join(root, f"v={v}"))
+    return _typed_keys(spark.read.parquet(os.path.join(root, f"v={v}")))
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +99,7 @@ def load_new_files(rows: DataFrame, root: str, partition_by: list[str] | None =
     batch = hashlib.sha1("\n".join(new).encode()).hexdigest()[:16]
     fresh = rows.where(F.col("source_file").isin(new))
     if range_by:
-        fresh = fresh.repartitionByRange(*range_by)
+        fresh = fresh.repartitionByRange(write_parallelism(spark), *range_by)
     if sort_by:
         fresh = fresh.sortWithinPartitions(*sort_by)
     writer = fresh.write.mode("overwrite")
@@ -107,5 +116,5 @@ def read_loaded(spark: SparkSession, root: str) -> DataFrame:
     batches = [r["batch"] for r in loaded_files(spark, root).select("batch").distinct().collect()]
     if not batches:
         raise FileNotFoundError(f"nothing loaded under {root}")
-    return (spark.read.option("basePath", os.path.join(root, "data"))
-            .parquet(*[os.path.join(root, "data", f"batch={b}") for b in batches]).drop("batch"))
+    return _typed_keys(spark.read.option("basePath", os.path.join(root, "data"))
+                       .parquet(*[os.path.join(root, "data", f"batch={b}") for b in batches]).drop("batch"))
