@@ -315,3 +315,5 @@ screened AS (
   FROM rules)
 SELECT station_id, CASE WHEN len(reasons) > 0 THEN 'removed' ELSE 'kept' END AS verdict, reasons FROM screened
 """
+
+HOURLY_ROLLUP_STABLE_SQL = HOURLY_ROLLUP_STABLE_JOB_SQL

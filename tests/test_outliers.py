@@ -62,3 +62,45 @@ def test_day_vector_zscores(spark):
     assert abs(z.mean()) < 1e-12 and abs(z.std() - 1) < 1e-12
     assert v[2].z == [0.0] * 24
     assert F is not None
+
+
+def test_approximate_percentiles_within_rank_bound(spark):
+    import math
+    import os
+
+    from roadflow.operators import audits
+    from roadflow.sources import tables
+    from tests.conftest import data_root
+
+    r = tables.readings(spark, os.path.join(data_root(), "sf0.01"))
+    approx = {row.station_id: row for row in audits.approx_speed_percentiles(r).collect()}
+    speeds = {}
+    for row in r.where(F.col("avg_speed").isNotNull()).select("station_id", "avg_speed").collect():
+        speeds.setdefault(row.station_id, []).append(row.avg_speed)
+    for station, values in speeds.items():
+        values.sort()
+        n = len(values)
+        got = approx[station]
+        assert got.n == n
+        for q, v in ((0.05, got.p05), (0.5, got.p50), (0.95, got.p95)):
+            assert v in values
+            target = max(math.ceil(q * n), 1)
+            lo = sum(1 for x in values if x < v) + 1
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_approximate_distinct_stations_within_bound(spark):
+    import os
+
+    from roadflow.operators import audits
+    from roadflow.sources import tables
+    from tests.conftest import data_root
+
+    r = tables.readings(spark, os.path.join(data_root(), "sf0.01"))
+    got = {(x.day, x.fwy): x for x in audits.approx_daily_active_stations(r).collect()}
+    exact = r.groupBy(F.to_date("ts").alias("day"), "fwy").agg(F.count_distinct("station_id").alias("d"),
+                                                                F.count("*").alias("n")).collect()
+    for e in exact:
+        g = got[(e.day, e.fwy)]
+        assert g.n_rows == e.n and abs(g.n_stations - e.d) <= 0.05 * e.d
