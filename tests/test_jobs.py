@@ -86,6 +86,37 @@ def test_histogram_export_roundtrip_is_exact(spark):
     assert _sorted(back) == _sorted(hist)
 
 
+def test_partitioned_csv_keeps_row_order(spark, scratch):
+    from roadflow.sources import export
+    # Rows arrive shuffled over several tasks; each folder's file must still be ordered.
+    df = spark.range(0, 4000, numPartitions=6).select(
+        (F.col("id") % 5).alias("station_id"), F.format_string("%04d", (F.col("id") * 7919) % 4000).alias("Minutes"))
+    export.write_csv(df, scratch, partition_by=["station_id"], order_by=["Minutes"])
+    files = glob.glob(os.path.join(scratch, "station_id=*", "*.csv"))
+    assert len(files) == 5
+    for path in files:
+        minutes = [ln.rstrip("\n") for ln in open(path)][1:]
+        assert minutes == sorted(minutes) and len(minutes) == 800
+
+
+def test_distribution_outputs_are_ordered(spark):
+    folder = os.path.join(data_root(), "odd")
+    runs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "roadflow", "distributions-*")
+    before = set(glob.glob(runs))
+    report_jobs.distribution_job(spark, folder)
+    (out,) = set(glob.glob(runs)) - before
+    wide = glob.glob(os.path.join(out, "wide", "metric=*", "station_id=*", "day_label=*", "*.csv"))
+    assert wide
+    for path in wide:
+        minutes = [ln.split(",")[0] for ln in open(path)][1:]
+        assert minutes == sorted(minutes)
+    trend = glob.glob(os.path.join(out, "trendlines", "station_id=*", "*.csv"))
+    assert trend
+    for path in trend:
+        keys = [tuple(ln.split(",")[:2]) for ln in open(path)][1:]
+        assert keys == sorted(keys)
+
+
 def _split_by_file(spark, folder, name, key, landing):
     """Stage a table as one Parquet file per value of ``key``, to stream it in arrival order."""
     df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
