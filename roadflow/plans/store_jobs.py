@@ -13,13 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.time import file_date
 from roadflow.operators.series import station_summary, target_readings
 from roadflow.session import new_run_dir
 from roadflow.sources import store, tables
 from roadflow.sources.tables import READING_FIELDS
 
-INCREMENTAL_CUTOFF = "2024-04-06"
 STORE_COLUMNS = ["station_id", "ts", "source_file", *READING_FIELDS[2:]]
 
 
@@ -74,14 +72,8 @@ def load_arrivals(readings: DataFrame, meta: DataFrame, out: str) -> list[str]:
     return new_files
 
 
-def series_store_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store built from files up to 2024-04-06, then every later file loaded as one batch, twice."""
-    out = new_run_dir(spark, "series_store_incremental")
-    readings, meta = tables.readings(spark, folder), tables.snapshots(spark, folder)
-    early = readings.where(file_date("source_file") <= F.lit(INCREMENTAL_CUTOFF).cast("date"))
-    load_arrivals(early, meta, out)
-    load_arrivals(readings, meta, out)
-    load_arrivals(readings, meta, out)
+def read_loaded_store(spark: SparkSession, out: str) -> DataFrame:
+    """Rows of every batch the incremental store has logged, with their source file."""
     return store.read_loaded(spark, os.path.join(out, "store")).select(*STORE_COLUMNS)
 
 
@@ -95,8 +87,3 @@ SELECT station_id, ts, district, fwy, dir, lane_type, length, samples, observed,
 FROM detector_readings WHERE station_id IN (SELECT station_id FROM station_snapshots)
 """
 
-SERIES_STORE_INCREMENTAL_JOB_SQL = """
-SELECT station_id, ts, source_file, district, fwy, dir, lane_type, length, samples, observed, total_flow, avg_occ,
-       CASE WHEN isnan(avg_speed) THEN NULL ELSE avg_speed END AS avg_speed
-FROM detector_readings WHERE station_id IN (SELECT station_id FROM station_snapshots)
-"""
