@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.time import file_date
+from roadflow.session import station_keys
 
 
 def late_rows_audit(readings: DataFrame) -> DataFrame:
@@ -39,8 +40,7 @@ def duplicate_readings_audit(readings: DataFrame) -> DataFrame:
 
 def readings_without_metadata(readings: DataFrame, meta: DataFrame) -> DataFrame:
     """Stations with readings but no snapshot row, with their volume and time span."""
-    known = meta.select("station_id").distinct()
-    return (readings.join(known, "station_id", "left_anti")
+    return (readings.join(station_keys(meta), "station_id", "left_anti")
             .groupBy("station_id")
             .agg(F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 

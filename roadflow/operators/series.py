@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.time import SLOT_MINUTES, ntz, on_dates
+from roadflow.session import station_keys
 from roadflow.sources.tables import READING_FIELDS
 
 
 def station_series(readings: DataFrame, station_ids: DataFrame) -> DataFrame:
     """The 12 station-level fields of the stations in ``station_ids`` (a one-column frame)."""
-    return readings.join(station_ids.select("station_id").distinct(), "station_id", "left_semi") \
+    return readings.join(station_keys(station_ids), "station_id", "left_semi") \
         .select(*READING_FIELDS)
 
 
@@ -32,7 +33,7 @@ def readings_on_dates(readings: DataFrame, start, end, weekdays: Iterable[int] |
 
 def target_readings(readings: DataFrame, targets: DataFrame) -> DataFrame:
     """Readings of the stations listed in ``targets`` (semi-join on ``station_id``)."""
-    return readings.join(targets.select("station_id").distinct(), "station_id", "left_semi")
+    return readings.join(station_keys(targets), "station_id", "left_semi")
 
 
 def station_summary(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import audits, catalog, geo
-from roadflow.session import broadcast_if_small
+from roadflow.session import broadcast_if_small, station_keys
 from roadflow.sources import tables
 
 # Snapshot columns as stored, used for row-preserving outputs.
@@ -182,7 +182,7 @@ GROUP BY station_id
 def moving_station_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Daily reading counts and flow of stations whose location changed."""
     ids = catalog.moving_station_ids(tables.snapshots(spark, folder))
-    return audits.daily_volume(tables.readings(spark, folder).join(ids, "station_id", "left_semi"))
+    return audits.daily_volume(tables.readings(spark, folder).join(station_keys(ids), "station_id", "left_semi"))
 
 
 MOVING_STATION_READINGS_SQL = _LOCATION_COUNTS_SQL + """

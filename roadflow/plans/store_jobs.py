@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.series import station_summary, target_readings
-from roadflow.session import new_run_dir
+from roadflow.session import new_run_dir, station_keys
 from roadflow.sources import store, tables
 from roadflow.sources.tables import READING_FIELDS
 
@@ -60,7 +60,7 @@ def load_arrivals(readings: DataFrame, meta: DataFrame, out: str) -> list[str]:
     if not new_files:
         return []
     all_rows = store.read_loaded(spark, root)
-    touched = all_rows.where(F.col("source_file").isin(new_files)).select("station_id").distinct()
+    touched = station_keys(all_rows.where(F.col("source_file").isin(new_files)))
     fresh = station_summary(all_rows.join(touched, "station_id", "left_semi"))
     summary_root = os.path.join(out, "summary")
     try:

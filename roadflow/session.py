@@ -47,6 +47,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Station lists up to this many ids (about 40 MB as a hashed relation) are
+# broadcast to the readings scan; longer lists fall back to a shuffle join.
+STATION_LIST_MAX_ROWS = 2_000_000
+
+
+def station_keys(ids: DataFrame) -> DataFrame:
+    """Distinct ``station_id`` of ``ids``, broadcast when the list passes the size check.
+
+    Semi- and anti-joins of the readings table against a station list then run
+    map-side in the scan stage: the fact table is never shuffled for them, and
+    the decision does not wait for adaptive execution to see runtime sizes.
+    """
+    return broadcast_if_small(ids.select("station_id").distinct(), STATION_LIST_MAX_ROWS)
+
+
 def write_parallelism(spark: SparkSession) -> int:
     """Partitions for a repartition that feeds a file write.
 
