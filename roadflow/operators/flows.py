@@ -46,3 +46,37 @@ def area_hourly_flow(readings: DataFrame, members: DataFrame) -> DataFrame:
                  F.sum("hm_num").alias("hm_num"), F.sum("hm_den").alias("hm_den"),
                  F.coalesce(F.max("hm_zero"), F.lit(False)).alias("hm_zero"))
             .select("area_id", "bucket_start", "n_stations", "total_flow", harmonic_speed().alias("avg_speed")))
+
+
+def flow_drops(readings: DataFrame, drop_ratio: float = 0.5, min_readings: int = 6,
+               min_weeks: int = 4, min_expected: float = 20.0) -> DataFrame:
+    """Station-hours whose flow falls far below the same hour of the week in the station's other weeks.
+
+    The hourly rate is the mean reported 5-minute flow of the hour, so partly
+    reported hours and stations that report more often than every five
+    minutes compare fairly; hours with fewer than ``min_readings`` flow values
+    are not judged. The expected rate is the mean rate of the same weekday and
+    hour over the station's other weeks (the hour itself left out). An hour is
+    a candidate incident when its rate is below ``drop_ratio`` times the
+    expected rate, at least ``min_weeks`` other weeks back the expectation,
+    and the expected rate is at least ``min_expected`` vehicles per 5 minutes.
+
+    Readings are reduced to station-hours with partial aggregation first, so a
+    hot station costs one row per hour after the map side; the profile window
+    is keyed by station and hour of the week, so a group holds one row per week.
+    """
+    from pyspark.sql import Window
+    from roadflow.functions.time import weekday
+    hourly = (readings.where(F.col("total_flow").isNotNull())
+              .groupBy("station_id", hour_start("ts").alias("hour_start"))
+              .agg(F.avg("total_flow").alias("flow_rate"), F.count("*").alias("n_readings"))
+              .where(F.col("n_readings") >= min_readings)
+              .withColumn("hour_of_week", weekday("hour_start") * 24 + F.hour("hour_start")))
+    w = Window.partitionBy("station_id", "hour_of_week")
+    others = F.count("*").over(w) - 1
+    expected = F.try_divide(F.sum("flow_rate").over(w) - F.col("flow_rate"), others)
+    scored = hourly.select("station_id", "hour_start", F.col("hour_of_week").cast("int"), "flow_rate",
+                           expected.alias("expected_rate"), others.alias("n_weeks"))
+    return (scored.where((F.col("n_weeks") >= min_weeks) & (F.col("expected_rate") >= min_expected)
+                         & (F.col("flow_rate") < F.col("expected_rate") * drop_ratio))
+            .withColumn("ratio", F.col("flow_rate") / F.col("expected_rate")))

@@ -100,3 +100,42 @@ def area_daily_health(health: DataFrame, members: DataFrame) -> DataFrame:
     return (d.join(members, "station_id")
             .groupBy("area_id", "report_date")
             .agg(F.count("*").alias("n_stations"), F.avg("health").alias("mean_health")))
+
+
+def _code_bit(code):
+    """The bit that stands for one fault code in a set of codes kept as an int."""
+    return F.pow(F.lit(2), code).cast("int")
+
+
+def fault_streaks(health: DataFrame, min_days: int = 1) -> DataFrame:
+    """Runs of consecutive calendar days on which a lane detector reported a fault.
+
+    A detector-day is a fault day when any of its reports carries a fault code
+    (1-9). A good or NULL status, or a day without a report, ends the run.
+    Returns ``station_id, detector_id, lane, start_date, end_date, n_days,
+    codes`` (the distinct fault codes seen in the run, ascending) for runs of
+    at least ``min_days`` days.
+
+    Rows are hash-partitioned once by detector; the day reduction, the
+    gaps-and-islands window and the run aggregation all reuse that layout, so
+    the job shuffles once. A detector has at most one row per day after the
+    reduction, so no group grows beyond the number of days covered.
+    """
+    from pyspark.sql import Window
+    detector = ["station_id", "detector_id"]
+    days = (health.where(F.col("status").between(1, 9))
+            .repartition(*detector)
+            .groupBy(*detector, "report_date")
+            .agg(F.min("lane").alias("lane"),
+                 F.bit_or(_code_bit(F.col("status"))).alias("mask")))
+    order = Window.partitionBy(*detector).orderBy("report_date")
+    island = F.date_diff("report_date", F.lit(dt.date(1970, 1, 1))) - F.row_number().over(order)
+    runs = (days.withColumn("_island", island)
+            .groupBy(*detector, "_island")
+            .agg(F.min("lane").alias("lane"), F.min("report_date").alias("start_date"),
+                 F.max("report_date").alias("end_date"), F.count("*").alias("n_days"),
+                 F.bit_or("mask").alias("mask")))
+    codes = F.filter(F.array(*[F.lit(c) for c in FAULT_CODES]),
+                     lambda c: F.col("mask").bitwiseAND(_code_bit(c)) != 0)
+    return (runs.where(F.col("n_days") >= min_days)
+            .select(*detector, "lane", "start_date", "end_date", "n_days", codes.alias("codes")))

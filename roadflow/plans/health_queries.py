@@ -121,3 +121,23 @@ m AS (SELECT DISTINCT area_id, station_id FROM tests WHERE crossings % 2 = 1 AND
 SELECT m.area_id, d.report_date, count(*) AS n_stations, avg(d.health) AS mean_health
 FROM d JOIN m USING (station_id) GROUP BY ALL
 """
+
+
+def health_fault_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive fault days per lane detector, for the maintenance queue."""
+    return health.fault_streaks(tables.lane_health(spark, folder))
+
+
+HEALTH_FAULT_STREAKS_SQL = """
+WITH days AS (SELECT station_id, detector_id, report_date, min(lane) AS lane,
+                     list_distinct(list(status)) AS codes
+              FROM lane_health WHERE status BETWEEN 1 AND 9
+              GROUP BY station_id, detector_id, report_date),
+g AS (SELECT *, date_diff('day', DATE '1970-01-01', report_date)
+                - row_number() OVER (PARTITION BY station_id, detector_id ORDER BY report_date) AS island
+      FROM days)
+SELECT station_id, detector_id, min(lane) AS lane, min(report_date) AS start_date,
+       max(report_date) AS end_date, count(*) AS n_days,
+       list_sort(list_distinct(flatten(list(codes)))) AS codes
+FROM g GROUP BY station_id, detector_id, island
+"""

@@ -326,3 +326,21 @@ s AS (SELECT station_id, CAST(sum(repeats) AS BIGINT) AS n_exact_repeats,
              count(*) FILTER (WHERE variants >= 2) AS n_conflicting_ts FROM t GROUP BY station_id)
 SELECT * FROM s WHERE n_exact_repeats > 0 OR n_conflicting_ts > 0
 """
+
+
+def incident_flow_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-hours with flow far below the station's own profile for that hour of the week."""
+    return flows.flow_drops(tables.readings(spark, folder))
+
+
+INCIDENT_FLOW_DROPS_SQL = """
+WITH h AS (SELECT station_id, date_trunc('hour', ts) AS hour_start, avg(total_flow) AS flow_rate
+           FROM detector_readings WHERE total_flow IS NOT NULL
+           GROUP BY ALL HAVING count(*) >= 6),
+p AS (SELECT *, CAST(dayofweek(hour_start) * 24 + hour(hour_start) AS INTEGER) AS hour_of_week FROM h),
+s AS (SELECT *, (sum(flow_rate) OVER w - flow_rate) / (count(*) OVER w - 1) AS expected_rate,
+             count(*) OVER w - 1 AS n_weeks
+      FROM p WINDOW w AS (PARTITION BY station_id, hour_of_week))
+SELECT station_id, hour_start, hour_of_week, flow_rate, expected_rate, n_weeks, flow_rate / expected_rate AS ratio
+FROM s WHERE n_weeks >= 4 AND expected_rate >= 20 AND flow_rate < expected_rate * 0.5
+"""
