@@ -80,3 +80,32 @@ def flow_drops(readings: DataFrame, drop_ratio: float = 0.5, min_readings: int =
     return (scored.where((F.col("n_weeks") >= min_weeks) & (F.col("expected_rate") >= min_expected)
                          & (F.col("flow_rate") < F.col("expected_rate") * drop_ratio))
             .withColumn("ratio", F.col("flow_rate") / F.col("expected_rate")))
+
+
+def corridor_travel_time(readings: DataFrame, lane_type: str = "ML") -> DataFrame:
+    """Per freeway, direction and hour: minutes to traverse the detected segments of one lane type.
+
+    Each station stands for a segment of ``length`` miles (the smallest known
+    positive length in the hour). Its hour speed is the flow-weighted harmonic
+    mean over readings with positive flow and speed, so a stopped reading does
+    not make the segment infinitely slow. The corridor travel time is the sum
+    of ``length / speed`` over stations with both known, in minutes; the sum
+    needs no ordering along the road. ``n_stations`` and ``covered_miles`` say
+    how much of the corridor an hour covers, and ``space_mean_speed`` is the
+    covered distance over the travel time.
+
+    Readings shrink to station-hours with map-side partial aggregation (a hot
+    station becomes one row per hour) before the per-corridor totals, which
+    run on that small table.
+    """
+    length = F.col("length")
+    per_station = (readings.where(F.col("lane_type") == lane_type)
+                   .groupBy("fwy", "dir", "station_id", hour_start("ts").alias("hour_start"))
+                   .agg(F.min(F.when((length > 0) & ~F.isnan(length), length)).alias("length"),
+                        *harmonic_parts(paired=True))
+                   .where(F.col("length").isNotNull() & F.col("hm_den").isNotNull())
+                   .withColumn("minutes", F.col("length") * F.col("hm_den") / F.col("hm_num") * 60))
+    return (per_station.groupBy("fwy", "dir", "hour_start")
+            .agg(F.count("*").alias("n_stations"), F.sum("length").alias("covered_miles"),
+                 F.sum("minutes").alias("travel_minutes"))
+            .withColumn("space_mean_speed", F.col("covered_miles") / (F.col("travel_minutes") / 60)))

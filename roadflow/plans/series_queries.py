@@ -344,3 +344,21 @@ s AS (SELECT *, (sum(flow_rate) OVER w - flow_rate) / (count(*) OVER w - 1) AS e
 SELECT station_id, hour_start, hour_of_week, flow_rate, expected_rate, n_weeks, flow_rate / expected_rate AS ratio
 FROM s WHERE n_weeks >= 4 AND expected_rate >= 20 AND flow_rate < expected_rate * 0.5
 """
+
+
+def corridor_travel_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mainline travel time, covered miles and space-mean speed per freeway and direction."""
+    return flows.corridor_travel_time(tables.readings(spark, folder))
+
+
+CORRIDOR_TRAVEL_TIME_SQL = _READINGS_SQL + """,
+s AS (SELECT fwy, dir, station_id, date_trunc('hour', ts) AS hour_start,
+             min(length) FILTER (WHERE length > 0 AND NOT isnan(length)) AS length,
+             sum(total_flow) FILTER (WHERE total_flow > 0 AND avg_speed > 0) AS num,
+             sum(total_flow / avg_speed) FILTER (WHERE total_flow > 0 AND avg_speed > 0) AS den
+      FROM r WHERE lane_type = 'ML' GROUP BY ALL),
+t AS (SELECT *, length * den / num * 60 AS minutes FROM s WHERE length IS NOT NULL AND den IS NOT NULL)
+SELECT fwy, dir, hour_start, count(*) AS n_stations, sum(length) AS covered_miles, sum(minutes) AS travel_minutes,
+       sum(length) / (sum(minutes) / 60) AS space_mean_speed
+FROM t GROUP BY ALL
+"""

@@ -1,10 +1,12 @@
-"""Fault streaks and flow drops on small rows made up for the test, and against SQL at a larger scale."""
+"""Fault streaks, flow drops and corridor travel times on small rows made up for the test, and against SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from roadflow.operators import flows, health
 from roadflow.plans import series_queries
 from tests.conftest import data_root
@@ -83,3 +85,24 @@ def test_flow_drops_match_sql_where_drops_exist(spark):
     df = series_queries.incident_flow_drops(spark, folder)
     assert df.count() > 0
     assert_same(df, duck(folder), series_queries.INCIDENT_FLOW_DROPS_SQL)
+
+
+def test_corridor_travel_time_sums_segments(spark):
+    t = "2024-03-04 08:"
+    rows = [
+        (1, t + "00:00", 100, 50.0, 1.0), (1, t + "05:00", 100, 25.0, 1.0),    # harmonic 33.3 mph
+        (2, t + "00:00", 100, 60.0, 0.5),
+        (3, t + "00:00", 80, 0.0, 0.5), (3, t + "05:00", 100, 60.0, None),      # stopped reading ignored
+        (4, t + "00:00", 100, 60.0, None),                                       # no known length
+        (5, t + "00:00", 100, 30.0, 2.0),                                        # off-ramp, not mainline
+        (6, t + "00:00", 0, 60.0, 1.0), (6, t + "05:00", None, None, 1.0),      # no usable speed
+    ]
+    df = readings(spark, rows).withColumn(
+        "lane_type", F.when(F.col("station_id") == 5, "OR").otherwise(F.col("lane_type")))
+    got = flows.corridor_travel_time(df).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.fwy, r.dir, str(r.hour_start), r.n_stations) == (101, "N", "2024-03-04 08:00:00", 3)
+    assert abs(r.covered_miles - 2.0) < 1e-9
+    assert abs(r.travel_minutes - (1.8 + 0.5 + 0.5)) < 1e-9
+    assert abs(r.space_mean_speed - 2.0 / (2.8 / 60)) < 1e-9
