@@ -77,3 +77,35 @@ def approx_daily_active_stations(readings: DataFrame, rsd: float = 0.01) -> Data
     """Per date and freeway: exact readings and approximate distinct stations (HyperLogLog++)."""
     return readings.groupBy(F.to_date("ts").alias("day"), "fwy").agg(
         F.count("*").alias("n_rows"), F.approx_count_distinct("station_id", rsd).alias("n_stations"))
+
+
+def coverage_calendar(readings: DataFrame, health: DataFrame) -> DataFrame:
+    """Per station and week (starting Sunday): reading coverage next to detector health.
+
+    Returns ``station_id, week_start, n_reading_days, n_complete_days,
+    n_health_days, mean_health, n_fault_days``. A reading day has at least one
+    reading; it is complete when every hour of the day has a flow value. A
+    health day has at least one lane report; its health is the share of good
+    reports, and it is a fault day when any report carries a fault code.
+
+    Both inputs are first reduced to station-days (readings through the
+    hourly bitmask, with map-side partial aggregation for hot stations). The
+    two station-day tables are hash-partitioned on the same keys, so the full
+    outer join between them adds no shuffle; only the small weekly totals do.
+    """
+    from roadflow.operators.screening import station_day_facts
+    all_hours = (1 << 24) - 1
+    reading_days = station_day_facts(readings).select(
+        "station_id", "day", (F.col("hours_mask") == all_hours).alias("complete"))
+    status = F.col("status")
+    health_days = health.groupBy("station_id", F.col("report_date").alias("day")).agg(
+        F.try_divide(F.count_if(status == 0), F.count("*")).alias("health"),
+        (F.count_if(status.between(1, 9)) > 0).alias("fault"))
+    days = reading_days.join(health_days, ["station_id", "day"], "full")
+    week_start = F.date_sub("day", F.dayofweek("day") - 1)
+    return days.groupBy("station_id", week_start.alias("week_start")).agg(
+        F.count("complete").alias("n_reading_days"),
+        F.count_if("complete").alias("n_complete_days"),
+        F.count("health").alias("n_health_days"),
+        F.avg("health").alias("mean_health"),
+        F.count_if("fault").alias("n_fault_days"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import geo, health
+from roadflow.operators import audits, geo, health
 from roadflow.session import broadcast_if_small
 from roadflow.sources import tables
 
@@ -141,3 +141,25 @@ SELECT station_id, detector_id, min(lane) AS lane, min(report_date) AS start_dat
        list_sort(list_distinct(flatten(list(codes)))) AS codes
 FROM g GROUP BY station_id, detector_id, island
 """
+
+
+def station_coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and week: reading days, complete days, health days, mean health and fault days."""
+    return audits.coverage_calendar(tables.readings(spark, folder), tables.lane_health(spark, folder))
+
+
+STATION_COVERAGE_CALENDAR_SQL = """
+WITH rd AS (SELECT station_id, CAST(ts AS DATE) AS day,
+                   count(DISTINCT hour(ts)) FILTER (WHERE total_flow IS NOT NULL) = 24 AS complete
+            FROM detector_readings GROUP BY ALL),
+hd AS (SELECT station_id, report_date AS day, count(*) FILTER (WHERE status = 0) / count(*) AS health,
+              count(*) FILTER (WHERE status BETWEEN 1 AND 9) > 0 AS fault
+       FROM lane_health GROUP BY ALL),
+d AS (SELECT coalesce(rd.station_id, hd.station_id) AS station_id, coalesce(rd.day, hd.day) AS day,
+             complete, health, fault
+      FROM rd FULL JOIN hd ON rd.station_id = hd.station_id AND rd.day = hd.day)
+SELECT station_id, CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week_start,
+       count(complete) AS n_reading_days, count(*) FILTER (WHERE complete) AS n_complete_days,
+       count(health) AS n_health_days, avg(health) AS mean_health, count(*) FILTER (WHERE fault) AS n_fault_days
+FROM d GROUP BY ALL
+"""

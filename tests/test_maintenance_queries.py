@@ -1,4 +1,4 @@
-"""Fault streaks, flow drops and corridor travel times on small rows made up for the test, and against SQL."""
+"""Fault streaks, flow drops, travel times and coverage on small rows made up for the test, and against SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from roadflow.operators import flows, health
+from roadflow.operators import audits, flows, health
 from roadflow.plans import series_queries
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -106,3 +106,21 @@ def test_corridor_travel_time_sums_segments(spark):
     assert abs(r.covered_miles - 2.0) < 1e-9
     assert abs(r.travel_minutes - (1.8 + 0.5 + 0.5)) < 1e-9
     assert abs(r.space_mean_speed - 2.0 / (2.8 / 60)) < 1e-9
+
+
+def test_coverage_calendar_counts_days_per_week(spark):
+    full_day = [(1, f"2024-03-04 {h:02d}:10:00", 50, 60.0) for h in range(24)]      # Monday, complete
+    part_day = [(1, f"2024-03-05 {h:02d}:10:00", 50, 60.0) for h in range(23)]      # Tuesday, hour 23 missing
+    null_hour = [(1, f"2024-03-06 {h:02d}:10:00", None if h == 5 else 50, 60.0) for h in range(24)]
+    next_week = [(1, "2024-03-10 00:00:00", 50, 60.0)]                               # Sunday starts a week
+    r = readings(spark, full_day + part_day + null_hour + next_week)
+    h = _health(spark, [(1, 11, "2024-03-04", 0), (1, 12, "2024-03-04", 3),           # fault day, health 0.5
+                        (1, 11, "2024-03-09", 0), (1, 11, "2024-03-09", None),         # null status, health 0.5
+                        (2, 21, "2024-03-05", 0)])                                     # health without readings
+    got = sorted((x.station_id, str(x.week_start), x.n_reading_days, x.n_complete_days, x.n_health_days,
+                  x.mean_health, x.n_fault_days) for x in audits.coverage_calendar(r, h).collect())
+    assert got == [
+        (1, "2024-03-03", 3, 1, 2, 0.5, 1),
+        (1, "2024-03-10", 1, 0, 0, None, 0),
+        (2, "2024-03-03", 0, 0, 1, 1.0, 0),
+    ]
