@@ -37,9 +37,18 @@ def _typed(c: str, typ: str) -> Column:
 
 
 def _headers(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """The first line of every file.
+
+    Only lines from the split that starts a file can be its header; within
+    that split, lines keep their read order in ``monotonically_increasing_id``,
+    so the smallest id per file is its first line even when a large file is
+    split across tasks.
+    """
     lines = (spark.read.option("pathGlobFilter", glob).text(path)
-             .select("value", F.col("_metadata.file_path").alias("file")))
-    return lines.groupBy("file").agg(F.first("value").alias("header"))
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.monotonically_increasing_id().alias("_pos")))
+    return lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
 
 
 def _read_grouped(spark: SparkSession, path: str, glob: str, sep: str, known: dict) -> DataFrame:

@@ -57,6 +57,21 @@ def test_metadata_snapshots_align_by_name(spark, scratch):
     assert only_late.count() == 1
 
 
+def test_metadata_header_found_when_a_file_splits_across_tasks(spark, scratch):
+    body = "".join(f"{400000 + i}\t101\t37.5\t-122.1\n" for i in range(3000))
+    with open(os.path.join(scratch, "d04_text_meta_2024_02_26.txt"), "w") as f:
+        f.write("ID\tFwy\tLatitude\tLongitude\n" + body)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        meta = files.read_station_meta(spark, scratch)
+        assert meta.rdd.getNumPartitions() > 1
+        assert meta.count() == 3000
+        assert meta.where(F.col("station_id").isNull() | F.col("latitude").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_health_reports_date_from_name(spark, scratch):
     with open(os.path.join(scratch, "2024_3_5_health_detail.txt"), "w") as f:
         f.write("District\tFwy\tVDS\tStatus\n4\t101\t400001\t0\n4\t101\t400001\t3\n")
