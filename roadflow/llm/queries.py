@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe_automaton, language_id, near_dedup, quality, token_counts
+from roadflow.llm import bpe_automaton, decontamination, language_id, near_dedup, quality, token_counts
 
 TOKENIZERS = "TOKENIZER_DIR"
 
@@ -21,6 +21,12 @@ def fold(key: str, folds: int):
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it was found."""
+    return decontamination.find_passages(table(spark, folder, "documents").select("doc_id", "text"),
+                                         table(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of every document, and the one that stays of each."""
     return near_dedup.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))

@@ -28,26 +28,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word of ``text`` in order; equal words have equal hashes."""
-    if not text:
-        return np.empty(0, np.uint64)
-    # bytes.lower() and the white-space test touch ASCII only, which is the rule for words here.
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
-    blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    edge = np.diff(np.concatenate(([1], blank.view(np.int8), [1])).astype(np.int8))
+def hash_runs(raw: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first place of each run of bytes between blanks; equal runs have equal hashes."""
+    edge = np.diff(np.concatenate(([True], blank, [True])).view(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts
     lengths = ends - starts
     letters = raw[~blank]
     first = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    # Powers of one odd number by place in the word; words over 64 bytes mix the block number in.
+    # Powers of one odd number by place in the run; runs over 64 bytes mix the block number in.
     codes = _BYTE_CODES[letters] * _STEPS[place & 63]
     if lengths.max() > 64:
         codes = mix(codes + (place >> 6).astype(np.uint64))
-    return mix(np.add.reduceat(codes, first) + lengths.astype(np.uint64))
+    return mix(np.add.reduceat(codes, first) + lengths.astype(np.uint64)), starts
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash for each word of ``text`` in order; equal words have equal hashes."""
+    # bytes.lower() and the white-space test touch ASCII only, which is the rule for words here.
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    return hash_runs(raw, (raw == 32) | ((raw >= 9) & (raw <= 13)))[0]
 
 
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
