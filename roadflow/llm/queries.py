@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe_automaton, decontamination, language_id, near_dedup, quality, token_counts
+from roadflow.llm import bpe_automaton, decontamination, language_id, near_dedup, quality, token_counts, warc
+from roadflow.llm.components import saved
+from roadflow.session import new_run_dir
 
 TOKENIZERS = "TOKENIZER_DIR"
 
@@ -65,3 +67,14 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
     docs = bpe_automaton.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     return docs.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2(bpe_automaton.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and return their merged index."""
+    path = new_run_dir(spark, "archives")
+    pages = table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    warc.write_archives(pages.withColumn("captured_at", F.current_timestamp()), path)
+    # Cutting ranges reads the entries more than once; the archives are parsed once.
+    entries = saved(warc.read_archives(spark, path).drop("payload"), "captures")
+    return warc.merged_index(entries).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest",
+                                             "record_type", "refers_to", "url_key", "captured_at", "part", "row")
