@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe_automaton, decontamination, language_id, near_dedup, quality, token_counts, warc
+from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, quality, token_counts, warc
 from roadflow.llm.components import saved
 from roadflow.session import new_run_dir
 
@@ -29,6 +29,32 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                                          table(spark, folder, "benchmark"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document.
+
+    In the edited copy the last third of the text is replaced by the start of
+    the next document, by descending id.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    signed = saved(docs.select("doc_id", F.length("text").alias("n_chars"),
+                               fingerprints.fingerprint(F.col("text")).alias("signature")), "fingerprints")
+    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    # Of the next text, only as much is sent on as the edited copy takes.
+    wanted = signed.select("doc_id", cut.alias("cut")).join(fingerprints.following(signed), "doc_id").select(
+        F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "cut")
+    given = docs.join(wanted, "doc_id").join(signed, "doc_id").select(
+        F.col("for_id").alias("doc_id"), F.expr("left(text, cut)").alias("start"), F.col("signature").alias("following"))
+    edited = docs.join(given, "doc_id").join(signed, "doc_id").withColumn(
+        "edited", F.concat(F.expr("left(text, n_chars - cast(floor(n_chars / 3) as int))"), "start"))
+    edited = edited.withColumn("edited_signature", fingerprints.fingerprint(F.col("edited")))
+    return edited.select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("signature")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_signature")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
+        fingerprints.likeness(F.col("signature"), F.col("following")).alias("near_next"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of every document, and the one that stays of each."""
     return near_dedup.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
