@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, quality, token_counts, warc
+from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, pii, quality, token_counts, warc
 from roadflow.llm.components import saved
 from roadflow.session import new_run_dir
 
@@ -55,6 +55,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(F.col("signature"), F.col("following")).alias("near_next"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", pii.candidate_spans(F.col("text")).alias("candidates"))
+    docs = saved(docs, "candidates")
+    chosen = pii.chosen_spans(F.col("candidates"), pii.train_span_classifier(docs))
+    base = F.filter("candidates", lambda s: s["base"])
+    counts = [F.size(F.filter(base, lambda s, i=i: s["kind_no"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(pii.KINDS)]
+    return docs.select("doc_id", *counts, F.sha2(pii.spans_as_text(base), 256).alias("base_sha256"),
+                       pii.spans_as_text(chosen).alias("spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of every document, and the one that stays of each."""
     return near_dedup.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
