@@ -139,18 +139,3 @@ def in_time_period(minute: str | Column, start: str, end: str) -> Column:
 def file_date(name: str | Column) -> Column:
     """The ``YYYY_MM_DD`` date embedded in a file name (first occurrence)."""
     return F.try_to_date(F.regexp_extract(_col(name), r"(\d{4}_\d{2}_\d{2})", 1), "yyyy_MM_dd")
-
-
-def as_event_time(ts: str | Column) -> Column:
-    """A zone-free timestamp as a TIMESTAMP instant whose UTC reading equals the wall clock.
-
-    Streaming watermarks and windows need TIMESTAMP; pinning the wall clock
-    to UTC keeps window boundaries on wall-clock hours and days whatever the
-    session time zone.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(EPOCH), _col(ts)))
-
-
-def wall_clock(instant: str | Column) -> Column:
-    """Inverse of :func:`as_event_time`: back to a zone-free timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), ntz(EPOCH))

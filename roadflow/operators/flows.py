@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.speed import harmonic_parts, harmonic_speed
 from roadflow.functions.time import hour_start
+from roadflow.session import station_keys
 
 
 def link_daily_flow(readings: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,10 +35,11 @@ def corridor_daily_flow(readings: DataFrame) -> DataFrame:
 def area_hourly_flow(readings: DataFrame, members: DataFrame) -> DataFrame:
     """Hourly flow and harmonic mean speed per area over member stations.
 
-    Readings are rolled up per station and hour first, then joined to the
-    (area, station) membership, so the join sees one row per station-hour.
+    Readings of other stations are dropped in the scan stage. The rest is rolled
+    up per station and hour, then joined to the (area, station) membership.
     """
-    per_station = readings.groupBy("station_id", hour_start("ts").alias("bucket_start")).agg(
+    inside = readings.join(station_keys(members), "station_id", "left_semi")
+    per_station = inside.groupBy("station_id", hour_start("ts").alias("bucket_start")).agg(
         F.sum("total_flow").alias("flow"), *harmonic_parts())
     return (per_station.join(members.select("area_id", "station_id"), "station_id")
             .groupBy("area_id", "bucket_start")

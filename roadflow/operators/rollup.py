@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.speed import harmonic_parts, harmonic_speed
+from roadflow.functions.speed import harmonic_parts, harmonic_speed, merge_harmonic_parts
 from roadflow.functions.time import EPOCH, bucket_start, ntz
 
 ATTRIBUTES = ["district", "fwy", "dir", "lane_type", "length"]
@@ -35,9 +35,15 @@ def rollup_parts(readings: DataFrame, width_minutes: int, origin: str = EPOCH,
             F.sum("samples").alias("samples"),
             F.sum("total_flow").alias("total_flow"),
             *harmonic_parts(paired=paired)]
-    if with_attributes:
-        aggs.append(F.min_by(F.struct(*ATTRIBUTES), earliest_row_key()).alias("_attrs"))
-    return readings.groupBy(*keys, bucket_start("ts", width_minutes, origin).alias("bucket_start")).agg(*aggs)
+    bucket = bucket_start("ts", width_minutes, origin).alias("bucket_start")
+    if not with_attributes:
+        return readings.groupBy(*keys, bucket).agg(*aggs)
+    # Attributes hardly vary within a bucket. Grouping by them keeps the pass over the readings
+    # to sums, which are hashed; only its small result is searched for the earliest row.
+    by_attributes = readings.groupBy(*keys, bucket, *ATTRIBUTES).agg(*aggs, F.min("ts").alias("ts"))
+    return by_attributes.groupBy(*keys, "bucket_start").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "samples", "total_flow")], *merge_harmonic_parts(),
+        F.min_by(F.struct(*ATTRIBUTES), earliest_row_key()).alias("_attrs"))
 
 
 def finish(parts: DataFrame, paired: bool = False) -> DataFrame:

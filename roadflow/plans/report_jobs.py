@@ -192,8 +192,9 @@ def distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "distributions")
     write_distributions(tables.readings(spark, folder), out)
     table = spark.read.parquet(os.path.join(out, "histograms"))
+    metric = F.when(F.col("metric") == "count", "flow").otherwise(F.col("metric")).alias("metric")
     return dist.table_to_long(table).select(
-        "station_id", "metric", "weekday", "minute_of_day", "bin_lo", "n", "p", "var_n", "var_p")
+        "station_id", metric, "weekday", "minute_of_day", "bin_lo", "n", "p", "var_n", "var_p")
 
 
 def histogram_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +281,7 @@ SELECT station_id, '{metric}' AS metric, weekday, minute_of_day, bin_lo, n,
 FROM hn"""
 
 
-DISTRIBUTION_JOB_SQL = ("SELECT * FROM (" + _hist_with_stats_sql("count", "total_flow", 20, 20) + ") "
+DISTRIBUTION_JOB_SQL = ("SELECT * FROM (" + _hist_with_stats_sql("flow", "total_flow", 20, 20) + ") "
                         "UNION ALL SELECT * FROM (" + _hist_with_stats_sql("speed", "avg_speed", 5, 18) + ")")
 
 HISTOGRAM_EXPORT_ROUNDTRIP_SQL = _FLOW_HIST_SQL + """

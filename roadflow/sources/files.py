@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.numbers import plain_integer, plain_number
+
 # Header names used by the feed, mapped to our column names and types.
 META_COLUMNS = {
     "ID": ("station_id", "bigint"), "Fwy": ("fwy", "int"), "Dir": ("dir", "string"),
@@ -31,9 +33,8 @@ HEALTH_COLUMNS = {"VDS": ("station_id", "bigint"), "Status": ("status", "int"),
 def _typed(c: str, typ: str) -> Column:
     text = F.trim(F.col(f"`{c}`"))
     if typ in ("bigint", "int"):
-        d = text.try_cast("double")
-        return F.when(d == F.floor(d), d.cast(typ))
-    return text.try_cast(typ) if typ != "string" else text
+        return plain_integer(text, typ)
+    return plain_number(text) if typ == "double" else text
 
 
 def _headers(spark: SparkSession, path: str, glob: str) -> DataFrame:

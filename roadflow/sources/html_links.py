@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COMMENT = r"(?s)<!--.*?(?:-->|$)"
-_SCRIPT = r"(?is)<script\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</script\s*>|$)"
-_ANCHOR = r"(?is)<a(?=[\s>/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
-_ATTR = r"(?s)([^\s\"'>/=]+)(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?"
+# A quote delimits a value only right after the equals sign; elsewhere it is an ordinary character.
+_TAG_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+>"
+# One pattern for both, so whichever starts first hides the other.
+_HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<script\b{_TAG_REST}.*?(?:</script\s*>|\z)"
+_ANCHOR = rf"(?is)<a(?=[\s/>]){_TAG_REST}"
+_ATTR = r"(?s)([^\s\"'>/=]+)(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*))?"
 
 
 def strip_comments_and_scripts(html: str = "html"):
-    return F.regexp_replace(F.regexp_replace(F.col(html), _COMMENT, ""), _SCRIPT, "")
+    return F.regexp_replace(F.col(html), _HIDDEN, "")
 
 
 def _href_of(tag):

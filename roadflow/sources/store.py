@@ -18,6 +18,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +58,23 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return version
 
 
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     log_dir = os.path.join(root, "_log")
-    try:
-        row = spark.read.parquet(log_dir).agg(F.max("version").alias("v")).first()
-    except Exception:
+    log = _read_if_there(spark, log_dir)
+    if log is None:
         return None
-    return row["v"] if row else None
+    # Versions of the same second differ in a random suffix only, so the commit time decides.
+    return log.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()["v"]
 
 
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
@@ -76,10 +87,8 @@ def read_version(spark: SparkSession, root: str, version: str | None = None) ->
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(root, "_files")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], FILES_SCHEMA)
+    files = _read_if_there(spark, path)
+    return spark.createDataFrame([], FILES_SCHEMA) if files is None else files
 
 
 def load_new_files(rows: DataFrame, root: str, partition_by: list[str] | None = None,

@@ -7,64 +7,61 @@ folder of Parquet files with the schema taken from the files themselves.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.speed import clean_speed, harmonic_parts, harmonic_speed
-from roadflow.functions.time import as_event_time, minute_of_day, wall_clock
+from roadflow.functions.speed import harmonic_parts, harmonic_speed, merge_harmonic_parts
+from roadflow.functions.time import hour_start, minute_of_day
 from roadflow.session import new_run_dir
 from roadflow.sources.raw_lines import FIVE_MINUTE_PREFIX, parse_reading_lines
-from roadflow.streaming.sinks import batch_folder_writer, latest_per_key, read_batches, run_available
+from roadflow.streaming.sinks import batch_folder_writer, read_batches, run_available
 
 SLOT_WORD_BITS = 60  # 288 five-minute slots as five 60-bit words (powers of two stay exact)
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet file(s) of table ``name`` in ``folder`` (``name.parquet`` or ``name/``)."""
-    single = os.path.join(folder, f"{name}.parquet")
-    if os.path.isfile(single):
-        schema = spark.read.parquet(single).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        path = folder
-    else:
-        path = os.path.join(folder, name)
-        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """Stream the table ``name.parquet`` in ``folder``, be it one file or a folder of files."""
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    if [os.path.basename(f) for f in table.inputFiles()] == [f"{name}.parquet"]:
+        # A stream watches folders, so a single file is picked from the one it lies in.
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), folder
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
 
-def hourly_rollup_stream(readings: DataFrame, late_days: int = 3) -> DataFrame:
-    """Per station and hour: rows, flow and harmonic mean speed, updated as readings arrive.
+def hourly_rollup_parts(readings: DataFrame) -> DataFrame:
+    """Mergeable sums per station and hour of the readings in one micro-batch."""
+    return readings.groupBy("station_id", hour_start("ts").alias("bucket_start")).agg(
+        F.count("*").alias("n_rows"), F.sum("total_flow").alias("total_flow"), *harmonic_parts())
 
-    Rows may arrive ``late_days`` after their date; the watermark keeps each
-    hour's state until then (plus the day of delivery), then evicts it.
-    """
-    r = readings.withColumns({"avg_speed": clean_speed("avg_speed"), "_et": as_event_time("ts")}) \
-        .withWatermark("_et", f"{late_days + 1} days 1 hour")
-    return (r.groupBy("station_id", F.window("_et", "1 hour").alias("w"))
-            .agg(F.count("*").alias("n_rows"), F.sum("total_flow").alias("total_flow"), *harmonic_parts())
-            .select("station_id", wall_clock("w.start").alias("bucket_start"), "n_rows",
-                    "total_flow", harmonic_speed().alias("avg_speed")))
 
+def merge_hourly_rollup(parts: DataFrame) -> DataFrame:
+    """Per station and hour: rows, flow and harmonic mean speed over all micro-batches."""
+    return (parts.groupBy("station_id", "bucket_start")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("total_flow").alias("total_flow"), *merge_harmonic_parts())
+            .select("station_id", "bucket_start", "n_rows", "total_flow", harmonic_speed().alias("avg_speed")))
 
-def daily_health_stream(lanes: DataFrame, late_days: int = 7) -> DataFrame:
-    """Per station and report date: lanes, good lanes and health, updated as reports arrive."""
-    h = lanes.withColumn("_day", as_event_time(F.col("report_date").cast("timestamp_ntz"))) \
-        .withWatermark("_day", f"{late_days} days")
-    return (h.groupBy("station_id", "report_date", "_day")
-            .agg(F.count("*").alias("n_lanes"), F.count_if(F.col("status") == 0).alias("n_good"))
-            .select("station_id", "report_date", "n_lanes", "n_good",
-                    F.try_divide(F.col("n_good"), F.col("n_lanes")).alias("health")))
 
+def daily_health_parts(lanes: DataFrame) -> DataFrame:
+    """Lane counts per station and report date in one micro-batch."""
+    return lanes.groupBy("station_id", "report_date").agg(
+        F.count("*").alias("n_lanes"), F.count_if(F.col("status") == 0).alias("n_good"))
 
-def feed_gaps_stream(readings: DataFrame, late_days: int = 3) -> DataFrame:
-    """Per station-day: distinct slots present, missing slots, hours with flow, completeness.
 
-    Distinct slots are kept as bit masks (OR-combined), which Structured
-    Streaming can aggregate exactly, unlike a distinct count.
-    """
+def merge_daily_health(parts: DataFrame) -> DataFrame:
+    """Per station and report date: lanes, good lanes and health over all micro-batches."""
+    return (parts.groupBy("station_id", "report_date")
+            .agg(F.sum("n_lanes").alias("n_lanes"), F.sum("n_good").alias("n_good"))
+            .withColumn("health", F.try_divide("n_good", "n_lanes")))
+
+
+def feed_gaps_parts(readings: DataFrame) -> DataFrame:
+    """Bit masks of the 5-minute slots and of the hours with flow per station-day in one micro-batch."""
     slot = (minute_of_day("ts") / 5).cast("int")
     words = []
     for w in range(5):
@@ -72,13 +69,18 @@ def feed_gaps_stream(readings: DataFrame, late_days: int = 3) -> DataFrame:
         in_word = (slot >= w * SLOT_WORD_BITS) & (slot < (w + 1) * SLOT_WORD_BITS)
         words.append(F.coalesce(F.bit_or(F.when(in_word, bit)), F.lit(0).cast("bigint")).alias(f"m{w}"))
     hour_bit = F.when(F.col("total_flow").isNotNull(), F.pow(F.lit(2), F.hour("ts")).cast("int"))
-    r = readings.withColumn("_et", as_event_time("ts")).withWatermark("_et", f"{late_days + 1} days 1 hour")
-    agg = (r.groupBy("station_id", F.window("_et", "1 day").alias("w"))
-           .agg(*words, F.coalesce(F.bit_or(hour_bit), F.lit(0)).alias("hmask")))
+    return readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(
+        *words, F.coalesce(F.bit_or(hour_bit), F.lit(0)).alias("hmask"))
+
+
+def merge_feed_gaps(parts: DataFrame) -> DataFrame:
+    """Per station-day: distinct slots present, missing slots, hours with flow, completeness."""
+    masks = [f"m{w}" for w in range(5)] + ["hmask"]
+    merged = parts.groupBy("station_id", "day").agg(*[F.bit_or(m).alias(m) for m in masks])
     n_slots = sum((F.bit_count(F.col(f"m{w}")) for w in range(1, 5)), F.bit_count(F.col("m0"))).cast("bigint")
-    return agg.select("station_id", F.to_date(wall_clock("w.start")).alias("day"),
-                      n_slots.alias("n_slots"), (F.lit(288) - n_slots).cast("bigint").alias("missing_slots"),
-                      F.bit_count("hmask").cast("bigint").alias("n_hours"), (n_slots == 288).alias("complete"))
+    return merged.select("station_id", "day", n_slots.alias("n_slots"),
+                         (F.lit(288) - n_slots).cast("bigint").alias("missing_slots"),
+                         F.bit_count("hmask").cast("bigint").alias("n_hours"), (n_slots == 288).alias("complete"))
 
 
 def raw_ingest_stream(lines: DataFrame) -> DataFrame:
@@ -87,41 +89,46 @@ def raw_ingest_stream(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined"))
 
 
-def run_update_query(stream: DataFrame, out: str) -> None:
-    """Run an aggregating stream to the end of the available input, resuming from ``out/_checkpoint``."""
-    run_available(stream, os.path.join(out, "_checkpoint"), batch_folder_writer(os.path.join(out, "result")),
-                  "update")
+def run_parts_query(stream: DataFrame, parts: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
+    """Reduce what is available to partial results, one folder per micro-batch, and return those of all runs.
+
+    No state is kept between batches, so rows count however late they arrive. A
+    later call with the same ``out`` resumes; a repeated batch overwrites its folder.
+    """
+    write = batch_folder_writer(os.path.join(out, "parts"))
+    run_available(stream, os.path.join(out, "_checkpoint"), lambda rows, batch: write(parts(rows), batch))
+    return read_batches(stream.sparkSession, os.path.join(out, "parts"))
 
 
 def run_append_query(stream: DataFrame, out: str, partition_by=("outcome",)) -> None:
     run_available(stream, os.path.join(out, "_checkpoint"),
-                  batch_folder_writer(os.path.join(out, "result"), partition_by), "append")
+                  batch_folder_writer(os.path.join(out, "result"), partition_by))
 
 
-def streaming_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Final hourly rollup after the readings table has streamed through."""
-    out = new_run_dir(spark, "streaming_hourly_rollup")
-    run_update_query(hourly_rollup_stream(read_table_stream(spark, folder, "detector_readings")), out)
-    return latest_per_key(spark, os.path.join(out, "result"), ["station_id", "bucket_start"])
+def streaming_hourly_rollup(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly rollup after the readings table has streamed through; a named ``run_dir`` resumes an earlier run."""
+    stream = read_table_stream(spark, folder, "detector_readings")
+    out = run_dir or new_run_dir(spark, "streaming_hourly_rollup")
+    return merge_hourly_rollup(run_parts_query(stream, hourly_rollup_parts, out))
 
 
-def streaming_daily_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Final daily health after the lane reports have streamed through."""
-    out = new_run_dir(spark, "streaming_daily_health")
-    run_update_query(daily_health_stream(read_table_stream(spark, folder, "lane_health")), out)
-    return latest_per_key(spark, os.path.join(out, "result"), ["station_id", "report_date"])
+def streaming_daily_health(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Daily health after the lane reports have streamed through; a named ``run_dir`` resumes an earlier run."""
+    stream = read_table_stream(spark, folder, "lane_health")
+    out = run_dir or new_run_dir(spark, "streaming_daily_health")
+    return merge_daily_health(run_parts_query(stream, daily_health_parts, out))
 
 
-def streaming_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Final completeness per station-day after the readings have streamed through."""
-    out = new_run_dir(spark, "streaming_feed_gaps")
-    run_update_query(feed_gaps_stream(read_table_stream(spark, folder, "detector_readings")), out)
-    return latest_per_key(spark, os.path.join(out, "result"), ["station_id", "day"])
+def streaming_feed_gaps(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Completeness per station-day after the readings have streamed through; a named ``run_dir`` resumes."""
+    stream = read_table_stream(spark, folder, "detector_readings")
+    out = run_dir or new_run_dir(spark, "streaming_feed_gaps")
+    return merge_feed_gaps(run_parts_query(stream, feed_gaps_parts, out))
 
 
-def streaming_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_raw_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Parsed lines after the raw line table has streamed through (bad lines quarantined)."""
-    out = new_run_dir(spark, "streaming_raw_ingest")
+    out = run_dir or new_run_dir(spark, "streaming_raw_ingest")
     run_append_query(raw_ingest_stream(read_table_stream(spark, folder, "raw_station_lines")), out)
     return (read_batches(spark, os.path.join(out, "result")).where(F.col("outcome") == "parsed")
             .select("source_file", "line_no", "station_id", "ts", "total_flow", "avg_speed"))

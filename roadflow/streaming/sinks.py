@@ -6,7 +6,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_folder_writer(root: str, partition_by: Sequence[str] = ()):
@@ -24,14 +23,6 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """For update-mode output: the row from the newest batch for each key."""
-    df = read_batches(spark, root)
-    values = [c for c in df.columns if c not in (*keys, "batch")]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def run_available(query_writer, checkpoint: str, sink, output_mode: str = "append") -> None:
     """Process everything available now, then stop (resumes from ``checkpoint`` on the next call)."""
     q = (query_writer.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.plans import ingest_jobs, report_jobs, store_jobs
@@ -126,37 +127,35 @@ def _split_by_file(spark, folder, name, key, landing):
     return values
 
 
-def test_streaming_rollup_restart_matches_batch(spark, scratch):
-    folder = os.path.join(data_root(), "odd")
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
-    src = spark.read.parquet(os.path.join(folder, "detector_readings.parquet"))
-    files = sorted(r[0] for r in src.select("source_file").distinct().collect())
-    half = len(files) // 2
-    schema = src.schema
-    out = os.path.join(scratch, "out")
-
-    def stage(names, tag):
-        src.where(F.col("source_file").isin(names)).coalesce(1).write.parquet(os.path.join(landing, tag))
-
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
-            .option("recursiveFileLookup", "true").parquet(landing)
-        sq.run_update_query(sq.hourly_rollup_stream(stream), out)
-
-    stage(files[:half], "a")
-    run()
-    stage(files[half:], "b")
-    run()
-    run()
-    got = sq.latest_per_key(spark, os.path.join(out, "result"), ["station_id", "bucket_start"])
-    from roadflow.operators import rollup
-    want = rollup.rollup(tables.readings(spark, folder), 60, with_attributes=False) \
-        .select("station_id", "bucket_start", "n_rows", "total_flow", "avg_speed")
-    assert got.count() == want.count()
-    joined = got.join(want, ["station_id", "bucket_start"])
-    assert joined.where(got.n_rows != want.n_rows).count() == 0
-    assert joined.where(got.total_flow != want.total_flow).count() == 0
+def test_streams_count_late_rows_and_resume(spark, scratch):
+    """Newest rows first, older ones in a later run over a folder of files, then a run with nothing new."""
+    # Made-up readings: station 1 with flow 10 at speed 50, flow 30 at speed 60, and an old reading that comes last.
+    readings = "station_id long, ts timestamp_ntz, total_flow long, avg_speed double"
+    lanes = "station_id long, report_date date, status int"
+    batches = [([(1, "2024-04-20 08:00:00", 10, 50.0)], [(1, "2024-04-20", 0), (1, "2024-04-20", None)]),
+               ([(1, "2024-04-20 08:05:00", 30, 60.0), (1, "2024-03-04 23:55:00", 7, None)], [(1, "2024-03-04", 3), (1, "2024-04-20", 0)]),
+               ([], [])]
+
+    def arrive(name, rows, schema):
+        names = [c.split()[0] for c in schema.split(", ")]
+        text = ", ".join(f"{n} string" for n in names)
+        df = spark.createDataFrame([tuple(None if v is None else str(v) for v in r) for r in rows], text)
+        typed = [F.col(c.split()[0]).cast(c.split()[1]) for c in schema.split(", ")]
+        df.select(*typed).write.mode("append").parquet(os.path.join(scratch, f"{name}.parquet"))
+
+    for day_readings, day_lanes in batches:
+        if day_readings:
+            arrive("detector_readings", day_readings, readings)
+            arrive("lane_health", day_lanes, lanes)
+        found = [[tuple(map(str, r)) for r in query(spark, scratch, os.path.join(scratch, name)).orderBy("station_id", day).collect()]
+                 for name, query, day in (("rollup", sq.streaming_hourly_rollup, "bucket_start"),
+                                          ("health", sq.streaming_daily_health, "report_date"),
+                                          ("gaps", sq.streaming_feed_gaps, "day"))]
+    speed = str(40 / (10 / 50.0 + 30 / 60.0))
+    assert found == [
+        [("1", "2024-03-04 23:00:00", "1", "7", "None"), ("1", "2024-04-20 08:00:00", "2", "40", speed)],
+        [("1", "2024-03-04", "1", "0", "0.0"), ("1", "2024-04-20", "3", "2", str(2 / 3))],
+        [("1", "2024-03-04", "1", "287", "1", "False"), ("1", "2024-04-20", "2", "286", "1", "False")]]
 
 
 def test_streaming_ingest_restart_no_repeats(spark, scratch):
@@ -173,3 +172,24 @@ def test_streaming_ingest_restart_no_repeats(spark, scratch):
     parsed = ingest_jobs.parse_reading_lines(tables.raw_lines(spark, folder))
     assert got.count() == parsed.count()
     assert got.select("source_file", "line_no").distinct().count() == got.count()
+
+
+def test_distribution_metrics_are_flow_and_speed(spark):
+    found = report_jobs.distribution_job(spark, os.path.join(data_root(), "odd")).select("metric").distinct().collect()
+    assert {r["metric"] for r in found} == {"flow", "speed"}
+
+
+def test_newest_version_is_the_one_committed_last(spark, scratch):
+    log = [("20240501T000000-ffffffff", "2024-05-01 00:00:00.1"), ("20240501T000000-00000000", "2024-05-01 00:00:00.2")]
+    spark.createDataFrame(log, "version string, at string").select(
+        "version", F.col("at").cast("timestamp").alias("committed_at")).write.parquet(os.path.join(scratch, "_log"))
+    assert store.latest_version(spark, scratch) == "20240501T000000-00000000"
+    assert store.latest_version(spark, os.path.join(scratch, "absent")) is None
+
+
+def test_an_unreadable_file_log_is_not_taken_for_an_empty_store(spark, scratch):
+    os.makedirs(os.path.join(scratch, "_files"))
+    with open(os.path.join(scratch, "_files", "part-0.parquet"), "w") as f:
+        f.write("damaged on purpose for this test")
+    with pytest.raises(Exception):  # the reader's own error
+        store.loaded_files(spark, scratch).collect()
