@@ -97,19 +97,6 @@ def _as_date(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d).replace("/", "-"))
 
 
-def date_list(start: str | dt.date, end: str | dt.date, weekdays: Iterable[int] | None = None,
-              step: int = 1) -> list[dt.date]:
-    """Dates from ``start`` to ``end`` inclusive, every ``step`` days, on ``weekdays`` (Sunday 0)."""
-    a, b = _as_date(start), _as_date(end)
-    wanted = None if weekdays is None else {int(w) for w in weekdays}
-    out, d = [], a
-    while d <= b:
-        if wanted is None or (d.isoweekday() % 7) in wanted:
-            out.append(d)
-        d += dt.timedelta(days=step)
-    return out
-
-
 def on_dates(ts: str | Column, start: str | dt.date, end: str | dt.date,
              weekdays: Iterable[int] | None = None, step: int = 1) -> Column:
     """Predicate: the date of ``ts`` is in the inclusive range, on ``weekdays``, every ``step`` days.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roadflow.functions.time import file_date
 from roadflow.session import station_keys
@@ -21,15 +22,31 @@ def late_rows_audit(readings: DataFrame) -> DataFrame:
         F.count_distinct(F.when(late, F.col("station_id"))).alias("n_late_stations"))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of all columns, which may be arrays of plain values.
+
+    Spark's hash skips NULLs, so each value goes in with a flag, and each array with its size.
+    """
+    parts = []
+    for field in df.schema:
+        c = F.col(field.name)
+        if isinstance(field.dataType, ArrayType):
+            parts += [F.size(c), F.transform(c, lambda x: F.struct(x.isNull(), x))]
+        else:
+            parts += [c.isNull(), c]
+    return F.xxhash64(*parts)
+
+
 def duplicate_readings_audit(readings: DataFrame) -> DataFrame:
     """Per station with repeats: exact repeated rows and timestamps with conflicting rows.
 
-    Distinct rows are found by grouping on every column (Spark groups NULL
-    with NULL and NaN with NaN); the groups hash on all columns, so a hot
-    station spreads across partitions.
+    A 64-bit hash of the whole row stands for it (NULL differs from any value,
+    NaN equals NaN), so the shuffle carries a key and a hash instead of every
+    lane array; groups hash on (station, ts), so a hot station spreads across
+    partitions. Only rows of one station and timestamp are ever compared.
     """
-    cols = readings.columns
-    distinct_rows = readings.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    rows = readings.select("station_id", "ts", row_hash(readings).alias("_row"))
+    distinct_rows = rows.groupBy("station_id", "ts", "_row").agg(F.count("*").alias("_copies"))
     per_ts = distinct_rows.groupBy("station_id", "ts").agg(
         F.count("*").alias("_variants"), F.sum(F.col("_copies") - 1).alias("_repeats"))
     out = per_ts.groupBy("station_id").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LOCATION = ["station_id", "latitude", "longitude"]
@@ -28,11 +28,6 @@ def location_counts(meta: DataFrame) -> DataFrame:
             .groupBy("station_id").agg(F.count("*").alias("n_locations")))
 
 
-def _with_moving(meta: DataFrame) -> DataFrame:
-    counts = location_counts(meta)
-    return meta.join(counts, "station_id", "left")
-
-
 def stable_stations(meta: DataFrame) -> DataFrame:
     """Every snapshot row, repeats kept, of stations with exactly one location."""
     ids = location_counts(meta).where(F.col("n_locations") == 1).select("station_id")
@@ -94,3 +89,23 @@ def latest_locations(meta: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct("latitude", "longitude"), "snapshot_date").alias("loc"))
             .select("station_id", F.col("loc.latitude").alias("latitude"),
                     F.col("loc.longitude").alias("longitude")))
+
+
+def location_periods(meta: DataFrame) -> DataFrame:
+    """The successive locations of every station that moved, each from its first snapshot to the next move.
+
+    Snapshots without coordinates are skipped. A station that returns has a
+    period for each stay. ``valid_to`` is NULL for the last one. Returns
+    ``station_id, period_no, valid_from, valid_to, latitude, longitude``.
+    """
+    by_date = Window.partitionBy("station_id").orderBy("snapshot_date")
+    here = F.struct("latitude", "longitude")
+    known = (meta.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+             .select(*LOCATION, "snapshot_date").distinct())
+    starts = (known.withColumn("_before", F.lag(here).over(by_date))
+              .where(F.col("_before").isNull() | (F.col("_before") != here)))
+    return (starts.select("station_id", F.row_number().over(by_date).alias("period_no"),
+                          F.col("snapshot_date").alias("valid_from"),
+                          F.date_sub(F.lead("snapshot_date").over(by_date), 1).alias("valid_to"),
+                          "latitude", "longitude", F.count("*").over(Window.partitionBy("station_id")).alias("_n"))
+            .where(F.col("_n") > 1).drop("_n"))

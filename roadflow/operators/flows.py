@@ -111,3 +111,47 @@ def corridor_travel_time(readings: DataFrame, lane_type: str = "ML") -> DataFram
             .agg(F.count("*").alias("n_stations"), F.sum("length").alias("covered_miles"),
                  F.sum("minutes").alias("travel_minutes"))
             .withColumn("space_mean_speed", F.col("covered_miles") / (F.col("travel_minutes") / 60)))
+
+
+FREE_FLOW_MPH = 60.0
+
+
+def freeway_daily_delay(readings: DataFrame, lane_type: str = "ML") -> DataFrame:
+    """Per freeway, direction and date: vehicle miles, vehicle hours and hours lost below 60 mph.
+
+    A reading needs a length, a flow and a positive speed to be used. Faster
+    traffic adds no delay and makes up for none. ``n_unused`` says how many
+    readings of the same traffic the totals leave out.
+    """
+    df = readings.where(F.col("lane_type") == lane_type).select(
+        "fwy", "dir", F.to_date("ts").alias("day"), F.nanvl("length", F.lit(None)).alias("length"), "total_flow", "avg_speed")
+    usable = F.col("length").isNotNull() & F.col("total_flow").isNotNull() & (F.col("avg_speed") > 0)
+    df = df.withColumn("_miles", F.when(usable, F.col("total_flow") * F.col("length")))
+    df = df.withColumn("_hours", F.when(usable, F.col("_miles") / F.col("avg_speed")))
+    lost = F.when(F.col("avg_speed") < FREE_FLOW_MPH, F.col("_hours") - F.col("_miles") / FREE_FLOW_MPH).otherwise(0.0)
+    return (df.groupBy("fwy", "dir", "day")
+            .agg(F.sum("_miles").alias("vehicle_miles"), F.sum("_hours").alias("vehicle_hours"),
+                 F.sum(F.when(F.col("_miles").isNotNull(), lost)).alias("delay_hours"),
+                 F.count("_miles").alias("n_used"), (F.count("*") - F.count("_miles")).alias("n_unused"))
+            .where(F.col("n_used") > 0))
+
+
+def split_by_location(readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Readings of relocated stations with ``period_no``; ``periods`` comes from ``catalog.location_periods``.
+
+    A station's period starts travel as one short array, so readings are
+    matched by station alone and find their period within the row. Readings
+    from before the first period belong to it.
+    """
+    starts = periods.groupBy("station_id").agg(F.collect_list("valid_from").alias("_starts"))
+    begun = F.size(F.filter("_starts", lambda d: d <= F.to_date("ts")))
+    return readings.join(starts, "station_id").withColumn("period_no", F.greatest(begun, F.lit(1))).drop("_starts")
+
+
+def compare_locations(split: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each location period with its readings, mean flow and flow-weighted harmonic mean speed."""
+    totals = split.groupBy("station_id", "period_no").agg(
+        F.count("*").alias("n_readings"), F.avg("total_flow").alias("mean_flow"), *harmonic_parts(paired=True))
+    return periods.join(totals, ["station_id", "period_no"], "left").select(
+        *periods.columns, F.coalesce("n_readings", F.lit(0)).cast("bigint").alias("n_readings"), "mean_flow",
+        F.try_divide("hm_num", "hm_den").alias("avg_speed"))

@@ -139,3 +139,57 @@ def fault_streaks(health: DataFrame, min_days: int = 1) -> DataFrame:
                      lambda c: F.col("mask").bitwiseAND(_code_bit(c)) != 0)
     return (runs.where(F.col("n_days") >= min_days)
             .select(*detector, "lane", "start_date", "end_date", "n_days", codes.alias("codes")))
+
+
+def incident_summary(drops: DataFrame, streaks: DataFrame) -> DataFrame:
+    """Per station and month, flow-drop hours that a detector fault explains and those that it does not.
+
+    ``drops`` has ``station_id, hour_start`` (see :func:`~roadflow.operators.flows.flow_drops`),
+    ``streaks`` comes from :func:`fault_streaks`. A streak overlaps its
+    station's drops on any of its dates. Returns ``station_id, month, n_drops,
+    n_fault_drops, n_incident_drops, n_streaks, longest_streak``.
+
+    Streaks are spread over their dates, so the overlap is an equality join on
+    station and date. The streaks of one station-day are at most its lanes.
+    """
+    drop_days = drops.groupBy("station_id", F.to_date("hour_start").alias("day")).agg(F.count("*").alias("n"))
+    faults = streaks.select("station_id", "detector_id", "start_date", "n_days",
+                            F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    fault_days = faults.groupBy("station_id", "day").agg(
+        F.collect_list(F.struct("n_days", "detector_id", "start_date")).alias("streaks"))
+    months = drop_days.join(fault_days, ["station_id", "day"], "left").groupBy(
+        "station_id", F.trunc("day", "month").alias("month")).agg(
+        F.sum("n").alias("n_drops"),
+        F.sum(F.when(F.col("streaks").isNotNull(), F.col("n")).otherwise(0)).alias("n_fault_drops"),
+        F.array_distinct(F.flatten(F.collect_list("streaks"))).alias("_streaks"))
+    return months.select("station_id", "month", "n_drops", "n_fault_drops",
+                         (F.col("n_drops") - F.col("n_fault_drops")).alias("n_incident_drops"),
+                         F.size("_streaks").cast("bigint").alias("n_streaks"),
+                         F.coalesce(F.array_max("_streaks")["n_days"], F.lit(0)).cast("int").alias("longest_streak"))
+
+
+def lane_fault_audit(health: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each lane detector's reported status beside the flow its lane recorded that day.
+
+    ``mismatch`` marks a fault report for a lane that counted vehicles, and a
+    good report for a lane that counted none while its station reported.
+
+    Readings are added up per station, date and lane with map-side partial
+    sums; position 0 stands for the reading itself, so one pass counts the
+    readings too. The sums of one station-day then fit one row.
+    """
+    lanes = F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce("lane_flow", F.array().cast("array<bigint>")))
+    by_lane = (readings.select("station_id", F.to_date("ts").alias("report_date"), F.posexplode(lanes).alias("lane", "flow"))
+               .groupBy("station_id", "report_date", "lane").agg(F.count("*").alias("n"), F.sum("flow").alias("flow")))
+    days = by_lane.groupBy("station_id", "report_date").agg(
+        F.max(F.when(F.col("lane") == 0, F.col("n"))).alias("n_readings"),
+        F.map_from_entries(F.collect_list(F.struct("lane", "flow"))).alias("_flows"))
+    reports = health.select("detector_id", "report_date", "station_id", "lane", "status").distinct()
+    flow, n = F.col("lane_flow"), F.col("n_readings")
+    silent = (F.col("status") == 0) & (n > 0) & (F.coalesce(flow, F.lit(0)) == 0)
+    wrong_fault = F.col("status").between(1, 9) & (F.coalesce(flow, F.lit(0)) > 0)
+    return (reports.join(days, ["station_id", "report_date"], "left")
+            .select("detector_id", "report_date", "station_id", "lane", "status",
+                    F.coalesce("n_readings", F.lit(0)).cast("bigint").alias("n_readings"),
+                    F.when(F.col("lane") > 0, F.try_element_at("_flows", F.col("lane"))).alias("lane_flow"))
+            .withColumn("mismatch", F.coalesce(silent | wrong_fault, F.lit(False))))

@@ -38,7 +38,7 @@ def kernel_matrix(x: np.ndarray, y: np.ndarray, kernel: str, gamma: float,
 
 
 def fit_one_class(k: np.ndarray, nu: float, tol: float = 1e-6, max_iter: int = 100_000):
-    """SMO for the one-class dual; returns ``(alpha, rho)``."""
+    """SMO for the one-class dual; returns ``(alpha, rho)``, or raises if ``max_iter`` steps do not solve it."""
     n = k.shape[0]
     total = nu * n
     alpha = np.zeros(n)
@@ -48,7 +48,7 @@ def fit_one_class(k: np.ndarray, nu: float, tol: float = 1e-6, max_iter: int = 1
         alpha[full] = total - full
     grad = k @ alpha
     diag = np.diag(k)
-    for _ in range(max_iter):
+    for step_no in range(max_iter + 1):
         up = alpha < 1.0 - 1e-12
         low = alpha > 1e-12
         if not up.any() or not low.any():
@@ -59,6 +59,8 @@ def fit_one_class(k: np.ndarray, nu: float, tol: float = 1e-6, max_iter: int = 1
         gap = grad[j] - grad[i]
         if gap < tol:
             break
+        if step_no == max_iter:
+            raise RuntimeError(f"no solution within {max_iter} steps; the gap is still {gap:.2g}")
         quad = max(diag[i] + diag[j] - 2.0 * k[i, j], 1e-12)
         step = min(gap / quad, 1.0 - alpha[i], alpha[j])
         alpha[i] += step
@@ -103,12 +105,16 @@ def outlier_day_scores(vectors: DataFrame, nu: float = 0.5, kernel: str = "rbf",
     return scored.withColumn("is_outlier", F.col("score") < -decision_dist)
 
 
+def outlier_shares(scores: DataFrame) -> DataFrame:
+    """Per station with scored days: ``n_days``, ``n_outlier_days`` and ``outlier_share``."""
+    counts = scores.groupBy("station_id").agg(
+        F.count("*").alias("n_days"), F.count_if("is_outlier").alias("n_outlier_days"))
+    return counts.withColumn("outlier_share", F.col("n_outlier_days") / F.col("n_days"))
+
+
 def screen_outlier_days(stations: DataFrame, scores: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Passes when the share of outlier days is at most ``threshold``; no complete days gives NULL."""
-    share = scores.groupBy("station_id").agg(
-        F.count("*").alias("n_days"), F.count_if("is_outlier").alias("n_outlier_days"))
-    f = stations.join(share, "station_id", "left")
-    ratio = F.try_divide(F.col("n_outlier_days"), F.col("n_days"))
+    f = stations.join(outlier_shares(scores), "station_id", "left")
     return f.select("station_id", F.coalesce("n_days", F.lit(0)).alias("n_days"),
                     F.coalesce("n_outlier_days", F.lit(0)).alias("n_outlier_days"),
-                    F.when(F.col("n_days") > 0, ratio <= threshold).alias("passed"))
+                    (F.col("outlier_share") <= threshold).alias("passed"))

@@ -8,13 +8,12 @@ map-side partial aggregation absorbs the skew before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.time import SLOT_MINUTES, ntz, on_dates
+from roadflow.functions.time import SLOT_MINUTES, on_dates
 from roadflow.session import station_keys
 from roadflow.sources.tables import READING_FIELDS
 
@@ -98,17 +97,25 @@ def peak_hours(profile: DataFrame) -> DataFrame:
                     F.col("best.avg_flow").alias("peak_flow"), "n_hours"))
 
 
+def flow_by_hour() -> Column:
+    """Aggregate: the 24 hourly flow sums of a day, NULL for an hour without flow."""
+    h = F.hour("ts")
+    return F.array(*[F.sum(F.when(h == i, F.col("total_flow"))).cast("double") for i in range(24)])
+
+
 def day_vectors(readings: DataFrame) -> DataFrame:
-    """Per station and day with all 24 hourly flow sums: ``raw`` and ``z`` (within-day z-score).
+    """Per station and day with all 24 hourly flow sums: ``raw`` and ``z`` (within-day z-score)."""
+    return scaled_day_vectors(readings.groupBy("station_id", F.to_date("ts").alias("day"))
+                              .agg(flow_by_hour().alias("raw")))
+
 
-    One aggregation builds the 24 conditional sums; the z-score uses the
-    population std of the day's values, and a flat day becomes 24 zeros.
+def scaled_day_vectors(days: DataFrame) -> DataFrame:
+    """Add ``z`` to station-days whose ``raw`` has all 24 sums; other days are left out.
+
+    The z-score uses the population std of the day's values, and a flat day
+    becomes 24 zeros.
     """
-    h = F.hour("ts")
-    sums = [F.sum(F.when(h == i, F.col("total_flow"))).cast("double") for i in range(24)]
-    days = (readings.groupBy("station_id", F.to_date("ts").alias("day"))
-            .agg(F.array(*sums).alias("raw"))
-            .where(F.forall("raw", lambda x: x.isNotNull())))
+    days = days.where(F.forall("raw", lambda x: x.isNotNull()))
     mean = F.aggregate("raw", F.lit(0.0), lambda a, x: a + x) / 24.0
     days = days.withColumn("_mean", mean)
     var = F.aggregate("raw", F.lit(0.0), lambda a, x: a + (x - F.col("_mean")) * (x - F.col("_mean"))) / 24.0
@@ -126,8 +133,3 @@ def daily_series(readings: DataFrame, field: str = "total_flow") -> DataFrame:
     """
     pts = F.array_sort(F.collect_list(F.struct(F.col("ts").alias("ts"), F.col(field).alias("value"))))
     return readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(pts.alias("points"))
-
-
-def readings_between(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Readings with ``start <= ts < end + 1 day``."""
-    return readings.where((F.col("ts") >= ntz(start)) & (F.col("ts") < ntz(end + dt.timedelta(days=1))))

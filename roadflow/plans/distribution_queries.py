@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.operators import distributions as dist
 from roadflow.sources import tables
 
 WEEKEND_GROUP = [6, 0]
 WORKWEEK_GROUP = [1, 2, 3, 4, 5]
+DAY_GROUPS = [WEEKEND_GROUP, WORKWEEK_GROUP]
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,7 @@ SELECT station_id, weekday, minute_of_day, bin_lo,
 
 def group_days(spark: SparkSession, folder: str) -> DataFrame:
     """Flow histograms added over the weekend and the working week."""
-    return dist.group_days(tables.readings(spark, folder), [WEEKEND_GROUP, WORKWEEK_GROUP], "count") \
+    return dist.group_days(tables.readings(spark, folder), DAY_GROUPS, "count") \
         .select("station_id", "day_group", "minute_of_day", "bin_lo", "n", "p")
 
 
@@ -99,6 +101,15 @@ def period_stats(spark: SparkSession, folder: str) -> DataFrame:
     return dist.period_stats(tables.readings(spark, folder), "07:00", "09:00", "speed")
 
 
+def day_group_period_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow and speed percentiles, mean and spread from 07:00 to 09:00 for weekend and working week."""
+    table = dist.day_group_table(tables.readings(spark, folder), DAY_GROUPS)
+    stats = [dist.table_period_stats(table, metric, "07:00", "09:00").withColumn("metric", F.lit(metric))
+             for metric in ("count", "speed")]
+    return stats[0].unionByName(stats[1]).select(
+        "station_id", dist.published_metric(), "day_group", *dist.STAT_COLUMNS, "counts")
+
+
 def weekday_weekend_trend_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Gap between working-week and weekend flow trendlines per station and slot."""
     return dist.weekday_weekend_gap(tables.readings(spark, folder), "count")
@@ -127,3 +138,34 @@ FROM (SELECT station_id, weekday, quantile_cont(mid, [0.05, 0.15, 0.25, 0.5, 0.7
              avg(mid) AS mean, stddev_pop(mid) AS std FROM e GROUP BY ALL) q
 JOIN (SELECT station_id, weekday, list(n ORDER BY bin_lo) AS counts FROM s GROUP BY ALL) c USING (station_id, weekday)
 """
+
+
+def day_group_sql(metric: str) -> str:
+    """Counts, shares and trend per station, day group and slot for ``flow`` or ``speed``."""
+    value, width, n_bins = ("total_flow", 20, 20) if metric == "flow" else ("avg_speed", 5, 18)
+    return _histogram_sql(value, width, n_bins) + f""",
+g AS (SELECT station_id, CASE WHEN weekday IN (6, 0) THEN '6_Sat_0_Sun'
+                              ELSE '1_Mon_2_Tue_3_Wed_4_Thur_5_Fri' END AS day_group,
+             minute_of_day, bin_lo, CAST(sum(n) AS BIGINT) AS n FROM hn GROUP BY ALL),
+gt AS (SELECT *, sum(n) OVER (PARTITION BY station_id, day_group, minute_of_day) AS total FROM g)
+SELECT station_id, '{metric}' AS metric, day_group, minute_of_day, list(n ORDER BY bin_lo) AS counts,
+       CASE WHEN total > 0 THEN list(n / total ORDER BY bin_lo) END AS shares,
+       CASE WHEN total > 0 THEN sum(n * (bin_lo + {width / 2})) / total END AS trend
+FROM gt GROUP BY station_id, day_group, minute_of_day, total"""
+
+
+DAY_GROUP_PERIOD_STATS_SQL = f"""
+WITH h AS (SELECT * FROM ({day_group_sql("flow")}) UNION ALL SELECT * FROM ({day_group_sql("speed")})),
+b AS (SELECT station_id, metric, day_group, unnest(counts) AS n, unnest(range(len(counts))) AS i
+      FROM h WHERE minute_of_day BETWEEN 420 AND 540),
+s AS (SELECT station_id, metric, day_group, i, CAST(sum(n) AS BIGINT) AS n FROM b GROUP BY ALL),
+e AS (SELECT station_id, metric, day_group, (i + 0.5) * CASE metric WHEN 'flow' THEN 20 ELSE 5 END::DOUBLE AS mid
+      FROM s, range(s.n) t(k)),
+q AS (SELECT station_id, metric, day_group,
+             quantile_cont(mid, [0.05, 0.15, 0.25, 0.5, 0.75, 0.85, 0.95]) AS qs, avg(mid) AS mean,
+             stddev_pop(mid) AS std FROM e GROUP BY ALL)
+SELECT q.station_id, q.metric, q.day_group, qs[1] AS p5, qs[2] AS p15, qs[3] AS p25, qs[4] AS p50, qs[5] AS p75,
+       qs[6] AS p85, qs[7] AS p95, mean, std, c.counts
+FROM q JOIN (SELECT station_id, metric, day_group, list(n ORDER BY i) AS counts FROM s GROUP BY ALL) c
+  USING (station_id, metric, day_group)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import audits, geo, health
+from roadflow.operators import audits, flows, geo, health
 from roadflow.session import broadcast_if_small
 from roadflow.sources import tables
 
@@ -163,3 +163,56 @@ SELECT station_id, CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week_s
        count(health) AS n_health_days, avg(health) AS mean_health, count(*) FILTER (WHERE fault) AS n_fault_days
 FROM d GROUP BY ALL
 """
+
+
+def station_incident_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month, flow-drop hours with and without a detector fault on their date."""
+    drops = flows.flow_drops(tables.readings(spark, folder), min_readings=1)
+    return health.incident_summary(drops, health.fault_streaks(tables.lane_health(spark, folder)))
+
+
+STATION_INCIDENT_SUMMARY_SQL = """
+WITH h AS (SELECT station_id, date_trunc('hour', ts) AS hour_start, avg(total_flow) AS flow
+           FROM detector_readings WHERE total_flow IS NOT NULL GROUP BY ALL),
+o AS (SELECT a.station_id, a.hour_start, a.flow, avg(b.flow) AS expected
+      FROM h a JOIN h b ON a.station_id = b.station_id AND dayofweek(a.hour_start) = dayofweek(b.hour_start)
+                       AND hour(a.hour_start) = hour(b.hour_start) AND a.hour_start <> b.hour_start
+      GROUP BY ALL HAVING count(*) >= 4),
+d AS (SELECT station_id, CAST(hour_start AS DATE) AS day, count(*) AS n FROM o
+      WHERE expected >= 20 AND flow < expected / 2 GROUP BY ALL),
+f AS (SELECT DISTINCT station_id, detector_id, report_date FROM lane_health WHERE status BETWEEN 1 AND 9),
+g AS (SELECT *, report_date - CAST(row_number() OVER (PARTITION BY station_id, detector_id ORDER BY report_date)
+                                   AS INTEGER) AS island FROM f),
+s AS (SELECT station_id, detector_id, min(report_date) AS a, max(report_date) AS b, count(*) AS days
+      FROM g GROUP BY station_id, detector_id, island),
+m AS (SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month, sum(n) AS n_drops,
+             coalesce(sum(n) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.station_id = d.station_id
+                                                   AND d.day BETWEEN s.a AND s.b)), 0) AS n_fault_drops
+      FROM d GROUP BY ALL),
+k AS (SELECT station_id, month, count(*) AS n_streaks, max(days) AS longest FROM (
+        SELECT DISTINCT s.*, CAST(date_trunc('month', d.day) AS DATE) AS month
+        FROM d JOIN s ON s.station_id = d.station_id AND d.day BETWEEN s.a AND s.b) GROUP BY ALL)
+SELECT station_id, month, CAST(n_drops AS BIGINT) AS n_drops, CAST(n_fault_drops AS BIGINT) AS n_fault_drops,
+       CAST(n_drops - n_fault_drops AS BIGINT) AS n_incident_drops, coalesce(n_streaks, 0) AS n_streaks,
+       coalesce(longest, 0) AS longest_streak
+FROM m LEFT JOIN k USING (station_id, month)
+"""
+
+
+def lane_fault_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lane status reports beside the flow the lane recorded that day, with contradictions marked."""
+    return health.lane_fault_audit(tables.lane_health(spark, folder), tables.readings(spark, folder))
+
+
+LANE_FAULT_AUDIT_SQL = """
+WITH h AS (SELECT DISTINCT detector_id, report_date, station_id, lane, status FROM lane_health),
+n AS (SELECT station_id, CAST(ts AS DATE) AS day, count(*) AS n FROM detector_readings GROUP BY ALL),
+u AS (SELECT station_id, CAST(ts AS DATE) AS day, unnest(lane_flow) AS flow,
+             generate_subscripts(lane_flow, 1) AS lane FROM detector_readings),
+l AS (SELECT station_id, day, lane, CAST(sum(flow) AS BIGINT) AS flow FROM u GROUP BY ALL)
+SELECT h.*, coalesce(n.n, 0) AS n_readings, l.flow AS lane_flow,
+       coalesce((status BETWEEN 1 AND 9 AND coalesce(l.flow, 0) > 0)
+                OR (status = 0 AND coalesce(n.n, 0) > 0 AND coalesce(l.flow, 0) = 0), false) AS mismatch
+FROM h LEFT JOIN n ON n.station_id = h.station_id AND n.day = h.report_date
+LEFT JOIN l ON l.station_id = h.station_id AND l.day = h.report_date AND l.lane = h.lane
+"""

@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.bins import FLOW_EDGES, SPEED_EDGES, edge_label
-from roadflow.functions.time import DAY_LABELS, hhmm
-from roadflow.operators import catalog, distributions as dist, flows, geo, health, rollup, screening, series
+from roadflow.functions.bins import FLOW_EDGES, SPEED_EDGES
+from roadflow.functions.time import DAY_LABELS
+from roadflow.operators import catalog, distributions as dist, flows, geo, health, outliers, rollup, screening, series
 from roadflow.plans import distribution_queries as dq
 from roadflow.plans import screening_queries as sq
+from roadflow.plans import series_queries as rq
 from roadflow.session import new_run_dir, write_parallelism
 from roadflow.sources import export, tables
 
@@ -88,22 +89,43 @@ def area_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("area_id").cast("int"), "bucket_start", "n_stations", "total_flow", "avg_speed")
 
 
-# ---------------------------------------------------------------- screening
+def link_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Average weekday flow per road-network link and hour, as calibration targets for a traffic model.
 
-SCREENING_RULES = ["date_range", "link_mapping", "missing_data", "boundary", "observed"]
+    Only stations that never moved and have flow in every hour count. Links
+    left out are written beside the counts with the reason.
+    """
+    out = new_run_dir(spark, "link_hourly_counts")
+    links = tables.link_map(spark, folder).select("link_id", "station_id")
+    series.hourly_profile(rq.study_readings(spark, folder)).write.parquet(os.path.join(out, "profile"))
+    profile = spark.read.parquet(os.path.join(out, "profile"))
+    hours = profile.groupBy("station_id").agg(F.count("*").alias("n_hours"))
+    reason = (F.when(F.col("n_locations").isNull(), "no metadata").when(F.col("n_locations") > 1, "moved")
+              .when(F.coalesce("n_hours", F.lit(0)) < 24, "hours without flow"))
+    judged = (links.join(catalog.location_counts(tables.snapshots(spark, folder)), "station_id", "left")
+              .join(hours, "station_id", "left").select("link_id", "station_id", reason.alias("reason")))
+    judged.where(F.col("reason").isNotNull()).write.parquet(os.path.join(out, "left_out"))
+    (judged.where(F.col("reason").isNull()).join(profile, "station_id")
+     .select("link_id", "hour", "station_id", "avg_flow", "n_days").write.parquet(os.path.join(out, "counts")))
+    return spark.read.parquet(os.path.join(out, "counts"))
+
+
+def relocation_periods_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow and speed of relocated stations at each location, to tell real moves from corrected coordinates."""
+    out = new_run_dir(spark, "relocation_periods")
+    catalog.location_periods(tables.snapshots(spark, folder)).write.parquet(os.path.join(out, "periods"))
+    periods = spark.read.parquet(os.path.join(out, "periods"))
+    moved = series.target_readings(tables.readings(spark, folder), periods).select(*tables.READING_FIELDS)
+    order = ["station_id", "ts"]
+    (flows.split_by_location(moved, periods).repartitionByRange(write_parallelism(spark), *order)
+     .sortWithinPartitions(*order).write.parquet(os.path.join(out, "readings")))
+    return flows.compare_locations(spark.read.parquet(os.path.join(out, "readings")), periods)
 
 
-def screening_rules(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
-    meta = tables.snapshots(spark, folder)
-    stations = meta.select("station_id").distinct()
-    facts = screening.station_facts(tables.readings(spark, folder), sq.START, sq.END, sq.WORKDAYS,
-                                    sq.OBSERVED_THRESHOLD)
-    return [("date_range", screening.rule_date_range(stations, facts, sq.START, sq.END)),
-            ("link_mapping", screening.rule_link_mapping(stations, tables.link_map(spark, folder))),
-            ("missing_data", screening.rule_missing_data(stations, facts)),
-            ("boundary", screening.rule_boundary(stations, meta, tables.area(spark, folder, sq.BOUNDARY_AREA),
-                                                 sq.BUFFER_KM)),
-            ("observed", screening.rule_observed(stations, facts))]
+# ---------------------------------------------------------------- screening
+
+SCREENING_RULES = ["date_range", "link_mapping", "missing_data", "boundary", "observed"]
+ALL_SCREENING_RULES = ["date_range", "link_mapping", "missing_data", "boundary", "outlier_days", "observed"]
 
 
 def write_screening_report(screened: DataFrame, rule_order: list[str], out: str) -> None:
@@ -121,12 +143,34 @@ def write_screening_report(screened: DataFrame, rule_order: list[str], out: str)
 def screening_job(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict and failing rules per station under the five screening rules."""
     out = new_run_dir(spark, "screening")
-    stations = tables.snapshots(spark, folder).select("station_id").distinct()
-    screened = screening.screen(stations, screening_rules(spark, folder))
+    screened = screening.verdicts(sq.stations_with_boundary(spark, folder), sq.conditions(SCREENING_RULES))
     write_screening_report(screened, SCREENING_RULES, out)
     return spark.read.parquet(os.path.join(out, "verdicts")).select("station_id", "verdict", "reasons")
 
 
+def screening_all_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict and failing rules per station under all six rules, the outlier-day model included.
+
+    A station is judged by its model only when every study date with readings
+    has flow in all 24 hours; otherwise ``outlier_share`` is NULL and that
+    rule gives no verdict. The readings are scanned once: the table of
+    station-days written first feeds both the facts and the model.
+    """
+    out = new_run_dir(spark, "screening_all_rules")
+    screening.station_day_facts(tables.readings(spark, folder), series.flow_by_hour().alias("raw")) \
+        .write.parquet(os.path.join(out, "station_days"))
+    days = spark.read.parquet(os.path.join(out, "station_days"))
+    facts = screening.facts_of_days(days, sq.START, sq.END, sq.WORKDAYS, sq.OBSERVED_THRESHOLD)
+    complete = facts.where(F.col("n_listed_days") == F.col("n_full_days")).select("station_id")
+    listed = days.where(screening.listed_day("day", sq.START, sq.END, sq.WORKDAYS))
+    scores = outliers.outlier_day_scores(series.scaled_day_vectors(listed.join(complete, "station_id", "left_semi")))
+    judged = sq.stations_with_boundary(spark, folder, facts).join(
+        outliers.outlier_shares(scores).select("station_id", "outlier_share"), "station_id", "left")
+    screened = screening.verdicts(judged, sq.conditions(ALL_SCREENING_RULES), keep=["outlier_share"])
+    write_screening_report(screened, ALL_SCREENING_RULES, out)
+    return spark.read.parquet(os.path.join(out, "verdicts")).select("station_id", "verdict", "reasons", "outlier_share")
+
+
 # ---------------------------------------------------------------- health
 
 def write_health_reports(lane: DataFrame, out: str) -> None:
@@ -155,6 +199,7 @@ def health_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- distributions
 
 PERIOD = ("07:00", "09:00")
+HISTOGRAM_EDGES = {"count": FLOW_EDGES, "speed": SPEED_EDGES}
 
 
 def write_distributions(readings: DataFrame, out: str) -> None:
@@ -167,44 +212,60 @@ def write_distributions(readings: DataFrame, out: str) -> None:
     spark = readings.sparkSession
     dist.histogram_table(readings).write.mode("overwrite").parquet(os.path.join(out, "histograms"))
     table = spark.read.parquet(os.path.join(out, "histograms"))
-    day_label = F.element_at(F.array(*[F.lit(x) for x in DAY_LABELS]), F.col("weekday") + 1)
-    for metric, edges in (("count", FLOW_EDGES), ("speed", SPEED_EDGES)):
-        wide = table.where(F.col("metric") == metric).select(
-            "station_id", day_label.alias("day_label"), hhmm("minute_of_day").alias("Minutes"),
-            *[F.col("counts")[i].alias(edge_label(e)) for i, e in enumerate(edges[:-1])])
-        export.write_csv(wide, os.path.join(out, "wide", f"metric={metric}"),
-                         partition_by=["station_id", "day_label"], order_by=["Minutes"])
-    trends = dist.table_trendlines(table)
-    by_slot = trends.groupBy("station_id", "metric", "weekday").agg(
-        F.map_from_entries(F.collect_list(F.struct("minute_of_day", "trend"))).alias("_m"))
-    wide_trend = by_slot.select("station_id", "metric", "weekday",
-                                *[F.col("_m")[m].alias(f"{m // 60:02d}:{m % 60:02d}") for m in range(0, 1440, 5)])
-    export.write_csv(wide_trend, os.path.join(out, "trendlines"), partition_by=["station_id"],
-                     order_by=["metric", "weekday"])
+    for metric, edges in HISTOGRAM_EDGES.items():
+        export.write_wide_histograms(table.where(F.col("metric") == metric), edges,
+                                     os.path.join(out, "wide", f"metric={metric}"))
+    export.write_wide_trendlines(dist.table_trendlines(table), os.path.join(out, "trendlines"), ["metric", "weekday"])
     for metric in ("count", "speed"):
         stats = dist.table_period_stats(table, metric, *PERIOD)
         stats = stats.withColumn("counts", F.concat_ws(" ", F.col("counts").cast("array<string>")))
         export.write_csv(stats, os.path.join(out, "period_stats", f"metric={metric}"))
 
 
+def read_written_histograms(spark: SparkSession, out: str) -> DataFrame:
+    """The wide histogram files of :func:`write_distributions` as a table of count arrays."""
+    weekday = F.array_position(F.array(*[F.lit(x) for x in DAY_LABELS]), F.col("day_label")) - 1
+    parts = [export.read_wide_counts(spark, os.path.join(out, "wide", f"metric={metric}"))[0].select(
+        "station_id", F.lit(metric).alias("metric"), weekday.cast("int").alias("weekday"), "minute_of_day", "counts")
+        for metric in HISTOGRAM_EDGES]
+    return parts[0].unionByName(parts[1])
+
+
 def distribution_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Flow and speed histograms with proportions and variances (all outputs written)."""
+    """Flow and speed histograms with proportions and variances, read back from the written files."""
     out = new_run_dir(spark, "distributions")
     write_distributions(tables.readings(spark, folder), out)
-    table = spark.read.parquet(os.path.join(out, "histograms"))
-    metric = F.when(F.col("metric") == "count", "flow").otherwise(F.col("metric")).alias("metric")
-    return dist.table_to_long(table).select(
-        "station_id", metric, "weekday", "minute_of_day", "bin_lo", "n", "p", "var_n", "var_p")
+    return dist.table_to_long(read_written_histograms(spark, out)).select(
+        "station_id", dist.published_metric(), "weekday", "minute_of_day", "bin_lo", "n", "p", "var_n", "var_p")
 
 
 def histogram_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Flow histograms written as wide CSV per station and weekday, read back to the long form."""
     out = new_run_dir(spark, "histogram_export")
-    hist = dist.histogram(tables.readings(spark, folder), "count")
+    hist = dist.histogram_table(tables.readings(spark, folder), ["count"])
     export.write_wide_histograms(hist, FLOW_EDGES, os.path.join(out, "wide"))
     return export.read_wide_histograms(spark, os.path.join(out, "wide"))
 
 
+def day_group_distributions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow and speed histograms of weekend and working week, with bin shares and trendlines.
+
+    Counts and shares are a table in folders by metric and day group, ordered
+    by station; trendlines are CSV with a row per station and a column per slot.
+    """
+    out = new_run_dir(spark, "day_group_distributions")
+    table = dist.day_group_table(tables.readings(spark, folder), dq.DAY_GROUPS)
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    shares = F.when(total > 0, F.transform("counts", lambda n: n / total))
+    order = ["metric", "day_group", "station_id", "minute_of_day"]
+    (table.select(*order, "counts", shares.alias("shares"), dist.trend_column().alias("trend"))
+     .repartitionByRange(write_parallelism(spark), *order).sortWithinPartitions(*order)
+     .write.partitionBy("metric", "day_group").parquet(os.path.join(out, "histograms")))
+    written = spark.read.parquet(os.path.join(out, "histograms"))
+    export.write_wide_trendlines(written.where(F.col("trend").isNotNull()), os.path.join(out, "trendlines"),
+                                 ["metric", "day_group"])
+    return written.select("station_id", dist.published_metric(), "day_group", "minute_of_day", "counts", "shares", "trend")
+
 
 STATION_CATALOGUE_JOB_SQL = """
 WITH locs AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots),
@@ -284,6 +345,38 @@ FROM hn"""
 DISTRIBUTION_JOB_SQL = ("SELECT * FROM (" + _hist_with_stats_sql("flow", "total_flow", 20, 20) + ") "
                         "UNION ALL SELECT * FROM (" + _hist_with_stats_sql("speed", "avg_speed", 5, 18) + ")")
 
+LINK_HOURLY_COUNTS_JOB_SQL = rq.HOURLY_PROFILE_SQL.replace("SELECT * FROM p", """,
+s AS (SELECT station_id FROM (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots)
+      GROUP BY station_id HAVING count(*) = 1),
+f AS (SELECT station_id FROM p GROUP BY station_id HAVING count(*) = 24)
+SELECT link_id, hour, station_id, avg_flow, n_days
+FROM link_map JOIN p USING (station_id) SEMI JOIN s USING (station_id) SEMI JOIN f USING (station_id)
+""")
+
+RELOCATION_PERIODS_JOB_SQL = """
+WITH k AS (SELECT DISTINCT station_id, snapshot_date, latitude, longitude FROM station_snapshots
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+b AS (SELECT *, lag((latitude, longitude)) OVER (PARTITION BY station_id ORDER BY snapshot_date) AS before FROM k),
+p AS (SELECT station_id, snapshot_date AS valid_from, latitude, longitude,
+             CAST(row_number() OVER w AS INTEGER) AS period_no, lead(snapshot_date) OVER w AS next_from
+      FROM b WHERE before IS NULL OR before <> (latitude, longitude)
+      WINDOW w AS (PARTITION BY station_id ORDER BY snapshot_date)),
+m AS (SELECT * FROM p WHERE station_id IN (SELECT station_id FROM p WHERE period_no = 2)),
+r AS (SELECT station_id, CAST(ts AS DATE) AS day, total_flow,
+             CASE WHEN total_flow > 0 AND avg_speed > 0 AND NOT isnan(avg_speed) THEN avg_speed END AS speed
+      FROM detector_readings)
+SELECT m.station_id, period_no, valid_from, CAST(next_from - 1 AS DATE) AS valid_to, latitude, longitude,
+       count(r.station_id) AS n_readings, avg(total_flow) AS mean_flow,
+       sum(total_flow) FILTER (WHERE speed IS NOT NULL) / sum(total_flow / speed) AS avg_speed
+FROM m LEFT JOIN r ON r.station_id = m.station_id AND (day >= valid_from OR period_no = 1)
+                  AND (day < next_from OR next_from IS NULL)
+GROUP BY ALL
+"""
+
+DAY_GROUP_DISTRIBUTIONS_JOB_SQL = f"""
+SELECT * FROM ({dq.day_group_sql("flow")}) UNION ALL SELECT * FROM ({dq.day_group_sql("speed")})
+"""
+
 HISTOGRAM_EXPORT_ROUNDTRIP_SQL = _FLOW_HIST_SQL + """
 SELECT station_id, ['0_Sun', '1_Mon', '2_Tue', '3_Wed', '4_Thur', '5_Fri', '6_Sat'][weekday + 1] AS day_label,
        minute_of_day, bin_lo, n FROM hn

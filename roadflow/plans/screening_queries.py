@@ -7,7 +7,7 @@ boundary buffer is 10 km around study area 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import catalog, health, outliers, rollup, screening, series
@@ -18,6 +18,7 @@ WORKDAYS = [1, 2, 3, 4, 5]
 OBSERVED_THRESHOLD = 50.0
 BOUNDARY_AREA = 1
 BUFFER_KM = 10.0
+OUTLIER_SHARE = 0.05
 RULE_ORDER = ["date_range", "link_mapping", "missing_data", "observed"]
 
 
@@ -97,17 +98,35 @@ def screen_boundary(spark: SparkSession, folder: str) -> DataFrame:
                                    tables.area(spark, folder, BOUNDARY_AREA), BUFFER_KM)
 
 
-def _four_rules(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
-    st, facts = _stations(spark, folder), _facts(spark, folder)
-    return [("date_range", screening.rule_date_range(st, facts, START, END)),
-            ("link_mapping", screening.rule_link_mapping(st, tables.link_map(spark, folder))),
-            ("missing_data", screening.rule_missing_data(st, facts)),
-            ("observed", screening.rule_observed(st, facts))]
+# Pass conditions over a station's facts and flags; each report picks and orders its own.
+CONDITIONS = {"date_range": lambda: screening.spans_period(START, END),
+              "link_mapping": lambda: F.col("mapped"),
+              "missing_data": screening.has_every_hour,
+              "boundary": lambda: ~F.col("near_boundary"),
+              "outlier_days": lambda: F.col("outlier_share") <= OUTLIER_SHARE,
+              "observed": screening.well_observed}
+
+
+def conditions(names: list[str]) -> list[tuple[str, Column]]:
+    return [(name, CONDITIONS[name]()) for name in names]
+
+
+def stations_with_facts(spark: SparkSession, folder: str, facts: DataFrame | None = None) -> DataFrame:
+    """Every station with its readings facts, joined once, and whether it maps to a link."""
+    facts = _facts(spark, folder) if facts is None else facts
+    return screening.with_link_flag(_stations(spark, folder).join(facts, "station_id", "left"),
+                                    tables.link_map(spark, folder))
+
+
+def stations_with_boundary(spark: SparkSession, folder: str, facts: DataFrame | None = None) -> DataFrame:
+    """:func:`stations_with_facts` and whether the station lies near the outline of the study area."""
+    return screening.with_boundary_flag(stations_with_facts(spark, folder, facts), tables.snapshots(spark, folder),
+                                        tables.area(spark, folder, BOUNDARY_AREA), BUFFER_KM)
 
 
 def screen_four_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict and reasons under date_range, link_mapping, missing_data and observed."""
-    return screening.screen(_stations(spark, folder), _four_rules(spark, folder))
+    """Verdict and reasons under date_range, link_mapping, missing_data and observed, and days with readings."""
+    return screening.verdicts(stations_with_facts(spark, folder), conditions(RULE_ORDER), keep=["n_days"])
 
 
 def screen_stations_first_failure(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,14 +175,11 @@ FROM r GROUP BY ALL
 def station_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One quality line per station: verdict, first reason, moving flag, mean health, active days."""
     meta = tables.snapshots(spark, folder)
-    verdicts = screen_four_rules(spark, folder).select("station_id", "verdict", "first_reason")
+    verdicts = screen_four_rules(spark, folder).select("station_id", "verdict", "first_reason", "n_days")
     moving = catalog.location_counts(meta).select("station_id", (F.col("n_locations") > 1).alias("moving"))
     mean_health = (health.daily_health(tables.lane_health(spark, folder))
                    .groupBy("station_id").agg(F.avg("health").alias("mean_health")))
-    days = (tables.readings(spark, folder).groupBy("station_id")
-            .agg(F.count_distinct(F.to_date("ts")).alias("n_days")))
     return (verdicts.join(moving, "station_id", "left").join(mean_health, "station_id", "left")
-            .join(days, "station_id", "left")
             .select("station_id", "verdict", "first_reason", "moving", "mean_health",
                     F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days")))
 
@@ -189,7 +205,7 @@ def outlier_day_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def screen_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
     """Pass stations whose share of outlier study weekdays is at most 5%."""
-    return outliers.screen_outlier_days(_stations(spark, folder), outlier_day_scores(spark, folder), 0.05)
+    return outliers.screen_outlier_days(_stations(spark, folder), outlier_day_scores(spark, folder), OUTLIER_SHARE)
 
 
 SCREEN_BOUNDARY_SQL = """

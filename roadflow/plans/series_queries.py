@@ -86,13 +86,13 @@ FROM grid g LEFT JOIN r ON r.station_id = g.station_id AND r.ts = g.ts
 """
 
 
-def _study_readings(spark: SparkSession, folder: str) -> DataFrame:
+def study_readings(spark: SparkSession, folder: str) -> DataFrame:
     return series.readings_on_dates(tables.readings(spark, folder), STUDY_START, STUDY_END, WORKDAYS)
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Average hourly flow per station over Monday-Friday dates of the study period."""
-    return series.hourly_profile(_study_readings(spark, folder))
+    return series.hourly_profile(study_readings(spark, folder))
 
 
 _HOURLY_SUMS_SQL = """
@@ -110,7 +110,7 @@ HOURLY_PROFILE_SQL = _HOURLY_SUMS_SQL + "SELECT * FROM p"
 
 def peak_hour_per_station(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's busiest weekday hour from its average hourly profile."""
-    return series.peak_hours(series.hourly_profile(_study_readings(spark, folder)))
+    return series.peak_hours(series.hourly_profile(study_readings(spark, folder)))
 
 
 PEAK_HOUR_PER_STATION_SQL = _HOURLY_SUMS_SQL + """
@@ -122,7 +122,7 @@ FROM p GROUP BY station_id
 
 def day_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and complete weekday: 24 hourly flow sums, raw and z-scored."""
-    return series.day_vectors(_study_readings(spark, folder))
+    return series.day_vectors(study_readings(spark, folder))
 
 
 def daily_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,3 +362,19 @@ SELECT fwy, dir, hour_start, count(*) AS n_stations, sum(length) AS covered_mile
        sum(length) / (sum(minutes) / 60) AS space_mean_speed
 FROM t GROUP BY ALL
 """
+
+
+def freeway_daily_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mainline vehicle miles, vehicle hours and hours lost to slow traffic per freeway, direction and day."""
+    return flows.freeway_daily_delay(tables.readings(spark, folder))
+
+
+FREEWAY_DAILY_DELAY_SQL = _READINGS_SQL + """,
+m AS (SELECT fwy, dir, CAST(ts AS DATE) AS day, total_flow * length AS miles, avg_speed,
+             coalesce(length IS NOT NULL AND NOT isnan(length) AND total_flow IS NOT NULL AND avg_speed > 0, false) AS ok
+      FROM r WHERE lane_type = 'ML')
+SELECT fwy, dir, day, sum(miles) FILTER (WHERE ok) AS vehicle_miles, sum(miles / avg_speed) FILTER (WHERE ok) AS vehicle_hours,
+       sum(greatest(miles / avg_speed - miles / 60, 0)) FILTER (WHERE ok) AS delay_hours,
+       count(*) FILTER (WHERE ok) AS n_used, count(*) FILTER (WHERE NOT ok) AS n_unused
+FROM m GROUP BY ALL HAVING count(*) FILTER (WHERE ok) > 0
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.series import station_summary, target_readings
-from roadflow.session import new_run_dir, station_keys
+from roadflow.session import new_run_dir
 from roadflow.sources import store, tables
 from roadflow.sources.tables import READING_FIELDS
 
@@ -46,38 +46,46 @@ def series_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_store(spark, out).select(*READING_FIELDS)
 
 
-def load_arrivals(readings: DataFrame, meta: DataFrame, out: str) -> list[str]:
-    """Load source files not yet in the store, then refresh the summary of touched stations.
+def load_arrivals(readings: DataFrame, out: str) -> list[str]:
+    """Load source files not yet in the store; returns their names.
 
     Late rows belong to the file they arrived in, so they are loaded with it.
-    Re-running the same arrivals loads nothing new.
+    Each batch brings its rows and its share of the station summary, and
+    counts only once it is logged: after a stop at any point, the same call
+    completes the load, and re-running it later loads nothing new. Rows of all
+    stations are kept, so a station that joins the metadata later has its
+    earlier readings too; readers choose the stations.
     """
-    spark = readings.sparkSession
-    rows = target_readings(readings, meta).select(*STORE_COLUMNS)
-    root = os.path.join(out, "store")
-    new_files = store.load_new_files(rows, root, partition_by=["station_id"],
-                                     range_by=["station_id", "ts"], sort_by=["station_id", "ts"])
-    if not new_files:
-        return []
-    all_rows = store.read_loaded(spark, root)
-    touched = station_keys(all_rows.where(F.col("source_file").isin(new_files)))
-    fresh = station_summary(all_rows.join(touched, "station_id", "left_semi"))
-    summary_root = os.path.join(out, "summary")
-    try:
-        previous = store.read_version(spark, summary_root).join(touched, "station_id", "left_anti")
-        merged = previous.unionByName(fresh)
-    except FileNotFoundError:
-        merged = fresh
-    store.write_version(merged, summary_root)
-    return new_files
-
-
-def read_loaded_store(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of every batch the incremental store has logged, with their source file."""
-    return store.read_loaded(spark, os.path.join(out, "store")).select(*STORE_COLUMNS)
+    return store.load_new_files(readings.select(*STORE_COLUMNS), os.path.join(out, "store"),
+                                order=["station_id", "ts"], summary=summary_parts)
+
+
+def summary_parts(rows: DataFrame) -> DataFrame:
+    """Per station, the sums from which :func:`read_summary` adds up any set of batches."""
+    return rows.groupBy("station_id").agg(
+        F.min(F.to_date("ts")).alias("first_day"), F.max(F.to_date("ts")).alias("last_day"),
+        F.count("*").alias("n"), F.count("length").alias("n_length"), F.sum("length").alias("length_sum"),
+        F.sum(F.col("length") * F.col("length")).alias("length_sq"))
+
+
+def read_loaded_store(spark: SparkSession, out: str, meta: DataFrame) -> DataFrame:
+    """Rows of the stations in ``meta`` from every logged batch, with their source file."""
+    return target_readings(store.read_loaded(spark, os.path.join(out, "store")), meta).select(*STORE_COLUMNS)
+
+
+def read_loaded_summary(spark: SparkSession, out: str, meta: DataFrame) -> DataFrame:
+    """:func:`~roadflow.operators.series.station_summary` of the loaded rows, from the batches' sums alone."""
+    parts = target_readings(store.read_loaded(spark, os.path.join(out, "store"), "summary"), meta)
+    mean = F.try_divide(F.sum("length_sum"), F.sum("n_length"))
+    variance = F.try_divide(F.sum("length_sq"), F.sum("n_length")) - mean * mean
+    return parts.groupBy("station_id").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+        F.sum("n").alias("total_observations"),
+        F.when(variance.isNotNull(), F.bround(F.sqrt(F.greatest(variance, F.lit(0.0))), 2)).alias("length_std"))
 
 
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
+    """The summary written with the latest full build."""
     return store.read_version(spark, os.path.join(out, "summary"))
 
 

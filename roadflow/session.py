@@ -38,13 +38,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+    """Broadcast ``df``, a stored table, only after checking that it has at most ``max_rows`` rows.
 
-    Beyond the limit the frame is returned as is and Spark plans a shuffle
-    join (AQE may still broadcast it from runtime statistics).
+    Counting a stored table reads little more than file footers. Beyond the
+    limit the frame is returned as is and Spark plans a shuffle join (AQE may
+    still broadcast it from runtime statistics).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 # Station lists up to this many ids (about 40 MB as a hashed relation) are
@@ -58,8 +58,11 @@ def station_keys(ids: DataFrame) -> DataFrame:
     Semi- and anti-joins of the readings table against a station list then run
     map-side in the scan stage: the fact table is never shuffled for them, and
     the decision does not wait for adaptive execution to see runtime sizes.
+    The list is written once, so a costly ``ids`` runs once for both the check and the join.
     """
-    return broadcast_if_small(ids.select("station_id").distinct(), STATION_LIST_MAX_ROWS)
+    path = new_run_dir(ids.sparkSession, "station_keys")
+    ids.select("station_id").distinct().write.parquet(path)
+    return broadcast_if_small(ids.sparkSession.read.parquet(path), STATION_LIST_MAX_ROWS)
 
 
 def write_parallelism(spark: SparkSession) -> int:

@@ -17,6 +17,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,12 +92,16 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], FILES_SCHEMA) if files is None else files
 
 
-def load_new_files(rows: DataFrame, root: str, partition_by: list[str] | None = None,
-                   range_by: list[str] | None = None, sort_by: list[str] | None = None) -> list[str]:
+def load_new_files(rows: DataFrame, root: str, order: list[str],
+                   summary: Callable[[DataFrame], DataFrame]) -> list[str]:
     """Append the rows of source files not loaded yet; returns the newly loaded file names.
 
     ``rows`` needs ``source_file``. The list of arriving files is metadata
-    (one name per daily file), so it is collected to name the batch.
+    (one name per daily file), so it is collected to name the batch. Rows are
+    range-partitioned and sorted by ``order``: a batch is a few large files
+    whose statistics let a reader skip to one station, not a file per station.
+    ``summary`` turns the written rows into sums kept beside them. The log
+    comes last, so a batch is either complete or invisible.
     """
     spark = rows.sparkSession
     known = loaded_files(spark, root).select("source_file").distinct()
@@ -106,24 +111,18 @@ def load_new_files(rows: DataFrame, root: str, partition_by: list[str] | None =
         return []
     new.sort()
     batch = hashlib.sha1("\n".join(new).encode()).hexdigest()[:16]
-    fresh = rows.where(F.col("source_file").isin(new))
-    if range_by:
-        fresh = fresh.repartitionByRange(write_parallelism(spark), *range_by)
-    if sort_by:
-        fresh = fresh.sortWithinPartitions(*sort_by)
-    writer = fresh.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(root, "data", f"batch={batch}"))
+    data = os.path.join(root, "data", f"batch={batch}")
+    (rows.where(F.col("source_file").isin(new)).repartitionByRange(write_parallelism(spark), *order)
+     .sortWithinPartitions(*order).write.mode("overwrite").parquet(data))
+    summary(spark.read.parquet(data)).write.mode("overwrite").parquet(os.path.join(root, "summary", f"batch={batch}"))
     log = spark.createDataFrame([(batch, f) for f in new], FILES_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(os.path.join(root, "_files"))
     return new
 
 
-def read_loaded(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every logged batch (a batch folder without a log entry is ignored)."""
+def read_loaded(spark: SparkSession, root: str, part: str = "data") -> DataFrame:
+    """Rows (or the ``summary`` sums) of every logged batch; a batch folder without a log entry is ignored."""
     batches = [r["batch"] for r in loaded_files(spark, root).select("batch").distinct().collect()]
     if not batches:
         raise FileNotFoundError(f"nothing loaded under {root}")
-    return _typed_keys(spark.read.option("basePath", os.path.join(root, "data"))
-                       .parquet(*[os.path.join(root, "data", f"batch={b}") for b in batches]).drop("batch"))
+    return spark.read.parquet(*[os.path.join(root, part, f"batch={b}") for b in batches])

@@ -6,8 +6,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadflow.operators.series import station_summary
 from roadflow.plans import ingest_jobs, report_jobs, store_jobs
 from roadflow.sources import store, tables
 from roadflow.streaming import queries as sq
@@ -37,14 +39,43 @@ def test_incremental_load_equals_full_rebuild(spark, scratch):
     folder = os.path.join(data_root(), "odd")
     r, meta = tables.readings(spark, folder), tables.snapshots(spark, folder)
     early = r.where(F.col("source_file") < "d04_text_station_5min_2024_04_07")
-    assert store_jobs.load_arrivals(early, meta, scratch)
-    assert store_jobs.load_arrivals(r, meta, scratch)
-    assert store_jobs.load_arrivals(r, meta, scratch) == []
-    got = store.read_loaded(spark, os.path.join(scratch, "store")).select(*store_jobs.STORE_COLUMNS)
+    assert store_jobs.load_arrivals(early, scratch)
+    assert store_jobs.load_arrivals(r, scratch)
+    assert store_jobs.load_arrivals(r, scratch) == []
+    got = store_jobs.read_loaded_store(spark, scratch, meta)
     want = r.join(meta.select("station_id").distinct(), "station_id", "left_semi").select(*store_jobs.STORE_COLUMNS)
     assert _sorted(got) == _sorted(want)
-    summary = store_jobs.read_summary(spark, scratch)
-    assert summary.count() == want.select("station_id").distinct().count()
+    assert _sorted(store_jobs.read_loaded_summary(spark, scratch, meta)) == _sorted(station_summary(want))
+
+
+def test_incremental_load_completes_after_a_stop_at_any_write(spark, scratch, monkeypatch):
+    folder = os.path.join(data_root(), "odd")
+    r = tables.readings(spark, folder).where(F.col("source_file") < "d04_text_station_5min_2024_03_12")
+    meta = tables.snapshots(spark, folder)
+    early = r.where(F.col("source_file") < "d04_text_station_5min_2024_03_08")
+    one = meta.where(F.col("station_id") != early.join(meta, "station_id", "left_semi").first()["station_id"])
+    write, allowed = DataFrameWriter.parquet, []
+
+    def stops(self, path, *args, **kw):
+        if path.startswith(scratch):
+            if not allowed:
+                raise InterruptedError("stopped for this test")
+            allowed.pop()
+        return write(self, path, *args, **kw)
+
+    store_jobs.load_arrivals(early, scratch)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    for writes in range(3):  # the rows, their summary, the log
+        allowed[:] = [True] * writes
+        with pytest.raises(InterruptedError):
+            store_jobs.load_arrivals(r, scratch)
+        assert store_jobs.read_loaded_store(spark, scratch, meta).count() == early.join(meta, "station_id", "left_semi").count()
+    monkeypatch.undo()
+    store_jobs.load_arrivals(r, scratch)
+    for listed in (one, meta):  # a station that is listed only later has its earlier readings
+        want = r.join(listed.select("station_id").distinct(), "station_id", "left_semi")
+        assert _sorted(store_jobs.read_loaded_store(spark, scratch, listed)) == _sorted(want.select(*store_jobs.STORE_COLUMNS))
+        assert _sorted(store_jobs.read_loaded_summary(spark, scratch, listed)) == _sorted(station_summary(want))
 
 
 def test_ingest_counts_and_prefix(spark, scratch):
@@ -111,11 +142,11 @@ def test_distribution_outputs_are_ordered(spark):
     for path in wide:
         minutes = [ln.split(",")[0] for ln in open(path)][1:]
         assert minutes == sorted(minutes)
-    trend = glob.glob(os.path.join(out, "trendlines", "station_id=*", "*.csv"))
+    trend = glob.glob(os.path.join(out, "trendlines", "metric=*", "weekday=*", "*.csv"))
     assert trend
     for path in trend:
-        keys = [tuple(ln.split(",")[:2]) for ln in open(path)][1:]
-        assert keys == sorted(keys)
+        stations = [int(ln.split(",")[0]) for ln in list(open(path))[1:]]
+        assert stations == sorted(set(stations))
 
 
 def _split_by_file(spark, folder, name, key, landing):
