@@ -226,17 +226,18 @@ def spans_as_text(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets; of overlapping spans the first one counts."""
+    """``text`` with each span replaced by its kind in angle brackets; overlapping spans become one, of the first one's kind."""
     names = F.array(*map(F.lit, KINDS))
     order = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind_no"])))
 
-    def put(s: Column) -> Column:
+    def put(s: Column, ends: Column) -> Column:
         def piece(one: Column, i: Column) -> Column:
-            at = F.when(i == 0, 0).otherwise(F.get(s, i - 1)["end"])
+            # All i earlier spans have ended where the i-th smallest end is not past this start; it is then the furthest of theirs.
+            at = F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
             kind = F.concat(F.lit("<"), F.get(names, one["kind_no"]), F.lit(">"))
             return F.when(one["start"] >= at, F.concat(text.substr(at + 1, one["start"] - at), kind)).otherwise("")
 
-        last = F.array_max(F.transform(s, lambda one: one["end"]))
-        return F.concat(F.array_join(F.transform(s, piece), ""), text.substr(last + 1, F.length(text)))
+        return F.concat(F.array_join(F.transform(s, piece), ""), text.substr(F.element_at(ends, -1) + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, _let(order, put)).otherwise(text)
+    ordered_ends = F.sort_array(F.transform(spans, lambda s: s["end"]))
+    return F.when(F.size(spans) > 0, _let(order, lambda s: _let(ordered_ends, lambda ends: put(s, ends)))).otherwise(text)

@@ -138,6 +138,13 @@ def test_personal_data_equals_plain_search(spark):
     assert [r[0] for r in docs.orderBy("i").select(pii.spans_as_text(spans)).collect()] == want
 
 
+def test_masking_leaves_nothing_of_overlapping_spans(spark):
+    # The number and the address are invented; part of the number reads as an IP address.
+    row = spark.createDataFrame([("call +33.1.23.45.67.89 or write to a@b.org now",)], "text string")
+    spans = F.filter(pii.candidate_spans(F.col("text")), lambda s: s["base"])
+    assert row.select(pii.masked(F.col("text"), spans)).first()[0] == "call <phone> or write to <email> now"
+
+
 def test_fingerprints_fall_with_edits_and_order(spark):
     rng = random.Random(8)
     words = [f"{rng.choice(WORDS)}{rng.choice(WORDS)}{i}" for i in range(400)]
