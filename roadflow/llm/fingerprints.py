@@ -1,7 +1,8 @@
 """Order MinHash fingerprints of whole texts, in DataFrame functions alone.
 
 A text is read as overlapping pairs of words. Repeats of a pair are told apart
-by their occurrence number. The pairs with the smallest hashes are selected,
+by their occurrence number in the whole text, which is hashed with the pair, so
+that a frequent pair does not crowd out the others. The smallest of these hashes are selected,
 put back in text order, and each run of two of them is hashed. Two texts share
 such a hash only where the same pairs follow each other, so the likeness of
 fingerprints falls with the edits between the texts, moved passages included,
@@ -28,27 +29,32 @@ def fingerprint(text: Column, selected: int = SELECTED) -> Column:
     and so does the first pair selected. Equal texts have equal fingerprints, and a null text has that of an empty one.
     """
     def pairs(words: Column) -> Column:
-        return F.transform(words, lambda w, i: F.struct(F.xxhash64(w, F.get(words, i - 1)).alias("key"), i.alias("place")))
+        return F.sort_array(F.transform(words, lambda w, i: F.struct(F.xxhash64(w, F.get(words, i - 1)).alias("key"), i.alias("place"))))
+
+    def numbered(placed: Column) -> Column:
+        # Equal pairs lie side by side in order of place; each group of them is numbered from 0.
+        n = F.size(placed)
+        firsts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get(placed, i)["key"] != F.get(placed, i - 1)["key"]))
+        return _let(firsts, lambda at: F.flatten(F.transform(at, lambda first, k: F.transform(
+            F.slice(placed, first + 1, F.coalesce(F.get(at, k + 1), n) - first),
+            lambda p, i: F.struct(F.xxhash64(p["key"], i).alias("key"), p["place"].alias("place"))))))
 
     def smallest(placed: Column) -> Column:
         bound = F.lit(-(2.0**63)) + F.lit(2.0**64) * _DIRECT / F.size(placed)
         bound = F.when(F.size(placed) <= _DIRECT, F.lit(2**63 - 1)).otherwise(bound.cast("long"))
         few = _let(bound, lambda limit: F.filter(placed, lambda p: p["key"] <= limit))
-        # With repeated pairs too few may be left; then all of them are sorted.
+        # Should too few be left, all of them are sorted.
         return _let(few, lambda f: F.slice(F.sort_array(
             F.when((F.size(f) >= selected) | (F.size(f) == F.size(placed)), f).otherwise(placed)), 1, selected))
 
-    def numbered(chosen: Column) -> Column:
-        # Equal pairs lie side by side in order of place: the occurrence number is the distance to the first.
-        return _let(F.transform(chosen, lambda p: p["key"]), lambda keys: F.sort_array(F.transform(
-            chosen, lambda p, i: F.struct(p["place"].alias("place"),
-                                          F.xxhash64(p["key"], i - F.array_position(keys, p["key"])).alias("key")))))
+    def in_text_order(chosen: Column) -> Column:
+        return F.sort_array(F.transform(chosen, lambda p: F.struct(p["place"].alias("place"), p["key"].alias("key"))))
 
     def runs(ordered: Column) -> Column:
         return F.transform(ordered, lambda p, i: F.hash(p["key"], F.get(ordered, i - 1)["key"]))
 
     words = F.split(F.coalesce(text, F.lit("")), " ")
-    return _let(_let(_let(_let(words, pairs), smallest), numbered), runs)
+    return _let(_let(_let(_let(_let(words, pairs), numbered), smallest), in_text_order), runs)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

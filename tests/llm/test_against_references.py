@@ -157,6 +157,14 @@ def test_fingerprints_fall_with_edits_and_order(spark):
     assert dict(fingerprints.following(ids).collect()) == {123_456: 50_000, 50_000: 7, 7: 3, 3: 123_456}
 
 
+def test_frequent_pairs_leave_room_for_the_rest_of_a_text(spark):
+    # Made-up log lines: one word 300 times, then one of two ends.
+    ends = [" ".join(f"{end}{i}" for i in range(100)) for end in "ab"]
+    rows = [(i, f"word{i} " * 300 + end) for i in range(2000) for end in ends]
+    found = spark.createDataFrame(rows, "i int, text string").select("i", fingerprints.fingerprint(F.col("text")).alias("f"))
+    assert found.groupBy("i").agg(F.count_distinct("f").alias("n")).where("n < 2").count() == 0
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.py", "code"), (3, "a/c/LICENSE.txt", "Licensed under CC BY 4.0."),
             (4, "a/c/d/y.py", "code"), (5, "z.py", "no notice"), (6, "a/c/z.py", "# Licensed under the Apache License, Version 2.0.\ncode"),
