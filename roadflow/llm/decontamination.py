@@ -3,8 +3,8 @@
 Texts become templates: numbers, names and units of measure are replaced by
 typed placeholders, other words are lower-cased, punctuation is dropped. Windows
 of eight template words are joined by hash between documents and benchmark
-items. Where windows of an item match in one alignment, the replaced words must
-correspond one to one, as they do when a question was copied or given new
+items. Where windows of an item match in one alignment, each replaced word must
+have one counterpart, as it does when a question was copied or given new
 values; matches whose slots contradict each other do not count.
 
 A bitmap of fixed size, built from the benchmark's window hashes, drops most
@@ -138,7 +138,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     slots = F.when(F.col("slot") != 0, F.struct("item_slot", "slot"))
     runs = (matches.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places"), F.collect_set(slots).alias("slots"))
-            .where(_one_to_one("slots")))
+            .where(_consistent("slots")))
     found = runs.groupBy("id", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
         F.max(F.exists("slots", lambda s: s["item_slot"] != s["slot"])).alias("reworded"))
@@ -148,15 +148,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "reworded"))
 
 
-def _one_to_one(slots: str) -> Column:
-    """Whether the pairs in ``slots`` give each item word one word of the document, and the reverse.
+def _consistent(slots: str) -> Column:
+    """Whether the pairs in ``slots`` give each item word one word of the document; different ones may get the same.
 
     One pair in five may contradict the others, for a misspelt value or a word
     that only its place in a sentence makes look like a name.
     """
-    pairs = F.size(slots)
-    return ((5 * F.size(F.array_distinct(F.transform(slots, lambda s: s["item_slot"]))) >= 4 * pairs)
-            & (5 * F.size(F.array_distinct(F.transform(slots, lambda s: s["slot"]))) >= 4 * pairs))
+    return 5 * F.size(F.array_distinct(F.transform(slots, lambda s: s["item_slot"]))) >= 4 * F.size(slots)
 
 
 def remove_contaminated(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") -> DataFrame:

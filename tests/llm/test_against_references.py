@@ -118,6 +118,17 @@ def test_passages_are_found_with_new_values_but_not_with_mixed_ones(spark):
     assert found == {(1, 7, False), (2, 7, True)}
 
 
+def _found(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(docs, benchmark).collect()}
+
+
+def test_different_values_may_become_the_same(spark):
+    item = "she buys 12 apples and 7 pears at the market and then walks back home with her friend"
+    assert _found(spark, [item.replace("12", "5").replace("7", "5")], [item]) == {(0, 0)}
+
+
 def test_personal_data_equals_plain_search(spark):
     # All numbers and addresses are invented; 4111111111111111 is the usual test card.
     texts = ["a@b.c.d_e@f.gh x@y", "1.2.3.4.5.6.7.8 300.1.2.3.4 v1.2.3", "4111 1111-1111 1111 4111111111111112 12--34",
