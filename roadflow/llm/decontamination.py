@@ -7,6 +7,9 @@ items. Where windows of an item match in one alignment, each replaced word must
 have one counterpart, as it does when a question was copied or given new
 values; matches whose slots contradict each other do not count.
 
+Names are known by their capital, which a copy may have lost or put elsewhere. Each
+window is therefore also joined with its names left as lower-case words.
+
 A bitmap of fixed size, built from the benchmark's window hashes, drops most
 windows of a document in the task that reads it; the join decides on the rest.
 """
@@ -50,9 +53,14 @@ _UNIT_HASHES = _unit_hashes()
 
 
 def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of a text its template hash, its own hash, and whether it was replaced."""
-    source = (text or "").encode("utf-8", "replace")
-    raw, lower = np.frombuffer(source, np.uint8), np.frombuffer(source.lower(), np.uint8)
+    """For each word of a text its hash in lower case, the same with numbers and units replaced, and whether it looks like a name."""
+    text = text or ""
+    source, small = text.encode("utf-8", "replace"), text.lower().encode("utf-8", "replace")
+    if len(small) != len(source):
+        # Few letters change their length in lower case; they stay as they are, so that places agree.
+        small = "".join(c.lower() if len(c.lower().encode("utf-8", "replace")) == len(c.encode("utf-8", "replace")) else c
+                        for c in text).encode("utf-8", "replace")
+    raw, lower = np.frombuffer(source, np.uint8), np.frombuffer(small, np.uint8)
     inside = _WORD[raw]
     if len(raw) > 2:
         # A point or comma between digits belongs to the number.
@@ -63,60 +71,86 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return own, own, np.empty(0, bool)
     following = raw[np.minimum(starts + 1, len(raw) - 1)]
     number = _DIGIT[raw[starts]]
-    name = _UPPER[raw[starts]] & ~_UPPER[following]
     unit = _UNIT_HASHES[np.searchsorted(_UNIT_HASHES, own).clip(max=len(_UNIT_HASHES) - 1)] == own
-    kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
-    return kinds, own, number | unit | name
+    name = _UPPER[raw[starts]] & ~_UPPER[following] & ~unit
+    return own, np.select([number, unit], [_NUMBER, _UNIT], own), name
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words."""
+    n = max(len(words) - size + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for i in range(size):
+        total += words[i : i + n] * _TURN[i]
+    return mix(total)
+
 
+def _within(marked: np.ndarray) -> np.ndarray:
+    """How many words of each window are marked."""
+    counts = np.concatenate(([0], np.cumsum(marked)))
+    return counts[WINDOW:] - counts[:-WINDOW]
 
-def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, hash and first slot of the telling windows of a text.
+
+def windows(text: str | None, item: bool = False, sizes: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, hash, first slot and exact size of the windows of a text.
 
     The slot is the hash of the window's first word if that was replaced, else 0;
-    successive windows thus give every slot once.
+    successive windows thus give every slot once. A window with names comes twice: with the names replaced and as
+    words. The exact size is 0 for templates. A benchmark item has windows of one kind, the first that it has any of: telling
+    with names replaced, telling with names as words, exact. A document has the telling ones
+    and, once each, the exact ones of the sizes whose bits are set in ``sizes``.
     """
-    kinds, own, replaced = template(text)
-    n = len(kinds) - WINDOW + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    total = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
-        total += kinds[i : i + n] * _TURN[i]
-    counts = np.concatenate(([0], np.cumsum(~replaced)))
-    place = np.flatnonzero(counts[WINDOW:] - counts[:-WINDOW] >= PLAIN_WORDS)
-    return place, mix(total[place]).view(np.int64), np.where(replaced[place], own[place], 0).astype(np.uint64).view(np.int64)
+    own, kinds, name = template(text)
+    value, found = kinds != own, []
+
+    def add(place: np.ndarray, hashes: np.ndarray, replaced: np.ndarray | None = None, size: int = 0) -> None:
+        slot = np.zeros(len(place), np.uint64) if replaced is None else np.where(replaced[place], own[place], np.uint64(0))
+        found.append((place, hashes[place].view(np.int64), slot.view(np.int64), np.full(len(place), size)))
+
+    if len(own) >= WINDOW:
+        telling, worded = _within(~(value | name)) >= PLAIN_WORDS, _within(~value) >= PLAIN_WORDS
+        if item and telling.any():
+            worded = telling
+        add(np.flatnonzero(telling), _runs(np.where(name, _NAME, kinds), WINDOW), value | name)
+        # Without names both readings are the same.
+        add(np.flatnonzero(worded & (_within(name) > 0)), _runs(kinds, WINDOW), value)
+    if not found:
+        return (np.empty(0, np.int64),) * 4
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
-def _window_rows(rows: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Windows (id, place, window, slot) of each (id, text), those that the bitmap rules out left out."""
+def _window_rows(rows: DataFrame, bitmap: np.ndarray | None = None, sizes: int = 0) -> DataFrame:
+    """Windows (id, place, window, slot, size) of benchmark items (id, text), or with a bitmap those of documents that it lets pass."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for text in batch["text"]:
-                place, window, slot = windows(text)
-                if bitmap is not None and len(window):
-                    bit = window.view(np.uint64) % np.uint64(FILTER_BITS)
+                part = windows(text, bitmap is None, sizes)
+                if bitmap is not None and len(part[1]):
+                    bit = part[1].view(np.uint64) % np.uint64(FILTER_BITS)
                     held = bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
-                    place, window, slot = place[held], window[held], slot[held]
-                parts.append((place, window, slot))
-            columns = [np.concatenate(c) if c else np.empty(0, np.int64) for c in zip(*parts, strict=True)] or [[], [], []]
+                    part = tuple(c[held] for c in part)
+                parts.append(part)
+            columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [[], [], [], []]
             ids = np.repeat(batch["id"].to_numpy(), [len(p[0]) for p in parts])
-            yield pd.DataFrame({"id": ids, "place": columns[0], "window": columns[1], "slot": columns[2]})
+            yield pd.DataFrame({"id": ids, **dict(zip(("place", "window", "slot", "size"), columns, strict=True))})
 
-    return rows.mapInPandas(cut, "id long, place long, window long, slot long")
+    return rows.mapInPandas(cut, "id long, place long, window long, slot long, size long")
 
 
-def _bitmap(item_windows: DataFrame) -> np.ndarray:
-    """Bit set of the window hashes; at most FILTER_BITS / 64 rows reach the driver, whatever the benchmark's size."""
+def _bitmap(item_windows: DataFrame) -> tuple[np.ndarray, int]:
+    """Bit set of the window hashes, and that of the exact sizes; at most FILTER_BITS / 64 rows reach the driver, whatever the benchmark's size."""
     # The unsigned remainder by a power of two is the low bits, in either sign.
     bit = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    words = (item_windows.select((bit / 64).cast("int").alias("at"), bit.bitwiseAND(63).cast("int").alias("bit"))
-             .distinct().groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).collect())
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    words = (item_windows.select((bit / 64).cast("int").alias("at"), bit.bitwiseAND(63).cast("int").alias("bit"), F.col("size").cast("int").alias("size"))
+             .distinct().groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"),
+                                           F.expr("bit_or(shiftleft(1, size))").alias("sizes")).collect())
+    bitmap, sizes = np.zeros(FILTER_BITS // 64, np.int64), 0
     for word in words:
         bitmap[word["at"]] = word["bits"]
-    return bitmap.view(np.uint64)
+        sizes |= word["sizes"]
+    return bitmap.view(np.uint64), sizes
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -131,10 +165,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = (benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
              .select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).distinct())
     item_windows = _window_rows(items).select(F.col("id").alias("item"), F.col("place").alias("item_place"), "window",
-                                              F.col("slot").alias("item_slot")).distinct()
+                                              F.col("slot").alias("item_slot"), "size").distinct()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     texts = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    matches = _window_rows(texts, _bitmap(item_windows)).join(item_windows, "window")
+    matches = _window_rows(texts, *_bitmap(item_windows)).drop("size").join(item_windows.drop("size"), "window")
     slots = F.when(F.col("slot") != 0, F.struct("item_slot", "slot"))
     runs = (matches.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places"), F.collect_set(slots).alias("slots"))

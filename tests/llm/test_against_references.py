@@ -124,6 +124,11 @@ def _found(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
     return {(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(docs, benchmark).collect()}
 
 
+def test_passages_are_found_in_any_letter_case(spark):
+    item = "Yesterday Alice met Bob near Élan Station. Then Carol gave David 12 old maps. Later Erin asked Frank about Paris"
+    assert _found(spark, [f"so {t} end" for t in (item, item.lower(), item.upper(), item.title())], [item]) == {(i, 0) for i in range(4)}
+
+
 def test_different_values_may_become_the_same(spark):
     item = "she buys 12 apples and 7 pears at the market and then walks back home with her friend"
     assert _found(spark, [item.replace("12", "5").replace("7", "5")], [item]) == {(0, 0)}
