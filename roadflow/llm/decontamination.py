@@ -8,7 +8,8 @@ have one counterpart, as it does when a question was copied or given new
 values; matches whose slots contradict each other do not count.
 
 Names are known by their capital, which a copy may have lost or put elsewhere. Each
-window is therefore also joined with its names left as lower-case words.
+window is therefore also joined with its names left as lower-case words. Items
+too short for a window, or made of little but numbers and units, are searched word for word.
 
 A bitmap of fixed size, built from the benchmark's window hashes, drops most
 windows of a document in the task that reads it; the join decides on the rest.
@@ -91,6 +92,11 @@ def _within(marked: np.ndarray) -> np.ndarray:
     return counts[WINDOW:] - counts[:-WINDOW]
 
 
+def _exact(own: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words as they are, unlike that of any template or other size."""
+    return mix(_runs(own, size) + np.uint64(size))
+
+
 def windows(text: str | None, item: bool = False, sizes: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Place, hash, first slot and exact size of the windows of a text.
 
@@ -114,6 +120,12 @@ def windows(text: str | None, item: bool = False, sizes: int = 0) -> tuple[np.nd
         add(np.flatnonzero(telling), _runs(np.where(name, _NAME, kinds), WINDOW), value | name)
         # Without names both readings are the same.
         add(np.flatnonzero(worded & (_within(name) > 0)), _runs(kinds, WINDOW), value)
+    if item and len(own) and not sum(len(f[0]) for f in found):
+        sizes = 1 << min(len(own), WINDOW)
+    for size in range(1, WINDOW + 1):
+        if sizes >> size & 1 and len(own) >= size:
+            hashes = _exact(own, size)
+            add(np.arange(len(hashes)) if item else np.sort(np.unique(hashes, return_index=True)[1]), hashes, size=size)
     if not found:
         return (np.empty(0, np.int64),) * 4
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
@@ -159,8 +171,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     coverage is the share of the item's windows that the document has with
     consistent slots, and at least ``coverage``. reworded tells that numbers,
-    names or units differ. Items of fewer than eight words and rows without id or
-    text are never matched. Repeated rows change nothing.
+    names or units differ. Items without a telling window are found only word for word, in any letter case, those of
+    fewer than eight words as a whole. Rows without id or text are never matched. Repeated rows change nothing.
     """
     items = (benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
              .select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).distinct())

@@ -129,6 +129,12 @@ def test_passages_are_found_in_any_letter_case(spark):
     assert _found(spark, [f"so {t} end" for t in (item, item.lower(), item.upper(), item.title())], [item]) == {(i, 0) for i in range(4)}
 
 
+def test_items_without_telling_windows_are_found_word_for_word(spark):
+    items = ["What is the capital of France?", "12 + 7 + 30 + 4 + 15 + 6 + 71 + 8 + 9 =", "Ann Bob Carl Dora Emil Fay Gus Hal Ida"]
+    texts = [f"some text before: {t} and after" for t in items] + [items[0].lower(), "What is the capital of Spain?", "1 2 3 4 5 6 7 8 9 10"]
+    assert _found(spark, texts, items) == {(0, 0), (1, 1), (2, 2), (3, 0)}
+
+
 def test_different_values_may_become_the_same(spark):
     item = "she buys 12 apples and 7 pears at the market and then walks back home with her friend"
     assert _found(spark, [item.replace("12", "5").replace("7", "5")], [item]) == {(0, 0)}

@@ -54,7 +54,11 @@ def test_operators_keep_every_odd_row(spark, docs):
     for name, (operator, keeps_rows) in _operators(spark).items():
         result = operator(docs)
         found = result.collect()
-        assert len(found) == (len(ROWS) if keeps_rows else 0), name
+        if keeps_rows:
+            assert len(found) == len(ROWS), name
+        else:
+            # Both texts end with the words of item 3.
+            assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 3), (2, 3)], name
         assert len({c.lower() for c in result.columns}) == len(result.columns), name
         assert operator(docs.limit(0)).count() == 0, name
 
