@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, pii, quality, token_counts, warc
@@ -33,20 +33,30 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next document.
 
     In the edited copy the last third of the text is replaced by the start of
-    the next document, by descending id.
+    the next document, by descending id. Every row gives one row. Of several texts with one id, one is
+    the next document of the id before; rows without id have no next document, so their copy only lacks its end.
     """
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = saved(docs.select("doc_id", F.length("text").alias("n_chars"),
-                               fingerprints.fingerprint(F.col("text")).alias("signature")), "fingerprints")
-    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    n_chars, digest = F.length("text"), F.xxhash64("text")
+    with_id = docs.where("doc_id IS NOT NULL")
+    # One row per id: its longest text, as those with an equal digest are the same.
+    signed = saved(with_id
+                   .select("doc_id", F.struct(n_chars.alias("n_chars"), digest.alias("digest"), fingerprints.fingerprint(F.col("text")).alias("signature")).alias("one"))
+                   .groupBy("doc_id").agg(F.max("one").alias("one")).select("doc_id", "one.*"), "fingerprints")
+    known = signed.select("doc_id", F.col("digest").alias("known"), "signature")
     # Of the next text, only as much is sent on as the edited copy takes.
-    wanted = signed.select("doc_id", cut.alias("cut")).join(fingerprints.following(signed), "doc_id").select(
+    wanted = signed.select("doc_id", _third("n_chars").alias("cut")).join(fingerprints.following(signed), "doc_id").select(
         F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "cut")
-    given = docs.join(wanted, "doc_id").join(signed, "doc_id").select(
-        F.col("for_id").alias("doc_id"), F.expr("left(text, cut)").alias("start"), F.col("signature").alias("following"))
-    edited = docs.join(given, "doc_id").join(signed, "doc_id").withColumn(
-        "edited", F.concat(F.expr("left(text, n_chars - cast(floor(n_chars / 3) as int))"), "start"))
-    edited = edited.withColumn("edited_signature", fingerprints.fingerprint(F.col("edited")))
+    # Both joins of the texts use the same columns and key, so the texts are shuffled once.
+    chosen = digest == F.col("known")
+    given = (with_id.join(wanted.join(known, "doc_id"), "doc_id").groupBy(F.col("for_id").alias("doc_id"))
+             .agg(F.max(F.when(chosen, F.expr("left(text, cut)"))).alias("start"), F.max("signature").alias("following")))
+    edited = with_id.join(given.join(known, "doc_id"), "doc_id").unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)
+    edited = edited.withColumns({"n_chars": n_chars, "digest": digest}).withColumn("cut", _third("n_chars"))
+    edited = edited.withColumn("edited", F.expr("concat(left(text, n_chars - cut), left(coalesce(start, ''), cut))"))
+    edited = edited.withColumns({
+        "signature": F.when(F.col("digest") == F.col("known"), F.col("signature")).otherwise(fingerprints.fingerprint(F.col("text"))),
+        "edited_signature": fingerprints.fingerprint(F.col("edited"))})
     return edited.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprints.as_text(F.col("signature")).alias("fingerprint"),
@@ -55,6 +65,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(F.col("signature"), F.col("following")).alias("near_next"))
 
 
+def _third(length: str) -> Column:
+    return F.floor(F.col(length) / 3).cast("int")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     docs = table(spark, folder, "documents").select("doc_id", pii.candidate_spans(F.col("text")).alias("candidates"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadflow.llm import (bpe_automaton, decontamination, fingerprints, language_id, license_scan, near_dedup, pii,
-                          quality, token_counts)
+                          quality, queries, token_counts)
 
 # Made-up texts; the card number and the addresses are invented for the test.
 ROWS = [
@@ -63,6 +63,16 @@ def test_operators_keep_every_odd_row(spark, docs):
         assert operator(docs.limit(0)).count() == 0, name
 
 
+def test_fingerprint_query_gives_one_row_per_document(spark, docs, scratch):
+    changed = spark.createDataFrame([(2, "another text with the same id")], "doc_id long, text string")
+    docs.select("doc_id", "text").union(changed).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_fingerprints(spark, scratch).collect()
+    ids = [r[0] for r in ROWS] + [2]
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(map(str, ids))
+    assert all(r["fingerprint"] and (r["near_next"] is None) == (r["doc_id"] is None) for r in found)
+    assert len({r["fingerprint"] for r in found if r["doc_id"] == 2}) == 2
+
+
 def test_stages_return_the_columns_they_got(spark, docs, scratch):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     docs.write.parquet(f"{scratch}/documents.parquet")
