@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, pii, quality, token_counts, warc
+from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, pii, quality
+from roadflow.llm import token_alignment, token_counts, warc
 from roadflow.llm.components import saved
 from roadflow.session import new_run_dir
 
@@ -121,6 +122,12 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(bpe_automaton.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer align in every document."""
+    a, b = (os.path.join(os.environ[TOKENIZERS], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), a, b)
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and return their merged index."""
     path = new_run_dir(spark, "archives")
