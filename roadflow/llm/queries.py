@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, near_dedup, pii, quality
-from roadflow.llm import token_alignment, token_counts, warc
+from roadflow.llm import bpe_automaton, decontamination, fingerprints, language_id, main_text, near_dedup
+from roadflow.llm import page_layouts, pii, quality, token_alignment, token_counts, warc
 from roadflow.llm.components import saved
 from roadflow.session import new_run_dir
 
@@ -128,6 +128,13 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return token_alignment.align_tokenizers(table(spark, folder, "documents"), a, b)
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    model = main_text.train_page_model(page_layouts.labelled_pages())
+    pages = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and return their merged index."""
     path = new_run_dir(spark, "archives")
