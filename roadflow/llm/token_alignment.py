@@ -39,10 +39,11 @@ from tokenizers import Tokenizer
 from roadflow.llm.components import saved
 
 # Products computed at once; bounds the memory of a multiplication, not its result.
-SLAB = 4_000_000
-BATCH_BYTES = 4_000_000
+SLAB = 1_000_000
+# Letters of the texts aligned at once, unless a single text is longer.
+BATCH_LETTERS = 300_000
 # Distinct pairs of the documents of one block, counted per document.
-BLOCK_PAIRS = 4_000_000
+BLOCK_PAIRS = 2_000_000
 
 
 class Csr(NamedTuple):
@@ -139,13 +140,18 @@ def byte_level(path: str) -> Vocabulary:
     letters = _byte_letters()
     special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if i not in special}
-    own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
+
+    @functools.cache
+    def own() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
         if _LONG_BLANK.search(text):
-            return own.encode(text, add_special_tokens=False).ids
+            return own().encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
     by_id = {i: piece for piece, i in ranks.items()} | special
@@ -261,7 +267,7 @@ def aligned_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc
             done = 0
             while done < len(texts):
                 end, size = done, 0
-                while end < len(texts) and (end == done or size + len(texts[end] or "") <= BATCH_BYTES):
+                while end < len(texts) and (end == done or size + len(texts[end] or "") <= BATCH_LETTERS):
                     size += len(texts[end] or "")
                     end += 1
                 found = aligner.align(texts[done:end])
