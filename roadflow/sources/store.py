@@ -1,39 +1,51 @@
-"""Versioned tables with a commit log, and file-by-file incremental loads.
+"""Stored tables: each with its schema, versioned or grown batch by batch under a commit log.
 
 A versioned table writes each run into a fresh ``v=<id>`` folder and then
 appends one row to ``_log``. Readers follow the newest logged version, so a
 run that stops half-way leaves an unlogged folder that no reader sees, and
 a rerun simply writes a new version: no partial or doubled content.
 
-An incremental store holds one ``batch=<id>`` folder per load. The batch id
-is derived from the set of newly arrived source files, so re-running the
-same load after a stop overwrites the same folder, and the file log records
-which source files are loaded so that a rerun skips them.
+A batch store grows with arriving source files. A batch brings one or more tables
+(``Part``), each in a ``batch=<id>`` folder, and counts once ``_files`` lists its
+source files. The id follows from their names, so a load repeated after a
+stop overwrites its own folders, and files already listed are skipped.
+Many small batches are merged into one the same way: its folders are written
+first, and one row set in ``_merges`` then puts it in place of the others, so
+readers see the batches before or after the merge and never a mixture. The folders of replaced
+batches stay for readers that began before; :func:`replaced_batches` names them for removal.
+
+Schemas are stored or handed over, never taken from the files read, so tables without rows have their columns too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadflow.session import write_parallelism
 
-LOG_SCHEMA = "version string, committed_at timestamp"
+LOG_SCHEMA = "version string, committed_at timestamp, schema string"
 FILES_SCHEMA = "batch string, source_file string"
+MERGES_SCHEMA = "batch string, replaced string"
+PARTS_SCHEMA = "part string, schema string"
+# A merged batch has one file for so many rows; a station with fewer lies in two files at most.
+ROWS_PER_FILE = 4_000_000
 
 
-def _typed_keys(df: DataFrame) -> DataFrame:
-    """Partition folders come back as inferred types; station keys are always 64-bit."""
-    if "station_id" in df.columns:
-        return df.withColumn("station_id", F.col("station_id").cast("bigint"))
-    return df
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it as read back, with its own schema even if it has no rows."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
@@ -54,75 +66,154 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(root, f"v={version}"))
-    log = spark.createDataFrame([(version, dt.datetime.now())], LOG_SCHEMA)
+    log = spark.createDataFrame([(version, dt.datetime.now(), df.schema.json())], LOG_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(os.path.join(root, "_log"))
     return version
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there; any other failure is raised."""
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The log at ``path``, without rows if nothing was written there; any other failure is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+
+
+def _append(spark: SparkSession, rows: list[tuple], path: str, schema: str) -> None:
+    """One file, and so one step: readers see all of ``rows`` or none."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def _schema(text: str) -> StructType:
+    return StructType.fromJson(json.loads(text))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    log_dir = os.path.join(root, "_log")
-    log = _read_if_there(spark, log_dir)
-    if log is None:
-        return None
     # Versions of the same second differ in a random suffix only, so the commit time decides.
+    log = _log(spark, os.path.join(root, "_log"), LOG_SCHEMA)
     return log.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()["v"]
 
 
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """The newest logged version of a versioned table (or the given one)."""
     v = version or latest_version(spark, root)
-    if v is None:
+    logged = _log(spark, os.path.join(root, "_log"), LOG_SCHEMA).where(F.col("version") == v).first()
+    if logged is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return _typed_keys(spark.read.parquet(os.path.join(root, f"v={v}")))
+    schema = _schema(logged["schema"])
+    return spark.read.schema(schema).parquet(os.path.join(root, f"v={v}")).select(schema.names)
+
+
+@dataclass(frozen=True)
+class Part:
+    """One table of a batch store.
+
+    ``build`` turns arriving rows into the table's rows, and ``merge`` joins those
+    of several batches. Both get the columns to keep apart first, such as ``batch``.
+    Rows are stored in ``order``, over several files.
+    """
+
+    name: str
+    order: tuple[str, ...]
+    build: Callable[[DataFrame, list[str]], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    path = os.path.join(root, "_files")
-    files = _read_if_there(spark, path)
-    return spark.createDataFrame([], FILES_SCHEMA) if files is None else files
+    return _log(spark, os.path.join(root, "_files"), FILES_SCHEMA)
+
+
+def replaced_batches(spark: SparkSession, root: str) -> list[str]:
+    """Batches that merged ones stand for; their folders may be removed once no reader uses them."""
+    return sorted({r["replaced"] for r in _log(spark, os.path.join(root, "_merges"), MERGES_SCHEMA).collect()})
+
 
+def live_batches(spark: SparkSession, root: str) -> list[str]:
+    """The batches that together hold every loaded row once."""
+    merges = _log(spark, os.path.join(root, "_merges"), MERGES_SCHEMA).collect()
+    batches = {r["batch"] for r in loaded_files(spark, root).select("batch").distinct().collect()}
+    return sorted((batches | {r["batch"] for r in merges}) - {r["replaced"] for r in merges})
 
-def load_new_files(rows: DataFrame, root: str, order: list[str],
-                   summary: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Append the rows of source files not loaded yet; returns the newly loaded file names.
+
+def _batch_id(names: list[str]) -> str:
+    return hashlib.sha1("\n".join(names).encode()).hexdigest()[:16]
+
+
+def load_new_files(rows: DataFrame, root: str, parts: list[Part], per_file: bool = False) -> list[str]:
+    """Add the rows of source files not loaded yet; returns the newly loaded file names.
 
     ``rows`` needs ``source_file``. The list of arriving files is metadata
-    (one name per daily file), so it is collected to name the batch. Rows are
-    range-partitioned and sorted by ``order``: a batch is a few large files
-    whose statistics let a reader skip to one station, not a file per station.
-    ``summary`` turns the written rows into sums kept beside them. The log
-    comes last, so a batch is either complete or invisible.
+    (one name per daily file), so it is collected to name the batch, or the batches if each
+    file is to be one of its own. The first part is built from ``rows`` and the others from
+    the first as written, so the arrivals are read once. The log comes last.
     """
     spark = rows.sparkSession
     known = loaded_files(spark, root).select("source_file").distinct()
-    new = [r["source_file"] for r in
-           rows.select("source_file").distinct().join(known, "source_file", "left_anti").collect()]
+    new = sorted(r["source_file"] for r in
+                 rows.select("source_file").distinct().join(known, "source_file", "left_anti").collect())
+    if not _log(spark, os.path.join(root, "_parts"), PARTS_SCHEMA).head(1):
+        _append(spark, _part_schemas(rows, parts), os.path.join(root, "_parts"), PARTS_SCHEMA)
     if not new:
         return []
-    new.sort()
-    batch = hashlib.sha1("\n".join(new).encode()).hexdigest()[:16]
-    data = os.path.join(root, "data", f"batch={batch}")
-    (rows.where(F.col("source_file").isin(new)).repartitionByRange(write_parallelism(spark), *order)
-     .sortWithinPartitions(*order).write.mode("overwrite").parquet(data))
-    summary(spark.read.parquet(data)).write.mode("overwrite").parquet(os.path.join(root, "summary", f"batch={batch}"))
-    log = spark.createDataFrame([(batch, f) for f in new], FILES_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(os.path.join(root, "_files"))
+    batch_of = {f: _batch_id([f] if per_file else new) for f in new}
+    batches = sorted(set(batch_of.values()))
+    batch = F.substring(F.sha1("source_file"), 1, 16) if per_file else F.lit(batches[0])
+    source = rows.where(F.col("source_file").isin(new)).withColumn("batch", batch)
+    first, *others = parts
+    stored = _write_batches(first.build(source, ["batch"]), os.path.join(root, first.name), first)
+    stored = stored.where(F.col("batch").isin(batches))
+    for part in others:
+        _write_batches(part.build(stored, ["batch"]), os.path.join(root, part.name), part)
+    _append(spark, [(batch_of[f], f) for f in new], os.path.join(root, "_files"), FILES_SCHEMA)
     return new
 
 
-def read_loaded(spark: SparkSession, root: str, part: str = "data") -> DataFrame:
-    """Rows (or the ``summary`` sums) of every logged batch; a batch folder without a log entry is ignored."""
-    batches = [r["batch"] for r in loaded_files(spark, root).select("batch").distinct().collect()]
+def _part_schemas(rows: DataFrame, parts: list[Part]) -> list[tuple]:
+    first = parts[0].build(rows, [])
+    return [(parts[0].name, first.schema.json()), *[(p.name, p.build(first, []).schema.json()) for p in parts[1:]]]
+
+
+def _write_batches(table: DataFrame, path: str, part: Part, files: int | None = None) -> DataFrame:
+    """Write rows into the folder of their ``batch``, over what an interrupted load left there."""
+    order = ["batch", *part.order]
+    (table.repartitionByRange(files or write_parallelism(table.sparkSession), *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def read_loaded(spark: SparkSession, root: str, part: str, batches: list[str] | None = None) -> DataFrame:
+    """Rows of a part in every live batch (or the given ones); folders that no log names are ignored."""
+    stored = _log(spark, os.path.join(root, "_parts"), PARTS_SCHEMA).where(F.col("part") == part).first()
+    if stored is None:
+        raise FileNotFoundError(f"no store of {part} under {root}")
+    schema = _schema(stored["schema"])
+    batches = live_batches(spark, root) if batches is None else batches
     if not batches:
-        raise FileNotFoundError(f"nothing loaded under {root}")
-    return spark.read.parquet(*[os.path.join(root, part, f"batch={b}") for b in batches])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(root, part, f"batch={b}") for b in batches])
+
+
+def merge_batches(spark: SparkSession, root: str, parts: list[Part], below: int | None = None,
+                  rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Put one batch with few files in place of all live batches, or of those with fewer than ``below`` rows.
+
+    With ``below``, batches that are large enough are not written again, so the
+    work of regular merges follows the new rows and not the whole store. Returns the replaced batches.
+    """
+    live = live_batches(spark, root)
+    if below is not None and live:
+        name = F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9a-f]+)", 1)
+        sizes = {r["b"]: r["n"] for r in read_loaded(spark, root, parts[0].name, live)
+                 .groupBy(name.alias("b")).agg(F.count("*").alias("n")).collect()}
+        live = [b for b in live if sizes.get(b, 0) < below]
+    if len(live) < 2:
+        return []
+    batch = _batch_id(live)
+    for part in parts:
+        rows = read_loaded(spark, root, part.name, live)
+        files = -(-rows.count() // rows_per_file) or 1
+        _write_batches(part.merge(rows).withColumn("batch", F.lit(batch)), os.path.join(root, part.name), part, files)
+    _append(spark, [(batch, b) for b in live], os.path.join(root, "_merges"), MERGES_SCHEMA)
+    return live
