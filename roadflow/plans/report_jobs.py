@@ -20,30 +20,28 @@ from roadflow.plans import distribution_queries as dq
 from roadflow.plans import screening_queries as sq
 from roadflow.plans import series_queries as rq
 from roadflow.session import new_run_dir, write_parallelism
-from roadflow.sources import export, tables
+from roadflow.sources import export, store, tables
+from roadflow.sources.store import written
 
 
 # ---------------------------------------------------------------- catalogue
 
-def build_catalogue(meta: DataFrame, out: str) -> dict:
-    """Write the per-station catalogue, the stable and moving snapshot rows, and the counts."""
-    spark = meta.sparkSession
-    catalog.station_catalogue(meta).write.mode("overwrite").parquet(os.path.join(out, "catalogue"))
-    cat = spark.read.parquet(os.path.join(out, "catalogue"))
+def build_catalogue(meta: DataFrame, out: str) -> DataFrame:
+    """Write the per-station catalogue, the stable and moving snapshot rows, and the counts; returns the catalogue."""
+    cat = written(catalog.station_catalogue(meta), os.path.join(out, "catalogue"))
     flags = cat.select("station_id", "moving")
     rows = meta.join(flags, "station_id")
     rows.where(~F.col("moving")).drop("moving").write.mode("overwrite").parquet(os.path.join(out, "stable"))
     rows.where(F.col("moving")).drop("moving").write.mode("overwrite").parquet(os.path.join(out, "moving"))
     counts = cat.agg(F.count_if(~F.col("moving")).alias("n_stable"), F.count_if("moving").alias("n_moving"))
     counts.write.mode("overwrite").parquet(os.path.join(out, "counts"))
-    return spark.read.parquet(os.path.join(out, "counts")).first().asDict()
+    return cat
 
 
 def station_catalogue_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station locations, moving flag and snapshot span."""
     out = new_run_dir(spark, "station_catalogue")
-    build_catalogue(tables.snapshots(spark, folder), out)
-    return spark.read.parquet(os.path.join(out, "catalogue"))
+    return build_catalogue(tables.snapshots(spark, folder), out)
 
 
 # ---------------------------------------------------------------- rollups
@@ -60,22 +58,21 @@ def hourly_rollup_stable(spark: SparkSession, folder: str) -> DataFrame:
     return stable_hourly_rollup(tables.readings(spark, folder), tables.snapshots(spark, folder))
 
 
-def build_stable_hourly_rollup(readings: DataFrame, meta: DataFrame, out: str) -> None:
-    """Hourly rollup of never-moved stations: a Parquet table by station and a CSV export."""
+def build_stable_hourly_rollup(readings: DataFrame, meta: DataFrame, out: str) -> DataFrame:
+    """Hourly rollup of never-moved stations: a Parquet table by station, which is returned, and a CSV export."""
     spark = readings.sparkSession
-    hourly = stable_hourly_rollup(readings, meta)
-    (hourly.repartitionByRange(write_parallelism(spark), "station_id", "bucket_start").sortWithinPartitions("station_id", "bucket_start")
-     .write.mode("overwrite").partitionBy("station_id").parquet(os.path.join(out, "rollup")))
-    written = spark.read.parquet(os.path.join(out, "rollup"))
-    export.write_csv(written, os.path.join(out, "rollup_csv"), order_by=["station_id", "bucket_start"])
+    order = ["station_id", "bucket_start"]
+    hourly = (stable_hourly_rollup(readings, meta).repartitionByRange(write_parallelism(spark), *order)
+              .sortWithinPartitions(*order))
+    hourly = written(hourly, os.path.join(out, "rollup"), ["station_id"])
+    export.write_csv(hourly, os.path.join(out, "rollup_csv"), order_by=order)
+    return hourly
 
 
 def hourly_rollup_stable_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly flow and harmonic mean speed of every station that never moved."""
     out = new_run_dir(spark, "hourly_rollup_stable")
-    build_stable_hourly_rollup(tables.readings(spark, folder), tables.snapshots(spark, folder), out)
-    return spark.read.parquet(os.path.join(out, "rollup")).select(
-        F.col("station_id").cast("bigint"), "bucket_start", *rollup.ATTRIBUTES, "samples", "total_flow", "avg_speed")
+    return build_stable_hourly_rollup(tables.readings(spark, folder), tables.snapshots(spark, folder), out)
 
 
 def area_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +81,8 @@ def area_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
     latest = catalog.latest_locations(tables.snapshots(spark, folder))
     members = geo.points_in_areas(latest, tables.study_areas(spark, folder)).select("area_id", "station_id")
     result = flows.area_hourly_flow(tables.readings(spark, folder), members)
-    result.write.mode("overwrite").partitionBy("area_id").parquet(os.path.join(out, "area_hourly"))
-    return spark.read.parquet(os.path.join(out, "area_hourly")).select(
-        F.col("area_id").cast("int"), "bucket_start", "n_stations", "total_flow", "avg_speed")
+    return written(result, os.path.join(out, "area_hourly"), ["area_id"]).select(
+        "area_id", "bucket_start", "n_stations", "total_flow", "avg_speed")
 
 
 def link_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,29 +93,26 @@ def link_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_run_dir(spark, "link_hourly_counts")
     links = tables.link_map(spark, folder).select("link_id", "station_id")
-    series.hourly_profile(rq.study_readings(spark, folder)).write.parquet(os.path.join(out, "profile"))
-    profile = spark.read.parquet(os.path.join(out, "profile"))
+    profile = written(series.hourly_profile(rq.study_readings(spark, folder)), os.path.join(out, "profile"))
     hours = profile.groupBy("station_id").agg(F.count("*").alias("n_hours"))
     reason = (F.when(F.col("n_locations").isNull(), "no metadata").when(F.col("n_locations") > 1, "moved")
               .when(F.coalesce("n_hours", F.lit(0)) < 24, "hours without flow"))
     judged = (links.join(catalog.location_counts(tables.snapshots(spark, folder)), "station_id", "left")
               .join(hours, "station_id", "left").select("link_id", "station_id", reason.alias("reason")))
     judged.where(F.col("reason").isNotNull()).write.parquet(os.path.join(out, "left_out"))
-    (judged.where(F.col("reason").isNull()).join(profile, "station_id")
-     .select("link_id", "hour", "station_id", "avg_flow", "n_days").write.parquet(os.path.join(out, "counts")))
-    return spark.read.parquet(os.path.join(out, "counts"))
+    counts = judged.where(F.col("reason").isNull()).join(profile, "station_id")
+    return written(counts.select("link_id", "hour", "station_id", "avg_flow", "n_days"), os.path.join(out, "counts"))
 
 
 def relocation_periods_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flow and speed of relocated stations at each location, to tell real moves from corrected coordinates."""
     out = new_run_dir(spark, "relocation_periods")
-    catalog.location_periods(tables.snapshots(spark, folder)).write.parquet(os.path.join(out, "periods"))
-    periods = spark.read.parquet(os.path.join(out, "periods"))
+    periods = written(catalog.location_periods(tables.snapshots(spark, folder)), os.path.join(out, "periods"))
     moved = series.target_readings(tables.readings(spark, folder), periods).select(*tables.READING_FIELDS)
     order = ["station_id", "ts"]
-    (flows.split_by_location(moved, periods).repartitionByRange(write_parallelism(spark), *order)
-     .sortWithinPartitions(*order).write.parquet(os.path.join(out, "readings")))
-    return flows.compare_locations(spark.read.parquet(os.path.join(out, "readings")), periods)
+    split = (flows.split_by_location(moved, periods).repartitionByRange(write_parallelism(spark), *order)
+             .sortWithinPartitions(*order))
+    return flows.compare_locations(written(split, os.path.join(out, "readings")), periods)
 
 
 # ---------------------------------------------------------------- screening
@@ -128,24 +121,22 @@ SCREENING_RULES = ["date_range", "link_mapping", "missing_data", "boundary", "ob
 ALL_SCREENING_RULES = ["date_range", "link_mapping", "missing_data", "boundary", "outlier_days", "observed"]
 
 
-def write_screening_report(screened: DataFrame, rule_order: list[str], out: str) -> None:
-    """Kept list, removed list, reasons log (one line per failed rule) and first-failure table."""
-    spark = screened.sparkSession
-    screened.write.mode("overwrite").parquet(os.path.join(out, "verdicts"))
-    v = spark.read.parquet(os.path.join(out, "verdicts"))
+def write_screening_report(screened: DataFrame, rule_order: list[str], out: str) -> DataFrame:
+    """Verdicts, which are returned, kept list, removed list, reasons log (one line per failed rule) and first-failure table."""
+    v = written(screened, os.path.join(out, "verdicts"))
     export.write_csv(v.where(F.col("verdict") == "kept").select("station_id"), os.path.join(out, "kept"))
     export.write_csv(v.where(F.col("verdict") == "removed").select("station_id"), os.path.join(out, "removed"))
     export.write_csv(screening.reasons_log_by_order(v, rule_order), os.path.join(out, "reasons_log"), sep="\t")
     export.write_csv(v.where(F.col("verdict") == "removed").select("station_id", "first_reason"),
                      os.path.join(out, "first_failure"))
+    return v
 
 
 def screening_job(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict and failing rules per station under the five screening rules."""
     out = new_run_dir(spark, "screening")
     screened = screening.verdicts(sq.stations_with_boundary(spark, folder), sq.conditions(SCREENING_RULES))
-    write_screening_report(screened, SCREENING_RULES, out)
-    return spark.read.parquet(os.path.join(out, "verdicts")).select("station_id", "verdict", "reasons")
+    return write_screening_report(screened, SCREENING_RULES, out).select("station_id", "verdict", "reasons")
 
 
 def screening_all_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,9 +148,8 @@ def screening_all_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     station-days written first feeds both the facts and the model.
     """
     out = new_run_dir(spark, "screening_all_rules")
-    screening.station_day_facts(tables.readings(spark, folder), series.flow_by_hour().alias("raw")) \
-        .write.parquet(os.path.join(out, "station_days"))
-    days = spark.read.parquet(os.path.join(out, "station_days"))
+    days = written(screening.station_day_facts(tables.readings(spark, folder), series.flow_by_hour().alias("raw")),
+                   os.path.join(out, "station_days"))
     facts = screening.facts_of_days(days, sq.START, sq.END, sq.WORKDAYS, sq.OBSERVED_THRESHOLD)
     complete = facts.where(F.col("n_listed_days") == F.col("n_full_days")).select("station_id")
     listed = days.where(screening.listed_day("day", sq.START, sq.END, sq.WORKDAYS))
@@ -167,17 +157,14 @@ def screening_all_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     judged = sq.stations_with_boundary(spark, folder, facts).join(
         outliers.outlier_shares(scores).select("station_id", "outlier_share"), "station_id", "left")
     screened = screening.verdicts(judged, sq.conditions(ALL_SCREENING_RULES), keep=["outlier_share"])
-    write_screening_report(screened, ALL_SCREENING_RULES, out)
-    return spark.read.parquet(os.path.join(out, "verdicts")).select("station_id", "verdict", "reasons", "outlier_share")
+    return write_screening_report(screened, ALL_SCREENING_RULES, out).select("station_id", "verdict", "reasons", "outlier_share")
 
 
 # ---------------------------------------------------------------- health
 
-def write_health_reports(lane: DataFrame, out: str) -> None:
-    """Daily health with yearly averages, a station-by-date matrix per year, and per-station series."""
-    spark = lane.sparkSession
-    health.health_with_year_average(lane).write.mode("overwrite").parquet(os.path.join(out, "daily"))
-    daily = spark.read.parquet(os.path.join(out, "daily"))
+def write_health_reports(lane: DataFrame, out: str) -> DataFrame:
+    """Daily health with yearly averages, which is returned, a station-by-date matrix per year, and per-station series."""
+    daily = written(health.health_with_year_average(lane), os.path.join(out, "daily"))
     years = sorted(r["y"] for r in daily.select(F.year("report_date").alias("y")).distinct().collect())
     for year in years:
         first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
@@ -187,31 +174,54 @@ def write_health_reports(lane: DataFrame, out: str) -> None:
                   .join(rows.groupBy("station_id").agg(F.first("year_avg").alias("Year_Avg")), "station_id"))
         export.write_csv(matrix.orderBy("station_id"), os.path.join(out, "matrix", f"year={year}"))
     health.health_series(lane).write.mode("overwrite").partitionBy("year").parquet(os.path.join(out, "series"))
+    return daily
 
 
 def health_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily share of good lanes per station with the station's yearly average."""
     out = new_run_dir(spark, "health")
-    write_health_reports(tables.lane_health(spark, folder), out)
-    return spark.read.parquet(os.path.join(out, "daily"))
+    return write_health_reports(tables.lane_health(spark, folder), out)
 
 
 # ---------------------------------------------------------------- distributions
 
 PERIOD = ("07:00", "09:00")
 HISTOGRAM_EDGES = {"count": FLOW_EDGES, "speed": SPEED_EDGES}
+HISTOGRAM_KEYS = ["station_id", "weekday", "minute_of_day"]
+HISTOGRAM_PARTS = [store.Part(
+    "histograms", ("metric", *HISTOGRAM_KEYS),
+    lambda rows, keys: dist.histogram_table(dist.with_slot_keys(rows), keys=[*keys, *HISTOGRAM_KEYS]), dist.add_histograms)]
+
+
+def load_histograms(readings: DataFrame, out: str, per_file: bool = False) -> list[str]:
+    """Add the readings of source files not loaded yet to the stored histograms; returns their names.
+
+    A batch holds the count arrays of its own readings, for both metrics from one
+    aggregation, so old files are never read again and late rows count in their own
+    weekday and slot.
+    """
+    return store.load_new_files(readings, os.path.join(out, "histogram_store"), HISTOGRAM_PARTS, per_file)
+
+
+def read_histograms(spark: SparkSession, out: str) -> DataFrame:
+    """The :func:`~roadflow.operators.distributions.histogram_table` of all loaded readings."""
+    return dist.add_histograms(store.read_loaded(spark, os.path.join(out, "histogram_store"), "histograms"))
+
+
+def merge_histogram_batches(spark: SparkSession, out: str, below: int | None = None) -> list[str]:
+    """Add up the stored batches, or those with fewer than ``below`` rows, into one."""
+    return store.merge_batches(spark, os.path.join(out, "histogram_store"), HISTOGRAM_PARTS, below)
 
 
 def write_distributions(readings: DataFrame, out: str) -> None:
     """Histograms (a table, plus wide CSV per station, weekday and metric), wide trendlines, period stats.
 
-    The histogram is aggregated once, for both metrics together, and written
-    as a table of count arrays; every other output is derived from that
-    table without rescanning the readings.
+    The readings of new source files are added to the stored histograms below ``out``; all
+    outputs are derived from these, so a daily run reads a day's readings.
     """
     spark = readings.sparkSession
-    dist.histogram_table(readings).write.mode("overwrite").parquet(os.path.join(out, "histograms"))
-    table = spark.read.parquet(os.path.join(out, "histograms"))
+    load_histograms(readings, out)
+    table = written(read_histograms(spark, out), os.path.join(out, "histograms"))
     for metric, edges in HISTOGRAM_EDGES.items():
         export.write_wide_histograms(table.where(F.col("metric") == metric), edges,
                                      os.path.join(out, "wide", f"metric={metric}"))
@@ -225,9 +235,9 @@ def write_distributions(readings: DataFrame, out: str) -> None:
 def read_written_histograms(spark: SparkSession, out: str) -> DataFrame:
     """The wide histogram files of :func:`write_distributions` as a table of count arrays."""
     weekday = F.array_position(F.array(*[F.lit(x) for x in DAY_LABELS]), F.col("day_label")) - 1
-    parts = [export.read_wide_counts(spark, os.path.join(out, "wide", f"metric={metric}"))[0].select(
+    parts = [export.read_wide_counts(spark, os.path.join(out, "wide", f"metric={metric}"), edges).select(
         "station_id", F.lit(metric).alias("metric"), weekday.cast("int").alias("weekday"), "minute_of_day", "counts")
-        for metric in HISTOGRAM_EDGES]
+        for metric, edges in HISTOGRAM_EDGES.items()]
     return parts[0].unionByName(parts[1])
 
 
@@ -244,7 +254,7 @@ def histogram_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "histogram_export")
     hist = dist.histogram_table(tables.readings(spark, folder), ["count"])
     export.write_wide_histograms(hist, FLOW_EDGES, os.path.join(out, "wide"))
-    return export.read_wide_histograms(spark, os.path.join(out, "wide"))
+    return export.read_wide_histograms(spark, os.path.join(out, "wide"), FLOW_EDGES)
 
 
 def day_group_distributions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,13 +268,12 @@ def day_group_distributions_job(spark: SparkSession, folder: str) -> DataFrame:
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n)
     shares = F.when(total > 0, F.transform("counts", lambda n: n / total))
     order = ["metric", "day_group", "station_id", "minute_of_day"]
-    (table.select(*order, "counts", shares.alias("shares"), dist.trend_column().alias("trend"))
-     .repartitionByRange(write_parallelism(spark), *order).sortWithinPartitions(*order)
-     .write.partitionBy("metric", "day_group").parquet(os.path.join(out, "histograms")))
-    written = spark.read.parquet(os.path.join(out, "histograms"))
-    export.write_wide_trendlines(written.where(F.col("trend").isNotNull()), os.path.join(out, "trendlines"),
+    table = (table.select(*order, "counts", shares.alias("shares"), dist.trend_column().alias("trend"))
+             .repartitionByRange(write_parallelism(spark), *order).sortWithinPartitions(*order))
+    table = written(table, os.path.join(out, "histograms"), ["metric", "day_group"])
+    export.write_wide_trendlines(table.where(F.col("trend").isNotNull()), os.path.join(out, "trendlines"),
                                  ["metric", "day_group"])
-    return written.select("station_id", dist.published_metric(), "day_group", "minute_of_day", "counts", "shares", "trend")
+    return table.select("station_id", dist.published_metric(), "day_group", "minute_of_day", "counts", "shares", "trend")
 
 
 STATION_CATALOGUE_JOB_SQL = """

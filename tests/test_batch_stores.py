@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadflow.operators import distributions as dist
 from roadflow.operators.series import station_summary
-from roadflow.plans import store_jobs
+from roadflow.plans import report_jobs, store_jobs
 from roadflow.sources import store, tables
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -84,3 +85,15 @@ def test_compaction_report_equals_sql(spark):
     got = store_jobs.series_store_compaction_job(spark, folder)
     assert got.where("files_after > 2 OR files_before < files_after").count() == 0
     assert_same(got.drop("files_before", "files_after"), duck(folder), store_jobs.SERIES_STORE_CONTENT_SQL)
+
+
+def test_histograms_add_up_over_loads_and_merges(spark, scratch):
+    r = readings(spark)
+    days = [r.where(F.col("source_file") < f"d04_text_station_5min_{d}") for d in ("2024_03_20", "2024_03_24", "2025")]
+    for arrived in days:
+        report_jobs.load_histograms(arrived, scratch)
+    want = _sorted(dist.histogram_table(r))
+    assert _sorted(report_jobs.read_histograms(spark, scratch).select("station_id", "weekday", "minute_of_day", "metric", "counts")) == want
+    assert len(report_jobs.merge_histogram_batches(spark, scratch)) == 3
+    assert report_jobs.load_histograms(r, scratch) == []
+    assert _sorted(report_jobs.read_histograms(spark, scratch).select("station_id", "weekday", "minute_of_day", "metric", "counts")) == want

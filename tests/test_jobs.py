@@ -80,16 +80,15 @@ def test_incremental_load_completes_after_a_stop_at_any_write(spark, scratch, mo
 
 def test_ingest_counts_and_prefix(spark, scratch):
     folder = os.path.join(data_root(), "odd")
-    counts = ingest_jobs.ingest_lines(tables.raw_lines(spark, folder), scratch)
-    readings, quarantine = ingest_jobs.read_ingested(spark, scratch)
+    lines, counts = ingest_jobs.ingest_lines(tables.raw_lines(spark, folder), scratch)
+    readings, quarantine = ingest_jobs.by_outcome(lines)
     assert counts == {"parsed": readings.count(), "quarantined": quarantine.count()}
     assert readings.where(~F.col("source_file").startswith("d04_text_station_5min_")).count() == 0
 
 
 def test_raw_extract_writes_one_output_per_file(spark, scratch):
     folder = os.path.join(data_root(), "odd")
-    total = ingest_jobs.extract_raw_lines(tables.raw_lines(spark, folder), tables.snapshots(spark, folder), scratch)
-    kept = spark.read.parquet(os.path.join(scratch, "kept"))
+    kept, total = ingest_jobs.extract_raw_lines(tables.raw_lines(spark, folder), tables.snapshots(spark, folder), scratch)
     assert total == kept.count()
     text = spark.read.text(os.path.join(scratch, "text"))
     assert text.count() == total
@@ -99,7 +98,7 @@ def test_raw_extract_writes_one_output_per_file(spark, scratch):
 
 def test_combine_writes_ordered_text(spark, scratch):
     folder = os.path.join(data_root(), "odd")
-    name = ingest_jobs.combine_day_files(tables.raw_lines(spark, folder), scratch)
+    name = ingest_jobs.combine_day_files(tables.raw_lines(spark, folder), scratch).first()["span_name"]
     parts = sorted(glob.glob(os.path.join(scratch, name, "part-*")))
     lines = [ln.rstrip("\n") for p in parts for ln in open(p)]
     seq = spark.read.parquet(os.path.join(scratch, "_sequenced")).orderBy("seq").collect()
@@ -107,6 +106,14 @@ def test_combine_writes_ordered_text(spark, scratch):
     assert [r.seq for r in seq] == list(range(1, len(seq) + 1))
 
 
+def test_rows_are_numbered_by_several_tasks(spark, scratch):
+    rows = [(f"d04_text_station_5min_2024_03_{d:02d}.txt.gz", n, f"{d} {n}") for d in (5, 3, 4) for n in range(0, 3000, d)]
+    got = ingest_jobs.sequence_lines(spark.createDataFrame(rows, "source_file string, line_no long, line string"), scratch)
+    assert got.rdd.getNumPartitions() > 1
+    assert [r["line"] for r in sorted(got.collect(), key=lambda r: r["seq"])] == [r[2] for r in sorted(rows)]
+    assert sorted(r["seq"] for r in got.collect()) == list(range(1, len(rows) + 1))
+
+
 def test_histogram_export_roundtrip_is_exact(spark):
     folder = os.path.join(data_root(), "odd")
     back = report_jobs.histogram_export_roundtrip(spark, folder)
