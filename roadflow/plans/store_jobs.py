@@ -102,7 +102,7 @@ def read_loaded_summary(spark: SparkSession, out: str, meta: DataFrame) -> DataF
 def files_per_station(spark: SparkSession, out: str) -> DataFrame:
     """(station_id, n_files): how many data files hold rows of each station."""
     rows = store.read_loaded(spark, os.path.join(out, "store"), "data")
-    return rows.select("station_id", F.col("_metadata.file_path").alias("file")).distinct().groupBy("station_id").agg(
+    return rows.select("station_id", F.input_file_name().alias("file")).distinct().groupBy("station_id").agg(
         F.count("*").alias("n_files"))
 
 

@@ -71,8 +71,8 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return version
 
 
-def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The log at ``path``, without rows if nothing was written there; any other failure is raised."""
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, without rows if nothing was written there; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
@@ -92,14 +92,14 @@ def _schema(text: str) -> StructType:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     # Versions of the same second differ in a random suffix only, so the commit time decides.
-    log = _log(spark, os.path.join(root, "_log"), LOG_SCHEMA)
+    log = read_if_written(spark, os.path.join(root, "_log"), LOG_SCHEMA)
     return log.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()["v"]
 
 
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """The newest logged version of a versioned table (or the given one)."""
     v = version or latest_version(spark, root)
-    logged = _log(spark, os.path.join(root, "_log"), LOG_SCHEMA).where(F.col("version") == v).first()
+    logged = read_if_written(spark, os.path.join(root, "_log"), LOG_SCHEMA).where(F.col("version") == v).first()
     if logged is None:
         raise FileNotFoundError(f"no committed version under {root}")
     schema = _schema(logged["schema"])
@@ -122,17 +122,17 @@ class Part:
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    return _log(spark, os.path.join(root, "_files"), FILES_SCHEMA)
+    return read_if_written(spark, os.path.join(root, "_files"), FILES_SCHEMA)
 
 
 def replaced_batches(spark: SparkSession, root: str) -> list[str]:
     """Batches that merged ones stand for; their folders may be removed once no reader uses them."""
-    return sorted({r["replaced"] for r in _log(spark, os.path.join(root, "_merges"), MERGES_SCHEMA).collect()})
+    return sorted({r["replaced"] for r in read_if_written(spark, os.path.join(root, "_merges"), MERGES_SCHEMA).collect()})
 
 
 def live_batches(spark: SparkSession, root: str) -> list[str]:
     """The batches that together hold every loaded row once."""
-    merges = _log(spark, os.path.join(root, "_merges"), MERGES_SCHEMA).collect()
+    merges = read_if_written(spark, os.path.join(root, "_merges"), MERGES_SCHEMA).collect()
     batches = {r["batch"] for r in loaded_files(spark, root).select("batch").distinct().collect()}
     return sorted((batches | {r["batch"] for r in merges}) - {r["replaced"] for r in merges})
 
@@ -153,7 +153,7 @@ def load_new_files(rows: DataFrame, root: str, parts: list[Part], per_file: bool
     known = loaded_files(spark, root).select("source_file").distinct()
     new = sorted(r["source_file"] for r in
                  rows.select("source_file").distinct().join(known, "source_file", "left_anti").collect())
-    if not _log(spark, os.path.join(root, "_parts"), PARTS_SCHEMA).head(1):
+    if not read_if_written(spark, os.path.join(root, "_parts"), PARTS_SCHEMA).head(1):
         _append(spark, _part_schemas(rows, parts), os.path.join(root, "_parts"), PARTS_SCHEMA)
     if not new:
         return []
@@ -185,7 +185,7 @@ def _write_batches(table: DataFrame, path: str, part: Part, files: int | None =
 
 def read_loaded(spark: SparkSession, root: str, part: str, batches: list[str] | None = None) -> DataFrame:
     """Rows of a part in every live batch (or the given ones); folders that no log names are ignored."""
-    stored = _log(spark, os.path.join(root, "_parts"), PARTS_SCHEMA).where(F.col("part") == part).first()
+    stored = read_if_written(spark, os.path.join(root, "_parts"), PARTS_SCHEMA).where(F.col("part") == part).first()
     if stored is None:
         raise FileNotFoundError(f"no store of {part} under {root}")
     schema = _schema(stored["schema"])

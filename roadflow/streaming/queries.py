@@ -9,14 +9,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.speed import harmonic_parts, harmonic_speed, merge_harmonic_parts
 from roadflow.functions.time import hour_start, minute_of_day
 from roadflow.session import new_run_dir
 from roadflow.sources.raw_lines import FIVE_MINUTE_PREFIX, parse_reading_lines
-from roadflow.streaming.sinks import batch_folder_writer, read_batches, run_available
+from roadflow.streaming.sinks import BucketTable, batch_folder_writer, read_batches, run_available
 
 SLOT_WORD_BITS = 60  # 288 five-minute slots as five 60-bit words (powers of two stay exact)
 
@@ -41,10 +41,9 @@ def hourly_rollup_parts(readings: DataFrame) -> DataFrame:
 
 
 def merge_hourly_rollup(parts: DataFrame) -> DataFrame:
-    """Per station and hour: rows, flow and harmonic mean speed over all micro-batches."""
-    return (parts.groupBy("station_id", "bucket_start")
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("total_flow").alias("total_flow"), *merge_harmonic_parts())
-            .select("station_id", "bucket_start", "n_rows", "total_flow", harmonic_speed().alias("avg_speed")))
+    """Sums of several micro-batches added up per station and hour."""
+    return parts.groupBy("station_id", "bucket_start").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total_flow").alias("total_flow"), *merge_harmonic_parts())
 
 
 def daily_health_parts(lanes: DataFrame) -> DataFrame:
@@ -54,10 +53,8 @@ def daily_health_parts(lanes: DataFrame) -> DataFrame:
 
 
 def merge_daily_health(parts: DataFrame) -> DataFrame:
-    """Per station and report date: lanes, good lanes and health over all micro-batches."""
-    return (parts.groupBy("station_id", "report_date")
-            .agg(F.sum("n_lanes").alias("n_lanes"), F.sum("n_good").alias("n_good"))
-            .withColumn("health", F.try_divide("n_good", "n_lanes")))
+    """Lane counts of several micro-batches added up per station and report date."""
+    return parts.groupBy("station_id", "report_date").agg(F.sum("n_lanes").alias("n_lanes"), F.sum("n_good").alias("n_good"))
 
 
 def feed_gaps_parts(readings: DataFrame) -> DataFrame:
@@ -74,9 +71,13 @@ def feed_gaps_parts(readings: DataFrame) -> DataFrame:
 
 
 def merge_feed_gaps(parts: DataFrame) -> DataFrame:
-    """Per station-day: distinct slots present, missing slots, hours with flow, completeness."""
+    """Bit masks of several micro-batches joined per station-day."""
     masks = [f"m{w}" for w in range(5)] + ["hmask"]
-    merged = parts.groupBy("station_id", "day").agg(*[F.bit_or(m).alias(m) for m in masks])
+    return parts.groupBy("station_id", "day").agg(*[F.bit_or(m).alias(m) for m in masks])
+
+
+def feed_gaps(merged: DataFrame) -> DataFrame:
+    """Per station-day: distinct slots present, missing slots, hours with flow, completeness."""
     n_slots = sum((F.bit_count(F.col(f"m{w}")) for w in range(1, 5)), F.bit_count(F.col("m0"))).cast("bigint")
     return merged.select("station_id", "day", n_slots.alias("n_slots"),
                          (F.lit(288) - n_slots).cast("bigint").alias("missing_slots"),
@@ -89,15 +90,24 @@ def raw_ingest_stream(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined"))
 
 
-def run_parts_query(stream: DataFrame, parts: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
-    """Reduce what is available to partial results, one folder per micro-batch, and return those of all runs.
+def result_table(stream: DataFrame, parts: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                 day: Column, out: str) -> BucketTable:
+    """The table below ``out`` that :func:`run_table_query` keeps; it can be read while the stream runs."""
+    spark = stream.sparkSession
+    schema = parts(spark.createDataFrame([], stream.schema)).schema
+    return BucketTable(spark, os.path.join(out, "result"), schema, day, merge)
+
+
+def run_table_query(stream: DataFrame, parts: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                    day: Column, out: str) -> DataFrame:
+    """Add what is available to the result table, micro-batch by micro-batch, and return the table.
 
-    No state is kept between batches, so rows count however late they arrive. A
-    later call with the same ``out`` resumes; a repeated batch overwrites its folder.
+    No state is kept between batches, so rows count however late they arrive: they
+    change the buckets of their own day. A later call with the same ``out`` resumes.
     """
-    write = batch_folder_writer(os.path.join(out, "parts"))
-    run_available(stream, os.path.join(out, "_checkpoint"), lambda rows, batch: write(parts(rows), batch))
-    return read_batches(stream.sparkSession, os.path.join(out, "parts"))
+    table = result_table(stream, parts, merge, day, out)
+    run_available(stream, os.path.join(out, "_checkpoint"), lambda rows, batch: table.update(parts(rows), batch))
+    return table.read()
 
 
 def run_append_query(stream: DataFrame, out: str, partition_by=("outcome",)) -> None:
@@ -109,28 +119,31 @@ def streaming_hourly_rollup(spark: SparkSession, folder: str, run_dir: str | Non
     """Hourly rollup after the readings table has streamed through; a named ``run_dir`` resumes an earlier run."""
     stream = read_table_stream(spark, folder, "detector_readings")
     out = run_dir or new_run_dir(spark, "streaming_hourly_rollup")
-    return merge_hourly_rollup(run_parts_query(stream, hourly_rollup_parts, out))
+    table = run_table_query(stream, hourly_rollup_parts, merge_hourly_rollup, F.to_date("bucket_start"), out)
+    return table.select("station_id", "bucket_start", "n_rows", "total_flow", harmonic_speed().alias("avg_speed"))
 
 
 def streaming_daily_health(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Daily health after the lane reports have streamed through; a named ``run_dir`` resumes an earlier run."""
     stream = read_table_stream(spark, folder, "lane_health")
     out = run_dir or new_run_dir(spark, "streaming_daily_health")
-    return merge_daily_health(run_parts_query(stream, daily_health_parts, out))
+    table = run_table_query(stream, daily_health_parts, merge_daily_health, F.col("report_date"), out)
+    return table.withColumn("health", F.try_divide("n_good", "n_lanes"))
 
 
 def streaming_feed_gaps(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Completeness per station-day after the readings have streamed through; a named ``run_dir`` resumes."""
     stream = read_table_stream(spark, folder, "detector_readings")
     out = run_dir or new_run_dir(spark, "streaming_feed_gaps")
-    return merge_feed_gaps(run_parts_query(stream, feed_gaps_parts, out))
+    return feed_gaps(run_table_query(stream, feed_gaps_parts, merge_feed_gaps, F.col("day"), out))
 
 
 def streaming_raw_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Parsed lines after the raw line table has streamed through (bad lines quarantined)."""
     out = run_dir or new_run_dir(spark, "streaming_raw_ingest")
-    run_append_query(raw_ingest_stream(read_table_stream(spark, folder, "raw_station_lines")), out)
-    return (read_batches(spark, os.path.join(out, "result")).where(F.col("outcome") == "parsed")
+    lines = raw_ingest_stream(read_table_stream(spark, folder, "raw_station_lines"))
+    run_append_query(lines, out)
+    return (read_batches(spark, os.path.join(out, "result"), lines.schema).where(F.col("outcome") == "parsed")
             .select("source_file", "line_no", "station_id", "ts", "total_flow", "avg_speed"))
 
 

@@ -231,3 +231,31 @@ def test_an_unreadable_file_log_is_not_taken_for_an_empty_store(spark, scratch):
         f.write("damaged on purpose for this test")
     with pytest.raises(Exception):  # the reader's own error
         store.loaded_files(spark, scratch).collect()
+
+
+def test_result_table_is_updated_per_day_and_survives_a_repeated_batch(spark, scratch):
+    # Made-up readings of one station on three days, the last of them late.
+    schema = "station_id long, ts timestamp_ntz, total_flow long, avg_speed double"
+
+    def arrived(*rows):
+        return spark.createDataFrame([(1, t, n, v) for t, n, v in rows], "station_id long, ts string, total_flow long, avg_speed double") \
+            .select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in schema.split(", ")])
+
+    def parts(*rows):
+        return sq.hourly_rollup_parts(arrived(*rows))
+
+    table = sq.result_table(arrived(), sq.hourly_rollup_parts, sq.merge_hourly_rollup, F.to_date("bucket_start"), scratch)
+
+    def flows():
+        return {str(r["bucket_start"]): r["total_flow"] for r in table.read().collect()}
+
+    assert flows() == {}
+    table.update(parts(("2024-04-20 08:00:00", 10, 50.0), ("2024-04-21 08:00:00", 5, 50.0)), 0)
+    first = glob.glob(os.path.join(scratch, "result", "data", "batch=0", "_day=2024-04-21", "*.parquet"))
+    for _ in range(2):  # the second run repeats the batch, as after a stop
+        table.update(parts(("2024-04-20 08:30:00", 7, 60.0), ("2024-03-04 23:55:00", 3, None)), 1)
+        assert flows() == {"2024-03-04 23:00:00": 3, "2024-04-20 08:00:00": 17, "2024-04-21 08:00:00": 5}
+    # The day without new rows is still read from where the first batch left it.
+    assert first and set(f.split("file://")[-1] for f in table.read().inputFiles()) >= set(first)
+    table.update(parts(), 2)
+    assert len(flows()) == 3
