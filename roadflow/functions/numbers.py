@@ -15,6 +15,9 @@ def plain_number(text: Column) -> Column:
 
 
 def plain_integer(text: Column, typ: str) -> Column:
-    """The value of an integral number (``400001.0`` included), NULL for fractions and values beyond ``typ``."""
+    """The value of an integral number (``400001.0`` included), NULL for fractions and values beyond ``typ``.
+
+    Digits alone are converted as they are, since large numbers lose their last digits as doubles.
+    """
     value = plain_number(text)
-    return F.when(value == F.floor(value), value.try_cast(typ))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(typ)).when(value == F.floor(value), value.try_cast(typ))

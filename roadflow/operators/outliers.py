@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_SCHEMA = "station_id long, day date, score double, alpha double, rho double"
+SCORE_SCHEMA = "station_id long, day date, score double, alpha double, rho double, failure string"
+MAX_STEPS = 100_000
 
 
 def kernel_matrix(x: np.ndarray, y: np.ndarray, kernel: str, gamma: float,
@@ -37,7 +38,7 @@ def kernel_matrix(x: np.ndarray, y: np.ndarray, kernel: str, gamma: float,
     raise ValueError(f"unknown kernel {kernel!r}")
 
 
-def fit_one_class(k: np.ndarray, nu: float, tol: float = 1e-6, max_iter: int = 100_000):
+def fit_one_class(k: np.ndarray, nu: float, tol: float = 1e-6, max_iter: int = MAX_STEPS):
     """SMO for the one-class dual; returns ``(alpha, rho)``, or raises if ``max_iter`` steps do not solve it."""
     n = k.shape[0]
     total = nu * n
@@ -79,42 +80,50 @@ def fit_one_class(k: np.ndarray, nu: float, tol: float = 1e-6, max_iter: int = 1
 
 
 def score_days(pdf: pd.DataFrame, nu: float, kernel: str, gamma: float | None,
-               coef0: float = 0.0, degree: int = 3) -> pd.DataFrame:
-    """Score one station's days (rows sorted by day so results repeat)."""
+               coef0: float = 0.0, degree: int = 3, max_steps: int = MAX_STEPS) -> pd.DataFrame:
+    """Score one station's days (rows sorted by day so results repeat).
+
+    If its model has no solution, the days have no scores and ``failure`` says why; other stations go on.
+    """
     pdf = pdf.sort_values("day").reset_index(drop=True)
     x = np.vstack([np.asarray(v, dtype=float) for v in pdf["z"]])
     g = gamma if gamma is not None else 1.0 / x.shape[1]
     k = kernel_matrix(x, x, kernel, g, coef0, degree)
-    alpha, rho = fit_one_class(k, nu)
-    scores = k @ alpha - rho
-    return pd.DataFrame({"station_id": pdf["station_id"].astype("int64"), "day": pdf["day"],
-                         "score": scores, "alpha": alpha, "rho": rho})
+    found = {"station_id": pdf["station_id"].astype("int64"), "day": pdf["day"]}
+    try:
+        alpha, rho = fit_one_class(k, nu, max_iter=max_steps)
+    except RuntimeError as e:
+        return pd.DataFrame(found | {"score": None, "alpha": None, "rho": None, "failure": str(e)})
+    return pd.DataFrame(found | {"score": k @ alpha - rho, "alpha": alpha, "rho": rho, "failure": None})
 
 
 def outlier_day_scores(vectors: DataFrame, nu: float = 0.5, kernel: str = "rbf",
-                       gamma: float | None = None, decision_dist: float = 4.0) -> DataFrame:
-    """Per station and complete day: model score and outlier flag.
+                       gamma: float | None = None, decision_dist: float = 4.0, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Per station and complete day: model score and outlier flag, or the reason why the station has none.
 
     ``vectors`` is the output of :func:`roadflow.operators.series.day_vectors`.
     ``gamma`` defaults to 1 / 24 (one over the number of features).
     """
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return score_days(pdf, nu, kernel, gamma)
+        return score_days(pdf, nu, kernel, gamma, max_steps=max_steps)
 
     scored = vectors.select("station_id", "day", "z").groupBy("station_id").applyInPandas(fit, SCORE_SCHEMA)
     return scored.withColumn("is_outlier", F.col("score") < -decision_dist)
 
 
 def outlier_shares(scores: DataFrame) -> DataFrame:
-    """Per station with scored days: ``n_days``, ``n_outlier_days`` and ``outlier_share``."""
+    """Per station with complete days: ``n_days``, ``n_outlier_days``, ``outlier_share`` and ``failure``.
+
+    The share is NULL where the station's model failed.
+    """
     counts = scores.groupBy("station_id").agg(
-        F.count("*").alias("n_days"), F.count_if("is_outlier").alias("n_outlier_days"))
-    return counts.withColumn("outlier_share", F.col("n_outlier_days") / F.col("n_days"))
+        F.count("*").alias("n_days"), F.count_if("is_outlier").alias("n_outlier_days"), F.max("failure").alias("failure"))
+    return counts.withColumn("outlier_share", F.when(F.col("failure").isNull(), F.col("n_outlier_days") / F.col("n_days")))
 
 
 def screen_outlier_days(stations: DataFrame, scores: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Passes when the share of outlier days is at most ``threshold``; no complete days gives NULL."""
+    """Passes when the share of outlier days is at most ``threshold``; no complete days or a failed model gives NULL."""
     f = stations.join(outlier_shares(scores), "station_id", "left")
     return f.select("station_id", F.coalesce("n_days", F.lit(0)).alias("n_days"),
                     F.coalesce("n_outlier_days", F.lit(0)).alias("n_outlier_days"),
-                    (F.col("outlier_share") <= threshold).alias("passed"))
+                    (F.col("outlier_share") <= threshold).alias("passed"), "failure")

@@ -1,11 +1,10 @@
 """Readers for the feed's delimited files: metadata snapshots and lane health reports.
 
 Dates live in the file names (``d04_text_meta_YYYY_MM_DD.txt``,
-``YYYY_MM_DD_health_detail.txt``) and become columns. Spark maps CSV
-columns by position, so files are grouped by header line and each group is
-read with its own header; the groups are then aligned by column name.
-Known columns get their types; unknown header columns stay strings. Types
-are declared, never inferred.
+``YYYY_MM_DD_health_detail.txt``) and become columns. All files are read in
+one scan, by position; each row then finds its values by name through the
+header of its own file, so files may differ in columns and their order. Known
+columns get their types; unknown header columns stay text. Types are declared, never inferred.
 """
 
 from __future__ import annotations
@@ -30,61 +29,61 @@ HEALTH_COLUMNS = {"VDS": ("station_id", "bigint"), "Status": ("status", "int"),
                   "Type": ("lane_type", "string"), "Detector": ("detector_id", "bigint")}
 
 
-def _typed(c: str, typ: str) -> Column:
-    text = F.trim(F.col(f"`{c}`"))
+def _typed(text: Column, typ: str) -> Column:
     if typ in ("bigint", "int"):
-        return plain_integer(text, typ)
-    return plain_number(text) if typ == "double" else text
+        return plain_integer(F.trim(text), typ)
+    return plain_number(F.trim(text)) if typ == "double" else text
 
 
-def _headers(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    """The first line of every file.
+def _headers(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """``file`` and ``names``, the columns in the first line of every file.
 
     Only lines from the split that starts a file can be its header; within
     that split, lines keep their read order in ``monotonically_increasing_id``,
     so the smallest id per file is its first line even when a large file is
     split across tasks.
     """
-    lines = (spark.read.option("pathGlobFilter", glob).text(path)
+    lines = (spark.read.text(path)
              .where(F.col("_metadata.file_block_start") == 0)
              .select("value", F.col("_metadata.file_path").alias("file"),
                      F.monotonically_increasing_id().alias("_pos")))
-    return lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
-
-
-def _read_grouped(spark: SparkSession, path: str, glob: str, sep: str, known: dict) -> DataFrame:
-    """Read delimited files with headers, grouping files by header so columns align by name."""
-    groups = (_headers(spark, path, glob).groupBy("header").agg(F.collect_list("file").alias("files"))
-              .collect())
-    frames = []
-    for g in groups:
-        raw = spark.read.option("header", True).option("sep", sep).csv(g["files"])
-        raw = raw.withColumn("_file", F.col("_metadata.file_name"))
-        cols = []
-        for c in raw.columns:
-            if c == "_file":
-                continue
-            name, typ = known.get(c, (c.lower(), "string"))
-            cols.append(_typed(c, typ).alias(name))
-        frames.append(raw.select(*cols, "_file"))
-    if not frames:
-        raise FileNotFoundError(f"no files matching {glob} under {path}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    headers = lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
+    return headers.select("file", F.split("header", f"\\Q{sep}\\E").alias("names"))
+
+
+def _read_named(spark: SparkSession, path: str, sep: str, known: dict, multiline: bool) -> DataFrame:
+    """Rows of delimited files with headers, each column found by name in the row's own file, and ``_file``.
+
+    Of the files, only the distinct column names reach the driver. Empty fields are NULL and quoted empty ones are
+    empty text. ``multiline`` lets quoted text hold line breaks; such files are read by one task each.
+    """
+    headers = _headers(spark, path, sep)
+    names = [r[0] for r in headers.select(F.explode("names")).distinct().collect()]
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 0
+    fields = [f"_c{i}" for i in range(width)]
+    # A field equal to the null value is NULL; only missing ones are, as long as no text is this sign alone.
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in fields)).option("header", True).option("sep", sep)
+           .option("nullValue", "\0").option("escape", '"').option("multiLine", multiline).csv(path).withColumn("_file", F.col("_metadata.file_path")))
+    rows = raw.join(headers.withColumnRenamed("file", "_file"), "_file")
+
+    def value(name: str) -> Column:
+        return F.get(F.array(*fields), F.array_position("names", name).cast("int") - 1)
+
+    columns = [name for name in known if name in names] + sorted(set(names) - set(known))
+    typed = [known.get(name, (name.lower(), "string")) for name in columns]
+    return rows.select(*[_typed(value(name), typ).alias(own) for name, (own, typ) in zip(columns, typed, strict=True)], "_file")
 
 
 def read_station_meta(spark: SparkSession, path: str, prefix: str = "d04_text_meta_", sep: str = "\t",
-                      start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+                      start: dt.date | str | None = None, end: dt.date | str | None = None,
+                      multiline: bool = False) -> DataFrame:
     """Stack metadata snapshots with ``snapshot_date`` from the file name; each given bound applies alone.
 
-    The list of distinct headers is file metadata (one row per header), so it
-    is collected to plan one scan per header.
+    A snapshot is a file, or a folder of files, named ``prefix`` and its date.
     """
-    df = _read_grouped(spark, path, f"{prefix}*", sep, META_COLUMNS)
-    df = df.withColumn("snapshot_date", F.try_to_date(F.regexp_extract("_file", r"(\d{4}_\d{2}_\d{2})", 1),
-                                                      "yyyy_MM_dd")).drop("_file")
+    df = _read_named(spark, f"{path}/{prefix}*", sep, META_COLUMNS, multiline)
+    date = F.regexp_extract("_file", rf"\Q{prefix}\E(\d{{4}}_\d{{2}}_\d{{2}})", 1)
+    df = df.withColumn("snapshot_date", F.try_to_date(date, "yyyy_MM_dd")).drop("_file")
     if start is not None:
         df = df.where(F.col("snapshot_date") >= F.lit(str(start)).cast("date"))
     if end is not None:
@@ -92,9 +91,15 @@ def read_station_meta(spark: SparkSession, path: str, prefix: str = "d04_text_me
     return df
 
 
+def write_stacked(table: DataFrame, path: str, sep: str = "\t") -> None:
+    """``table`` as delimited text with a header, every value as it is: quotes doubled, white space kept."""
+    (table.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_health(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Stack daily lane health reports with ``report_date`` from the date before ``_health`` in the name."""
-    df = _read_grouped(spark, path, "*_health*", sep, HEALTH_COLUMNS)
+    df = _read_named(spark, f"{path}/*_health*", sep, HEALTH_COLUMNS, multiline=False)
     m = r"(\d{4})_(\d{1,2})_(\d{1,2})_health"
     date = F.try_make_timestamp_ntz(F.regexp_extract("_file", m, 1).cast("int"),
                                     F.regexp_extract("_file", m, 2).cast("int"),

@@ -104,3 +104,15 @@ def test_approximate_distinct_stations_within_bound(spark):
     for e in exact:
         g = got[(e.day, e.fwy)]
         assert g.n_rows == e.n and abs(g.n_stations - e.d) <= 0.05 * e.d
+
+
+def test_station_without_a_solution_leaves_the_others_their_verdict(spark):
+    # Made-up days: station 1 repeats one day and is solved at once, station 2 needs more steps than allowed.
+    rng = np.random.default_rng(4)
+    rows = [(1, f"2024-03-{d:02d}", [0.5] * 24) for d in range(1, 9)]
+    rows += [(2, f"2024-03-{d:02d}", rng.normal(size=24).tolist()) for d in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "station_id long, day string, z array<double>").withColumn("day", F.col("day").cast("date"))
+    scores = outliers.outlier_day_scores(vectors, max_steps=1)
+    got = {r["station_id"]: r for r in outliers.screen_outlier_days(vectors.select("station_id").distinct(), scores).collect()}
+    assert got[1]["passed"] is True and got[1]["failure"] is None
+    assert got[2]["passed"] is None and got[2]["n_days"] == 8 and "no solution" in got[2]["failure"]

@@ -131,3 +131,14 @@ def test_links_match_reference_parser_on_listing_pages(spark):
         positions = extract_links(pages_df).groupBy("page_id").agg(F.min("position"), F.max("position"),
                                                                    F.count("*")).collect()
         assert all(r[1] == 1 and r[2] == r[3] for r in positions)
+
+
+def test_metadata_columns_are_found_by_name_and_text_stays_as_it_is(spark, scratch):
+    names = [' "quoted"\ttab ', "two\nlines\r\n", "", None, "back\\slash,\"", "ÉÜ"]
+    first = spark.createDataFrame([(i, n, 1) for i, n in enumerate(names)], "ID long, Name string, Lanes int")
+    later = spark.createDataFrame([("x", 2, "n", 9007199254740993)], "Extra string, Lanes int, Name string, ID long")
+    files.write_stacked(first, os.path.join(scratch, "d04_text_meta_2024_02_26.txt"))
+    files.write_stacked(later, os.path.join(scratch, "d04_text_meta_2024_03_11.txt"))
+    got = files.read_station_meta(spark, scratch, multiline=True).orderBy("snapshot_date", "station_id")
+    assert [tuple(r) for r in got.select("station_id", "name", "lanes", "extra").collect()] == [
+        *[(i, n, 1, None) for i, n in enumerate(names)], (9007199254740993, "n", 2, "x")]
