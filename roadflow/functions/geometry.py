@@ -1,8 +1,8 @@
 """Planar point-in-polygon and point-to-outline distance as array expressions.
 
 A ring is ``array<struct<lon double, lat double>>``: one closed outline whose
-first vertex is not repeated. x is longitude, y is latitude, and distances
-are in degrees. The expressions run inside whole-stage codegen; no Python.
+first vertex is not repeated. Tests take its edges, or those of them that can matter. x is
+longitude, y is latitude, and distances are in degrees. The expressions run inside whole-stage codegen; no Python.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _edges(ring: Column) -> Column:
+def ring_edges(ring: str | Column) -> Column:
     """Array of (x1, y1, x2, y2) for every edge, including last vertex -> first."""
+    ring = F.col(ring) if isinstance(ring, str) else ring
     n = F.size(ring)
     return F.transform(
         F.sequence(F.lit(0), n - 1),
@@ -23,39 +24,42 @@ def _edges(ring: Column) -> Column:
     )
 
 
-def on_outline(x: Column, y: Column, ring: Column) -> Column:
-    """True when (x, y) lies on an edge or vertex of the ring (exact arithmetic)."""
+def on_outline(x: Column, y: Column, edges: Column) -> Column:
+    """True when (x, y) lies on an edge or one of its ends (exact arithmetic)."""
     def on_edge(e):
         cross = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
         return ((cross == 0)
                 & (x >= F.least(e["x1"], e["x2"])) & (x <= F.greatest(e["x1"], e["x2"]))
                 & (y >= F.least(e["y1"], e["y2"])) & (y <= F.greatest(e["y1"], e["y2"])))
-    return F.exists(_edges(ring), on_edge)
+    return F.exists(edges, on_edge)
 
 
-def crossings_odd(x: Column, y: Column, ring: Column) -> Column:
+def crossings_odd(x: Column, y: Column, edges: Column) -> Column:
     """Even-odd ray casting: an odd number of edges cross the ray to +x."""
     def step(acc, e):
         straddles = (e["y1"] > y) != (e["y2"] > y)
         x_at = F.try_divide((e["x2"] - e["x1"]) * (y - e["y1"]), e["y2"] - e["y1"]) + e["x1"]
         return F.when(straddles & (x < x_at), ~acc).otherwise(acc)
-    return F.aggregate(_edges(ring), F.lit(False), step)
+    return F.aggregate(edges, F.lit(False), step)
+
 
+def strictly_inside(x: str | Column, y: str | Column, edges: str | Column) -> Column:
+    """Point strictly inside the ring of ``edges``; the outline and NULL coordinates are outside.
 
-def strictly_inside(x: str | Column, y: str | Column, ring: str | Column) -> Column:
-    """Point strictly inside the ring; edges, vertices and NULL coordinates are outside."""
+    Edges that lie wholly above or below the point may be missing.
+    """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    ring = F.col(ring) if isinstance(ring, str) else ring
-    inside = crossings_odd(x, y, ring) & ~on_outline(x, y, ring)
+    edges = F.col(edges) if isinstance(edges, str) else edges
+    inside = crossings_odd(x, y, edges) & ~on_outline(x, y, edges)
     return F.when(x.isNull() | y.isNull(), F.lit(False)).otherwise(F.coalesce(inside, F.lit(False)))
 
 
-def distance_to_outline(x: str | Column, y: str | Column, ring: str | Column) -> Column:
-    """Minimum Euclidean distance from (x, y) to any segment of the closed ring."""
+def distance_to_outline(x: str | Column, y: str | Column, edges: str | Column) -> Column:
+    """Minimum Euclidean distance from (x, y) to any of the edges."""
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    ring = F.col(ring) if isinstance(ring, str) else ring
+    edges = F.col(edges) if isinstance(edges, str) else edges
 
     def seg_dist(e):
         dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
@@ -65,13 +69,4 @@ def distance_to_outline(x: str | Column, y: str | Column, ring: str | Column) ->
         px, py = e["x1"] + t * dx, e["y1"] + t * dy
         return F.sqrt((x - px) * (x - px) + (y - py) * (y - py))
 
-    return F.array_min(F.transform(_edges(ring), seg_dist))
-
-
-def bbox_columns(ring: str | Column) -> list[Column]:
-    """``min_x, max_x, min_y, max_y`` of a ring."""
-    ring = F.col(ring) if isinstance(ring, str) else ring
-    xs = F.transform(ring, lambda p: p["lon"])
-    ys = F.transform(ring, lambda p: p["lat"])
-    return [F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
-            F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y")]
+    return F.array_min(F.transform(edges, seg_dist))

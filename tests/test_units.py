@@ -116,7 +116,7 @@ def _ring_df(spark, points):
 
 def test_point_in_polygon_strict(spark):
     df = _ring_df(spark, [(0.5, 0.5), (1.0, 0.5), (0.0, 0.0), (2.0, 2.0), (None, 0.5)])
-    got = [r.inside for r in df.select(geometry.strictly_inside("x", "y", "ring").alias("inside")).collect()]
+    got = [r.inside for r in df.select(geometry.strictly_inside("x", "y", geometry.ring_edges("ring")).alias("inside")).collect()]
     assert got == [True, False, False, False, False]
 
 
@@ -125,7 +125,7 @@ def test_concave_polygon(spark):
     df = spark.createDataFrame([([{"lon": x, "lat": y} for x, y in ring], px, py)
                                 for px, py in [(2.0, 3.0), (1.0, 1.0), (3.0, 2.0), (2.0, 1.0)]],
                                "ring array<struct<lon:double,lat:double>>, x double, y double")
-    got = [r.i for r in df.select(geometry.strictly_inside("x", "y", "ring").alias("i")).collect()]
+    got = [r.i for r in df.select(geometry.strictly_inside("x", "y", geometry.ring_edges("ring")).alias("i")).collect()]
     assert got == [False, True, True, False]
 
 
@@ -141,7 +141,7 @@ def test_boundary_buffer(spark):
 
 def test_distance_to_outline(spark):
     df = _ring_df(spark, [(0.5, 0.5), (2.0, 0.5), (2.0, 2.0)])
-    got = [r.d for r in df.select(geometry.distance_to_outline("x", "y", "ring").alias("d")).collect()]
+    got = [r.d for r in df.select(geometry.distance_to_outline("x", "y", geometry.ring_edges("ring")).alias("d")).collect()]
     assert got == pytest.approx([0.5, 1.0, math.sqrt(2)])
 
 
