@@ -17,7 +17,7 @@ windows of a document in the task that reads it; the join decides on the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -97,11 +97,12 @@ def _exact(own: np.ndarray, size: int) -> np.ndarray:
     return mix(_runs(own, size) + np.uint64(size))
 
 
-def windows(text: str | None, item: bool = False, sizes: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place, hash, first slot and exact size of the windows of a text.
+def windows(text: str | None, item: bool = False, sizes: int = 0,
+            keep: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, hash, slots and exact size of the windows of a text, or of those whose hashes ``keep`` tells to keep.
 
-    The slot is the hash of the window's first word if that was replaced, else 0;
-    successive windows thus give every slot once. A window with names comes twice: with the names replaced and as
+    A window has a slot for each of its words: the word's hash if the template replaced it, else 0.
+    A window with names comes twice: with the names replaced and as
     words. The exact size is 0 for templates. A benchmark item has windows of one kind, the first that it has any of: telling
     with names replaced, telling with names as words, exact. A document has the telling ones
     and, once each, the exact ones of the sizes whose bits are set in ``sizes``.
@@ -110,8 +111,13 @@ def windows(text: str | None, item: bool = False, sizes: int = 0) -> tuple[np.nd
     value, found = kinds != own, []
 
     def add(place: np.ndarray, hashes: np.ndarray, replaced: np.ndarray | None = None, size: int = 0) -> None:
-        slot = np.zeros(len(place), np.uint64) if replaced is None else np.where(replaced[place], own[place], np.uint64(0))
-        found.append((place, hashes[place].view(np.int64), slot.view(np.int64), np.full(len(place), size)))
+        if keep is not None:
+            place = place[keep(hashes[place])]
+        slots = np.zeros((len(place), WINDOW), np.uint64)
+        if replaced is not None:
+            words = place[:, None] + np.arange(WINDOW)
+            slots[:] = np.where(replaced[words], own[words], np.uint64(0))
+        found.append((place, hashes[place].view(np.int64), slots.view(np.int64), np.full(len(place), size)))
 
     if len(own) >= WINDOW:
         telling, worded = _within(~(value | name)) >= PLAIN_WORDS, _within(~value) >= PLAIN_WORDS
@@ -127,28 +133,26 @@ def windows(text: str | None, item: bool = False, sizes: int = 0) -> tuple[np.nd
             hashes = _exact(own, size)
             add(np.arange(len(hashes)) if item else np.sort(np.unique(hashes, return_index=True)[1]), hashes, size=size)
     if not found:
-        return (np.empty(0, np.int64),) * 4
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, WINDOW), np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
 def _window_rows(rows: DataFrame, bitmap: np.ndarray | None = None, sizes: int = 0) -> DataFrame:
-    """Windows (id, place, window, slot, size) of benchmark items (id, text), or with a bitmap those of documents that it lets pass."""
+    """Windows (id, place, window, slots, size) of benchmark items (id, text), or with a bitmap those of documents that it lets pass."""
+
+    def held(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes % np.uint64(FILTER_BITS)
+        return bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for text in batch["text"]:
-                part = windows(text, bitmap is None, sizes)
-                if bitmap is not None and len(part[1]):
-                    bit = part[1].view(np.uint64) % np.uint64(FILTER_BITS)
-                    held = bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
-                    part = tuple(c[held] for c in part)
-                parts.append(part)
-            columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [[], [], [], []]
-            ids = np.repeat(batch["id"].to_numpy(), [len(p[0]) for p in parts])
-            yield pd.DataFrame({"id": ids, **dict(zip(("place", "window", "slot", "size"), columns, strict=True))})
+            parts = [windows(text, bitmap is None, sizes, None if bitmap is None else held) for text in batch["text"]]
+            if parts:
+                place, window, slots, size = (np.concatenate(c) for c in zip(*parts, strict=True))
+                ids = np.repeat(batch["id"].to_numpy(), [len(p[0]) for p in parts])
+                yield pd.DataFrame({"id": ids, "place": place, "window": window, "slots": pd.Series(list(slots), dtype=object), "size": size})
 
-    return rows.mapInPandas(cut, "id long, place long, window long, slot long, size long")
+    return rows.mapInPandas(cut, "id long, place long, window long, slots array<long>, size long")
 
 
 def _bitmap(item_windows: DataFrame) -> tuple[np.ndarray, int]:
@@ -177,13 +181,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = (benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
              .select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).distinct())
     item_windows = _window_rows(items).select(F.col("id").alias("item"), F.col("place").alias("item_place"), "window",
-                                              F.col("slot").alias("item_slot"), "size").distinct()
+                                              F.col("slots").alias("item_slots"), "size").distinct()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     texts = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     matches = _window_rows(texts, *_bitmap(item_windows)).drop("size").join(item_windows.drop("size"), "window")
-    slots = F.when(F.col("slot") != 0, F.struct("item_slot", "slot"))
+    slots = F.filter(F.arrays_zip(F.col("item_slots").alias("item_slot"), F.col("slots").alias("slot")), lambda s: s["slot"] != 0)
     runs = (matches.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-            .agg(F.collect_set("item_place").alias("places"), F.collect_set(slots).alias("slots"))
+            .agg(F.collect_set("item_place").alias("places"),
+                 F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
             .where(_consistent("slots")))
     found = runs.groupBy("id", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),

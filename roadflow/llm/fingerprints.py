@@ -1,6 +1,7 @@
 """Order MinHash fingerprints of whole texts, in DataFrame functions alone.
 
-A text is read as overlapping pairs of words. Repeats of a pair are told apart
+A text is read as overlapping pairs of words, which lie between white space; in scripts
+that put none between words, each character stands for a word. Repeats of a pair are told apart
 by their occurrence number in the whole text, which is hashed with the pair, so
 that a frequent pair does not crowd out the others. The smallest of these hashes are selected,
 put back in text order, and each run of two of them is hashed. Two texts share
@@ -16,7 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.components import saved
+from roadflow.session import write_parallelism
+
 SELECTED = 64
+# White space, and the place after a character of a script written without it.
+_BREAK = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 # Above this many pairs, those with large hashes are dropped before sorting: twice
 # the number selected is left on average.
 _DIRECT = 2 * SELECTED
@@ -25,7 +31,7 @@ _DIRECT = 2 * SELECTED
 def fingerprint(text: Column, selected: int = SELECTED) -> Column:
     """Hashes of a text's selected word pairs in runs of two, in text order.
 
-    Words lie between single spaces; the first one makes a pair with the start of the text,
+    The first word makes a pair with the start of the text,
     and so does the first pair selected. Equal texts have equal fingerprints, and a null text has that of an empty one.
     """
     def pairs(words: Column) -> Column:
@@ -53,7 +59,7 @@ def fingerprint(text: Column, selected: int = SELECTED) -> Column:
     def runs(ordered: Column) -> Column:
         return F.transform(ordered, lambda p, i: F.hash(p["key"], F.get(ordered, i - 1)["key"]))
 
-    words = F.split(F.coalesce(text, F.lit("")), " ")
+    words = F.split(F.coalesce(text, F.lit("")), _BREAK)
     return _let(_let(_let(_let(_let(words, pairs), numbered), smallest), in_text_order), runs)
 
 
@@ -73,13 +79,16 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def following(ids: DataFrame, id_col: str = "doc_id", block_ids: int = 10_000) -> DataFrame:
+def following(ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(id_col, next_id): the next smaller id of each distinct id; the smallest is followed by the largest.
 
-    Ids are put in order within blocks of their values. Only one row per block is ordered as a whole.
+    Ids are dealt out by ranges of about equal numbers, and put in order within each. Only the last id of
+    each range is ordered as a whole.
     """
     ids = ids.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
-    ids = ids.withColumn("block", F.floor(F.col("id") / block_ids))
+    ranges = ids.repartitionByRange(write_parallelism(ids.sparkSession), "id")
+    # Stored, as ranges are drawn anew whenever they are computed.
+    ids = saved(ranges.withColumn("block", F.spark_partition_id()), "id_ranges")
     ends = ids.groupBy("block").agg(F.max("id").alias("last"))
     before = ends.select("block", F.expr("lag(last) over (order by block)").alias("earlier"),
                          F.expr("max(last) over ()").alias("largest"))

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from roadflow.llm import (bpe_automaton, decontamination, fingerprints, language_id, license_scan, near_dedup, pii,
@@ -118,6 +119,16 @@ def test_passages_are_found_with_new_values_but_not_with_mixed_ones(spark):
     assert found == {(1, 7, False), (2, 7, True)}
 
 
+def test_values_in_the_last_words_are_checked(spark):
+    item = "the farmer counts his sheep every day and finds 12 black 12 white 12 grey"
+    copies = [item, item.replace("12", "40"), "the farmer counts his sheep every day and finds 5 black 6 white 7 grey"]
+    short = "how many legs have 12 cows and dogs"
+    docs = spark.createDataFrame(list(enumerate([*copies, short.replace("12", "9")])), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item), (1, short)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["reworded"]) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 0, False), (1, 0, True), (3, 1, True)}
+
+
 def _found(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -179,6 +190,58 @@ def test_fingerprints_fall_with_edits_and_order(spark):
     assert dict(fingerprints.following(ids).collect()) == {123_456: 50_000, 50_000: 7, 7: 3, 3: 123_456}
 
 
+def _murmur(values: list[int]) -> int:
+    """Spark's hash of several longs."""
+    def turned(x: int, by: int) -> int:
+        return (x << by | x >> (32 - by)) & 0xFFFFFFFF
+
+    h = 42
+    for value in values:
+        for half in (value & 0xFFFFFFFF, value >> 32 & 0xFFFFFFFF):
+            h = turned(h ^ turned(half * 0xCC9E2D51 & 0xFFFFFFFF, 15) * 0x1B873593 & 0xFFFFFFFF, 13) * 5 + 0xE6546B64 & 0xFFFFFFFF
+        h ^= 8
+        h = (h ^ h >> 16) * 0x85EBCA6B & 0xFFFFFFFF
+        h = (h ^ h >> 13) * 0xC2B2AE35 & 0xFFFFFFFF
+        h ^= h >> 16
+    return h
+
+
+def _order_minhash(words: list[str]) -> str:
+    """A fingerprint by plain loops."""
+    def signed(digest: int) -> int:
+        return digest - 2**64 if digest >= 2**63 else digest
+
+    seen: dict[int, int] = {}
+    keys = []
+    for place, word in enumerate(words):
+        key = xxhash.xxh64(word.encode(), 42).intdigest()
+        key = xxhash.xxh64(words[place - 1].encode(), key).intdigest() if place else key
+        number = seen[key] = seen.get(key, -1) + 1
+        twice = xxhash.xxh64(key.to_bytes(8, "little"), 42).intdigest()
+        keys.append((signed(xxhash.xxh64(number.to_bytes(4, "little"), twice).intdigest()), place))
+    chosen = [key for key, _ in sorted(sorted(keys)[: fingerprints.SELECTED], key=lambda k: k[1])]
+    return "".join(f"{_murmur(([key, chosen[i - 1]] if i else [key])):08X}" for i, key in enumerate(chosen))
+
+
+def test_fingerprints_equal_plain_loops_and_survive_small_edits(spark):
+    rng = random.Random(6)
+    lists = [f"{rng.choice(WORDS)}{i}" for i in range(2000)]
+    letters = [chr(rng.randint(0x4E00, 0x4EFF)) for _ in range(5000)]
+    texts = ["\n".join(lists), "\t ".join([*lists[:900], "new", *lists[901:]]), "".join(letters),
+             "".join([*letters[:2500], "新", *letters[2501:]]), "one two one two one two", "x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = [r[0] for r in rows.orderBy("i").select(fingerprints.as_text(fingerprints.fingerprint(F.col("text")))).collect()]
+    # The place after the last character of such a script ends a word too.
+    words = [t.split() if i not in (2, 3) else [*t, ""] for i, t in enumerate(texts)]
+    assert found == [_order_minhash(w) for w in words]
+
+    def alike(one: str, other: str) -> float:
+        sets = [{f[i : i + 8] for i in range(0, len(f), 8)} for f in (one, other)]
+        return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+
+    assert alike(found[0], found[1]) > 0.8 and alike(found[2], found[3]) > 0.8
+
+
 def test_frequent_pairs_leave_room_for_the_rest_of_a_text(spark):
     # Made-up log lines: one word 300 times, then one of two ends.
     ends = [" ".join(f"{end}{i}" for i in range(100)) for end in "ab"]
