@@ -23,7 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each component of near-duplicates, the document with the smallest id."""
+    """Of each component of near-duplicates, the document with the smallest id; of equal rows, one."""
+    docs = docs.distinct()
     found = near_dedup.near_duplicates(docs.select("doc_id", "text"))
     return docs.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
