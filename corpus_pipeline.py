@@ -23,8 +23,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each component of near-duplicates, the document with the smallest id; of equal rows, one."""
-    docs = docs.distinct()
+    """Of each component of near-duplicates, the document with the smallest id; of equal rows with an id, one."""
+    # Only rows whose id is repeated are compared, so the other texts are not shuffled for it.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    docs = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").distinct())
     found = near_dedup.near_duplicates(docs.select("doc_id", "text"))
     return docs.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
