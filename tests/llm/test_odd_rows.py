@@ -85,3 +85,10 @@ def test_stages_return_the_columns_they_got(spark, docs, scratch):
             lost = {2} if name == "near_duplicates" else set()
             assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in start.collect()} - lost, name
     assert corpus_pipeline.run(spark, scratch).where("doc_id = 8").first()["text"] == "Mail me: <email> or <phone>"
+
+
+def test_equal_rows_leave_one(spark):
+    text = "one document of more than five words that stands in the table twice"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "another text"), (None, "no id")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "None"]
