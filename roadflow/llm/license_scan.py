@@ -1,80 +1,117 @@
 """Licences of files by their notices and by the directories they lie in, in DataFrame functions alone.
 
-Every line of a file that speaks of rights, and a licence file as a whole, is
-compared with short templates by the cosine of their TF-IDF vectors. Each term
-counts once per line; its weight is its rarity over all files. A file without a notice of its own
+The header of a file, each of its lines and paragraphs that speak of rights, and a licence file as a
+whole are compared with licence texts and notices by the cosine of their TF-IDF vectors. A term weighs
+its number of occurrences times its rarity over all files. Terms are counted by hash bucket, so the
+table of document frequencies has a fixed size whatever the corpus. A file without a notice of its own
 takes the licence of the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from math import log
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Notices that name each licence, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-2-Clause": ["Use of this source code is governed by a BSD 2-Clause license."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-                     "Licensed under the BSD 3-Clause License."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-                     "Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-                     "Licensed under CC BY-SA 4.0."],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT license."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "all-rights-reserved": ["All rights reserved."],
-}
-# Every template has one of these stems; a line without them is no notice.
-ABOUT_RIGHTS = r"(?i)licen[cs]e|copyright|rights reserved"
+from roadflow.llm.components import saved
+from roadflow.llm.license_texts import TEMPLATES
+
+# Every template has one of these stems; a passage without them is no notice.
+ABOUT_RIGHTS = r"(?i)licen[cs]e|copyright|rights reserved|permission|cc0"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([-._].*)?$"
+COMMENT_LINE = r"^\s*(#|//|/?\*|--|;|%|$)"
+BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+# Says that rights exist, not which licence holds; any other licence found in the file wins over it.
+UNNAMED = "all-rights-reserved"
 THRESHOLD = 0.6
+BUCKETS = 1 << 16
 
 
 def terms(text: Column) -> Column:
-    """The distinct lower-case terms of a text, in order; words and numbers without punctuation."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), lambda t: t != "")
-
+    """The lower-case words and numbers of a text, repeats included."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
-def template_terms() -> list[tuple[str, list[str]]]:
-    """(licence, terms) of each template, terms split as in files."""
-    def split(notice: str) -> list[str]:
-        return sorted(set("".join(c if c.isalnum() else " " for c in notice.lower()).split()))
 
-    return [(name, split(notice)) for name, notices in TEMPLATES.items() for notice in notices]
+def bucket(term: Column) -> Column:
+    return (F.crc32(term.cast("binary")) % BUCKETS).cast("int")
 
 
-def term_weights(files: DataFrame, text_col: str = "text") -> tuple[dict[str, float], float]:
-    """Inverse document frequency of every template term over all files, and that of a term no file has."""
-    known = sorted({t for _, ts in template_terms() for t in ts})
-    found = F.array_intersect(terms(F.col(text_col)), F.array(*map(F.lit, known)))
-    total = files.count()
-    counts = dict(files.select(F.explode(found).alias("term")).groupBy("term").count().collect())
-    return {t: log((1 + total) / (1 + counts.get(t, 0))) + 1 for t in known}, log(1 + total) + 1
-
+def template_counts() -> list[tuple[str, Counter]]:
+    """(licence, occurrences by bucket) of each template, with terms split as in files."""
+    def split(notice: str) -> list[str]:
+        return "".join(c if c.isalnum() else " " for c in notice.lower()).split()
 
-def best_template(own: Column, weights: dict[str, float], rarest: float) -> Column:
-    """(similarity, licence) of the template nearest to the terms ``own``; ties go to the last name."""
-    table = F.create_map(*[F.lit(x) for t, w in weights.items() for x in (t, w * w)])
-    square = F.aggregate(own, F.lit(0.0), lambda total, t: total + F.coalesce(F.try_element_at(table, t), F.lit(rarest**2)))
+    return [(name, Counter(crc32(t.encode()) % BUCKETS for t in split(notice)))
+            for name, notices in TEMPLATES.items() for notice in notices]
 
-    def near(name: str, wanted: list[str]) -> Column:
-        common = F.aggregate(F.array_intersect(own, F.array(*map(F.lit, wanted))), F.lit(0.0),
-                             lambda total, t: total + F.element_at(table, t))
-        length = sum(weights[t] ** 2 for t in wanted) ** 0.5
-        return F.struct((common / length).alias("similarity"), F.lit(name).alias("license"))
 
-    best = F.array_max(F.array(*[near(name, wanted) for name, wanted in template_terms()]))
-    return F.struct(F.least(best["similarity"] / F.sqrt(F.greatest(square, F.lit(1e-9))), F.lit(1.0)).alias("similarity"),
-                    best["license"].alias("license"))
+def term_rarity(files: DataFrame, text_col: str = "text") -> list[float]:
+    """Smoothed inverse document frequency of each bucket over all files."""
+    total = files.count()
+    found = files.select(F.explode(F.array_distinct(terms(F.col(text_col)))).alias("term"))
+    counts = dict(found.groupBy(bucket(F.col("term")).alias("bucket")).count().collect())
+    return [round(log((1 + total) / (1 + min(counts.get(b, 0), total))) + 1, 4) for b in range(BUCKETS)]
+
+
+def _constant(value: object, kind: str) -> Column:
+    """A table of constants as one literal, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+
+
+def best_template(passage: Column, rarity: list[float], threshold: float = THRESHOLD) -> Column:
+    """(named, similarity, license) of the template nearest to a passage; ties go to the last name."""
+    templates = template_counts()
+    known = sorted({b for _, counts in templates for b in counts})
+    place = {b: i for i, b in enumerate(known)}
+    weights = []
+    for name, counts in templates:
+        length = sum((n * rarity[b]) ** 2 for b, n in counts.items()) ** 0.5
+        row = [0.0] * len(known)
+        for b, n in counts.items():
+            row[place[b]] = round(n * rarity[b] ** 2 / length, 6)
+        weights.append({"license": name, "weights": row})
+    rare = _constant(rarity, "array<double>")
+    places = _constant([place.get(b, -1) for b in range(BUCKETS)], "array<int>")
+    table = _constant(weights, "array<struct<license: string, weights: array<double>>>")
+
+    # In sorted order equal terms are neighbours: the k-th occurrence adds k^2 - (k-1)^2 squares of its weight.
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0.0).alias("square"))
+
+    def count(seen: Column, b: Column) -> Column:
+        run = F.when(seen["last"] == b, seen["run"] + 1).otherwise(1)
+        return F.struct(b.alias("last"), run.alias("run"), (seen["square"] + (2 * run - 1) * F.pow(F.get(rare, b), F.lit(2.0))).alias("square"))
+
+    def nearest(own: Column) -> Column:
+        length = F.sqrt(F.aggregate(own["all"], start, count, lambda seen: seen["square"]))
+        return F.array_max(F.transform(table, lambda t: _ranked(
+            F.aggregate(own["known"], F.lit(0.0), lambda total, i: total + F.get(t["weights"], i)) / length, t["license"], threshold)))
+
+    found = F.array_sort(F.transform(terms(passage), bucket))
+    # A one-element array names the terms once, so they are not split again for each template.
+    own = F.transform(F.array(found), lambda all_: F.struct(
+        all_.alias("all"), F.filter(F.transform(all_, lambda b: F.get(places, b)), lambda i: i >= 0).alias("known")))
+    return F.get(F.transform(F.filter(own, lambda o: F.size(o["known"]) > 0), nearest), F.lit(0))
+
+
+def _ranked(similarity: Column, name: Column, threshold: float) -> Column:
+    similarity = F.least(F.round(similarity, 6), F.lit(1.0))
+    return F.struct(((similarity >= threshold) & (name != UNNAMED)).alias("named"), similarity.alias("similarity"), name.alias("license"))
+
+
+def passages(text: Column, whole: Column) -> Column:
+    """What of a text may be a notice: its header, its lines and paragraphs about rights, and all of it if ``whole``."""
+    lines = F.split(text, "\n")
+    # Comment lines at the start; the appended line ends headers that reach to the end of the text.
+    others = F.transform(F.concat(lines, F.array(F.lit("end"))), lambda line: ~line.rlike(COMMENT_LINE))
+    comments = F.array_join(F.slice(lines, 1, (F.array_position(others, True) - 1).cast("int")), "\n")
+    header = F.when(text.rlike(r"^\s*/\*"), F.regexp_extract(text, r"(?s)^\s*/\*.*?\*/", 0)).otherwise(comments)
+    parts = F.concat(lines, F.split(text, BLANK_LINE), F.array(header))
+    parts = F.filter(parts, lambda part: part.rlike(ABOUT_RIGHTS))
+    return F.array_distinct(F.when(whole, F.concat(parts, F.array(text))).otherwise(parts))
 
 
 def _above(directory: Column) -> Column:
@@ -89,19 +126,19 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
 
     license_dir is null where the notice is the file's own, and the directory
     (empty for the root) where it is inherited. license is null where neither has one. Of
-    several notices the nearest to its template counts. Null and empty texts have no
-    notice; rows without path inherit nothing. Repeated rows get equal results.
+    several notices the nearest to its template counts; a licence that is named wins over
+    "All rights reserved". Null and empty texts have no notice; rows without path inherit nothing.
+    Repeated rows get equal results.
     """
-    weights, rarest = term_weights(files, text_col)
+    rarity = term_rarity(files, text_col)
     text, path = F.col(text_col), F.col(path_col)
-    name = F.element_at(F.split(path, "/"), -1)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(ABOUT_RIGHTS))
-    passages = F.when(name.rlike(LICENCE_FILE), F.concat(lines, F.array(text))).otherwise(lines)
+    is_licence = F.coalesce(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), F.lit(False))
     best = F.when(text.rlike(ABOUT_RIGHTS), F.array_max(F.transform(
-        F.transform(passages, terms), lambda own: best_template(own, weights, rarest))))
-    own = (files.select(F.col(id_col), path, best.alias("best"), name.rlike(LICENCE_FILE).alias("is_licence"),
-                        F.regexp_replace(path, "/?[^/]*$", "").alias("directory"))
-           .withColumn("best", F.when(F.col("best.similarity") >= threshold, F.col("best"))))
+        passages(text, is_licence), lambda passage: best_template(passage, rarity, threshold))))
+    # Written once: the texts are not read again for the directories.
+    own = saved(files.select(F.col(id_col).alias("id"), path.alias("path"), best.alias("best"), is_licence.alias("is_licence"),
+                             F.regexp_replace(path, "/?[^/]*$", "").alias("directory")), "notices")
+    own = own.withColumn("best", F.when(F.col("best.similarity") >= threshold, F.col("best")))
     held = (own.where("is_licence AND best IS NOT NULL").groupBy("directory").agg(F.max("best").alias("held"))
             .withColumnRenamed("directory", "above"))
     # Directories are fewer than files: each finds its licence once.
@@ -109,6 +146,6 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
                  .select("directory", F.explode(_above(F.col("directory"))).alias("above")).join(held, "above")
                  .groupBy("directory").agg(F.max(F.struct(F.length("above").alias("depth"), "above", "held")).alias("nearest")))
     return own.join(inherited, "directory", "left").select(
-        id_col, path_col, F.coalesce("best.license", "nearest.held.license").alias("license"),
+        F.col("id").alias(id_col), F.col("path").alias(path_col), F.coalesce("best.license", "nearest.held.license").alias("license"),
         F.coalesce("best.similarity", "nearest.held.similarity").alias("similarity"),
         F.when(F.col("best").isNull(), F.col("nearest.above")).alias("license_dir"))
