@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-CACHE_ENTRIES = 700_000
+# Longer words seldom recur, and would let the cache grow with the texts.
+CACHE_ENTRIES, CACHED_LENGTH = 700_000, 32
 WORD_END = "</w>"
 # From here on, Unicode versions differ in what is a letter; such texts are split into words
 # by the tokenizer library's tables, so that ids agree with it.
@@ -142,6 +143,8 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         letters = "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
         packed = b"".join([self.ids[t] for t in self.automaton.encode(letters, WORD_END)])
+        if len(word) > CACHED_LENGTH:
+            return packed
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         self[word] = packed

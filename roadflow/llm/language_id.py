@@ -24,6 +24,8 @@ DIMENSIONS = 1024
 # Letters are told apart by 4,096 vectors; code points beyond that share them by remainder.
 LETTERS = 4096
 BLOCK_TEXTS = 256
+# Training tasks add trigrams of so many kinds to the sums of their languages at a time.
+HELD_TRIGRAMS = 200_000
 UNKNOWN = "und"
 
 
@@ -82,6 +84,16 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     return unit(sums)
 
 
+def _fold(held: dict[str, dict[int, float]], vectors: dict[str, np.ndarray]) -> None:
+    """Add the weighted trigrams held for each language to its vector, and forget them."""
+    for lang, total in held.items():
+        packed, weights = np.fromiter(total, np.int64), np.fromiter(total.values(), np.float32)
+        vector = vectors.setdefault(lang, np.zeros(DIMENSIONS, np.float64))
+        for low in range(0, len(packed), 8192):
+            vector += weights[low : low + 8192] @ trigram_vectors(packed[low : low + 8192]).astype(np.float32)
+    held.clear()
+
+
 def language_prototypes(training: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """One unit vector per language of ``training``; rows without language or letters teach nothing.
 
@@ -90,19 +102,19 @@ def language_prototypes(training: DataFrame, text_col: str = "text", lang_col: s
     """
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, dict[int, float]] = {}
+        vectors: dict[str, np.ndarray] = {}
+        held: dict[str, dict[int, float]] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 packed, counts = trigrams(text)
                 if len(packed):
-                    total = totals.setdefault(lang, {})
+                    total = held.setdefault(lang, {})
                     for gram, share in zip(packed.tolist(), (counts / counts.sum()).tolist(), strict=True):
                         total[gram] = total.get(gram, 0.0) + share
-        for lang, total in totals.items():
-            packed, weights = np.fromiter(total, np.int64), np.fromiter(total.values(), np.float32)
-            vector = np.zeros(DIMENSIONS, np.float64)
-            for low in range(0, len(packed), 8192):
-                vector += weights[low : low + 8192] @ trigram_vectors(packed[low : low + 8192]).astype(np.float32)
+                    if sum(map(len, held.values())) > HELD_TRIGRAMS:
+                        _fold(held, vectors)
+        _fold(held, vectors)
+        for lang, vector in vectors.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": vector})
 
     texts = (training.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())

@@ -7,7 +7,7 @@ no token ids are produced. Characters outside the vocabulary count one token
 per UTF-8 byte, as the model's byte fallback does.
 
 Texts are cut only where no vocabulary entry can reach across, so each distinct
-run of characters is counted once per worker and kept in a bounded cache.
+short run of characters is counted once per worker and kept in a cache of bounded size.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 SPACE = "▁"
-CACHE_ENTRIES = 1_000_000
+# Longer runs seldom recur, and would let the cache grow with the texts.
+CACHE_ENTRIES, CACHED_LENGTH = 1_000_000, 32
 # Words apart from what follows them, or, for a vocabulary with entries across that border,
 # everything up to the next space.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -41,6 +42,8 @@ class PieceCounter(dict):
 
     def __missing__(self, run: str) -> int:
         count = self.count_run(run)
+        if len(run) > CACHED_LENGTH:
+            return count
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         self[run] = count
