@@ -155,3 +155,31 @@ def compare_locations(split: DataFrame, periods: DataFrame) -> DataFrame:
     return periods.join(totals, ["station_id", "period_no"], "left").select(
         *periods.columns, F.coalesce("n_readings", F.lit(0)).cast("bigint").alias("n_readings"), "mean_flow",
         F.try_divide("hm_num", "hm_den").alias("avg_speed"))
+
+
+def average_daily_traffic(readings: DataFrame) -> DataFrame:
+    """Average daily traffic per station and month, over the dates that have flow in all 24 hours.
+
+    An hour's volume is twelve times its mean 5-minute count, so a missing count or a repeated row
+    does not change the level. Each weekday weighs the same, however often the month has complete
+    dates on it. ``peak_hour`` is the busiest hour on average (ties: the earliest) and ``peak_share`` its share
+    of the day. Readings meet once per station and date; months are made from those few rows.
+    """
+    hour = F.hour("ts")
+    volumes = F.array(*[12 * F.avg(F.when(hour == h, F.col("total_flow"))) for h in range(24)])
+    days = (readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(volumes.alias("volumes"))
+            .where(F.forall("volumes", lambda v: v.isNotNull()))
+            .withColumn("volume", F.aggregate("volumes", F.lit(0.0), lambda total, v: total + v)))
+    weekday = F.dayofweek("day")
+    months = days.groupBy("station_id", F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("n_days"),
+        F.array(*[F.avg(F.when(weekday == d, F.col("volume"))) for d in range(1, 8)]).alias("weekday_volumes"),
+        F.array(*[F.avg(F.col("volumes")[h]) for h in range(24)]).alias("hours"))
+    known = F.array_compact("weekday_volumes")
+    # Averages of equal volumes can differ in their last digits.
+    peak = F.array_position(F.transform("hours", lambda v: v >= F.array_max("hours") * (1 - 1e-9)), True) - 1
+    months = months.withColumns({"adt": F.aggregate(known, F.lit(0.0), lambda total, v: total + v) / F.size(known),
+                                 "peak_hour": peak.cast("int")})
+    total = F.aggregate("hours", F.lit(0.0), lambda total, v: total + v)
+    return months.select("station_id", "month", "n_days", "adt", "weekday_volumes", "peak_hour",
+                         F.try_divide(F.get("hours", F.col("peak_hour")), total).alias("peak_share"))

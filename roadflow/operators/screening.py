@@ -161,8 +161,20 @@ def screen(stations: DataFrame, rules: Sequence[tuple[str, DataFrame]]) -> DataF
     return verdicts(df, [(name, F.col(f"_p{i}")) for i, (name, _) in enumerate(rules)])
 
 
-def reasons_log_by_order(screened: DataFrame, rule_order: Sequence[str]) -> DataFrame:
-    """One row per removed station and failed rule, with the rule's 1-based position in ``rule_order``."""
+def area_stations(members: DataFrame, facts: DataFrame, links: DataFrame, meta: DataFrame, areas: DataFrame,
+                  buffer_km: float = 10.0) -> DataFrame:
+    """What the rules look at, for each ``(area_id, station_id)`` of ``members``.
+
+    ``near_boundary`` is about the outline of the row's own area; a station chosen for two areas has a row for each.
+    """
+    locs = meta.select("station_id", "latitude", "longitude").distinct().join(members.select("station_id").distinct(), "station_id", "left_semi")
+    near = near_outline(locs, areas, buffer_km * KM_TO_DEG).withColumn("near_boundary", F.lit(True))
+    chosen = members.join(near, ["area_id", "station_id"], "left").withColumn("near_boundary", F.coalesce("near_boundary", F.lit(False)))
+    return with_link_flag(chosen.join(facts, "station_id", "left"), links)
+
+
+def reasons_log_by_order(screened: DataFrame, rule_order: Sequence[str], keys: Sequence[str] = ("station_id",)) -> DataFrame:
+    """One row per removed station (``keys``) and failed rule, with the rule's 1-based position in ``rule_order``."""
     pos = F.array_position(F.array(*[F.lit(r) for r in rule_order]), F.col("rule")).cast("int")
-    return (screened.select("station_id", F.explode("reasons").alias("rule"))
-            .select("station_id", pos.alias("rule_pos"), "rule"))
+    return (screened.select(*keys, F.explode("reasons").alias("rule"))
+            .select(*keys, pos.alias("rule_pos"), "rule"))

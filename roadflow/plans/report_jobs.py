@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from roadflow.functions.bins import FLOW_EDGES, SPEED_EDGES
 from roadflow.functions.time import DAY_LABELS
 from roadflow.operators import catalog, distributions as dist, flows, geo, health, outliers, rollup, screening, series
+from roadflow.plans import catalog_queries as cq
 from roadflow.plans import distribution_queries as dq
 from roadflow.plans import screening_queries as sq
 from roadflow.plans import series_queries as rq
-from roadflow.session import new_run_dir, write_parallelism
+from roadflow.session import new_run_dir, station_keys, write_parallelism
 from roadflow.sources import export, store, tables
 from roadflow.sources.store import written
 
@@ -104,6 +105,12 @@ def link_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return written(counts.select("link_id", "hour", "station_id", "avg_flow", "n_days"), os.path.join(out, "counts"))
 
 
+def average_daily_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily traffic per station and month, with weekday volumes and the share of the busiest hour."""
+    out = new_run_dir(spark, "average_daily_traffic")
+    return written(flows.average_daily_traffic(tables.readings(spark, folder)), os.path.join(out, "traffic"))
+
+
 def relocation_periods_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flow and speed of relocated stations at each location, to tell real moves from corrected coordinates."""
     out = new_run_dir(spark, "relocation_periods")
@@ -139,6 +146,30 @@ def screening_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_screening_report(screened, SCREENING_RULES, out).select("station_id", "verdict", "reasons")
 
 
+def build_area_screening(readings: DataFrame, meta: DataFrame, links: DataFrame, areas: DataFrame, out: str) -> DataFrame:
+    """Screen the stations that were ever inside each area, and no others, against that area's own outline.
+
+    Writes the kept and the removed stations in a folder per area, and a log with one line per
+    failed rule; returns the verdicts. Readings of other stations are dropped in the scan.
+    """
+    members = written(geo.area_members(meta, areas), os.path.join(out, "members"))
+    facts = screening.station_facts(readings.join(station_keys(members), "station_id", "left_semi"),
+                                    sq.START, sq.END, sq.WORKDAYS, sq.OBSERVED_THRESHOLD)
+    judged = screening.area_stations(members, facts, links, meta, areas, sq.BUFFER_KM)
+    v = written(screening.verdicts(judged, sq.conditions(SCREENING_RULES), keep=["area_id"]), os.path.join(out, "verdicts"))
+    for verdict in ("kept", "removed"):
+        export.write_csv(v.where(F.col("verdict") == verdict).select("area_id", "station_id"), os.path.join(out, verdict),
+                         partition_by=["area_id"], order_by=["station_id"])
+    export.write_csv(screening.reasons_log_by_order(v, SCREENING_RULES, ["area_id", "station_id"]), os.path.join(out, "reasons_log"), sep="\t")
+    return v.select("area_id", "station_id", "verdict", "reasons")
+
+
+def area_screening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable detectors of each study area: verdict and failing rules of every station ever inside it."""
+    return build_area_screening(tables.readings(spark, folder), tables.snapshots(spark, folder), tables.link_map(spark, folder),
+                                tables.study_areas(spark, folder), new_run_dir(spark, "area_screening"))
+
+
 def screening_all_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict and failing rules per station under all six rules, the outlier-day model included.
 
@@ -420,3 +451,45 @@ SELECT station_id, CASE WHEN len(reasons) > 0 THEN 'removed' ELSE 'kept' END AS
 """
 
 HOURLY_ROLLUP_STABLE_SQL = HOURLY_ROLLUP_STABLE_JOB_SQL
+
+AREA_SCREENING_JOB_SQL = cq._INSIDE_SQL + ", members AS (SELECT DISTINCT area_id, station_id FROM inside), " \
+    + sq._RULES_SQL.strip().removeprefix("WITH") + """,
+locs AS (SELECT DISTINCT station_id, latitude, longitude FROM station_snapshots
+         WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+seg AS (
+  SELECT l.station_id, l.latitude, l.longitude, e.*,
+         CASE WHEN (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) = 0 THEN 0.0
+              ELSE greatest(0.0, least(1.0, ((l.longitude - x1) * (x2 - x1) + (l.latitude - y1) * (y2 - y1))
+                   / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END AS t
+  FROM locs l, edges e),
+near AS (SELECT DISTINCT area_id, station_id, true AS near FROM seg
+         WHERE sqrt((longitude - (x1 + t * (x2 - x1))) ** 2 + (latitude - (y1 + t * (y2 - y1))) ** 2) < 0.1),
+screened AS (
+  SELECT area_id, station_id,
+         list_filter([CASE WHEN NOT p_date_range THEN 'date_range' END, CASE WHEN NOT p_link_mapping THEN 'link_mapping' END,
+                      CASE WHEN NOT p_missing_data THEN 'missing_data' END, CASE WHEN near THEN 'boundary' END,
+                      CASE WHEN NOT p_observed THEN 'observed' END], lambda r: r IS NOT NULL) AS reasons
+  FROM members JOIN rules USING (station_id) LEFT JOIN near USING (area_id, station_id))
+SELECT area_id, station_id, CASE WHEN len(reasons) > 0 THEN 'removed' ELSE 'kept' END AS verdict, reasons FROM screened
+"""
+
+AVERAGE_DAILY_TRAFFIC_JOB_SQL = """
+WITH hours AS (SELECT station_id, CAST(ts AS DATE) AS day, hour(ts) AS h, 12 * avg(total_flow) AS volume
+               FROM detector_readings WHERE total_flow IS NOT NULL GROUP BY ALL),
+days AS (SELECT station_id, day, sum(volume) AS volume FROM hours GROUP BY ALL HAVING count(*) = 24),
+weekdays AS (SELECT station_id, date_trunc('month', day) AS month, dayofweek(day) AS d, count(*) AS n, avg(volume) AS volume
+             FROM days GROUP BY ALL),
+months AS (SELECT station_id, month, sum(n) AS n_days, avg(volume) AS adt,
+                  [max(volume) FILTER (WHERE d = 0), max(volume) FILTER (WHERE d = 1), max(volume) FILTER (WHERE d = 2),
+                   max(volume) FILTER (WHERE d = 3), max(volume) FILTER (WHERE d = 4), max(volume) FILTER (WHERE d = 5),
+                   max(volume) FILTER (WHERE d = 6)] AS weekday_volumes
+           FROM weekdays GROUP BY ALL),
+profile AS (SELECT station_id, date_trunc('month', day) AS month, h, avg(hours.volume) AS volume
+            FROM hours JOIN days USING (station_id, day) GROUP BY ALL),
+top AS (SELECT station_id, month, max(volume) AS most, sum(volume) AS total FROM profile GROUP BY ALL),
+peak AS (SELECT station_id, month, min(h) AS peak_hour, arg_min(volume, h) / nullif(any_value(total), 0) AS peak_share
+         FROM profile JOIN top USING (station_id, month) WHERE volume >= most * (1 - 1e-9) GROUP BY ALL)
+SELECT station_id, CAST(month AS DATE) AS month, CAST(n_days AS BIGINT) AS n_days, adt, weekday_volumes,
+       CAST(peak_hour AS INTEGER) AS peak_hour, peak_share
+FROM months JOIN peak USING (station_id, month)
+"""

@@ -108,3 +108,34 @@ def test_rows_that_differ_only_in_where_a_null_stands_are_conflicts(spark):
     assert _rows(audits.duplicate_readings_audit(rows), "station_id") == [("1", "1", "1")]
     variants = rows.select(audits.row_hash(rows)).distinct().count()
     assert variants == 3
+
+
+def test_traffic_counts_weigh_weekdays_alike(spark):
+    # Two complete Mondays and one complete Tuesday; a Wednesday without hour 7; a zero-flow station in April.
+    rows = []
+    for day, flow in (("2024-03-04", 10), ("2024-03-11", 20), ("2024-03-12", 30), ("2024-03-13", 99)):
+        rows += [(1, f"{day} {h:02d}:00:00", 2 * flow if h in (8, 17) else flow, 60.0) for h in range(24) if (day, h) != ("2024-03-13", 7)]
+    rows += [(1, "2024-03-04 00:05:00", None, 60.0), (1, "2024-03-04 00:00:00", 10, 60.0)]
+    rows += [(2, f"2024-04-01 {h:02d}:00:00", 0, None) for h in range(24)]
+    got = flows.average_daily_traffic(_readings(spark, rows)).orderBy("station_id").collect()
+    assert [(r["station_id"], str(r["month"]), r["n_days"], r["peak_hour"]) for r in got] == [(1, "2024-03-01", 3, 8), (2, "2024-04-01", 1, 0)]
+    # A day of 24 hours with two double ones is 26 hours of 12 counts.
+    assert got[0]["weekday_volumes"] == pytest.approx([None, 15 * 26 * 12, 30 * 26 * 12, None, None, None, None])
+    assert got[0]["adt"] == pytest.approx(22.5 * 26 * 12) and got[0]["peak_share"] == pytest.approx(2 / 26)
+    assert (got[1]["adt"], got[1]["peak_share"]) == (0, None)
+
+
+def test_each_area_screens_its_own_stations(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    inputs = [spark.read.parquet(os.path.join(folder, f"{t}.parquet"))
+              for t in ("detector_readings", "station_snapshots", "link_map", "study_areas")]
+    found = report_jobs.build_area_screening(*inputs, scratch)
+    first = found.where("area_id = 1").drop("area_id")
+    assert first.count() and not first.exceptAll(report_jobs.screening_job(spark, folder)).count()
+    # Without the other areas, the rows of one stay the same.
+    alone = report_jobs.build_area_screening(*inputs[:3], inputs[3].where("area_id = 2"), os.path.join(scratch, "alone"))
+    assert not alone.exceptAll(found).count() and alone.count() == found.where("area_id = 2").count()
+    kept = spark.read.option("header", True).csv(os.path.join(scratch, "kept"))
+    assert kept.count() == found.where("verdict = 'kept'").count()
+    log = spark.read.option("header", True).option("sep", "\t").csv(os.path.join(scratch, "reasons_log"))
+    assert log.count() == found.selectExpr("sum(size(reasons)) AS n").first()["n"]
