@@ -28,12 +28,13 @@ BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 # Says that rights exist, not which licence holds; any other licence found in the file wins over it.
 UNNAMED = "all-rights-reserved"
 THRESHOLD = 0.6
+NO_TERM = r"[^\p{L}\p{N}]+"
 BUCKETS = 1 << 16
 
 
 def terms(text: Column) -> Column:
     """The lower-case words and numbers of a text, repeats included."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+    return F.filter(F.split(F.lower(text), NO_TERM), lambda t: t != "")
 
 
 def bucket(term: Column) -> Column:
@@ -52,7 +53,8 @@ def template_counts() -> list[tuple[str, Counter]]:
 def term_rarity(files: DataFrame, text_col: str = "text") -> list[float]:
     """Smoothed inverse document frequency of each bucket over all files."""
     total = files.count()
-    found = files.select(F.explode(F.array_distinct(terms(F.col(text_col)))).alias("term"))
+    # Empty terms are dropped after the explode, where the test is compiled.
+    found = files.select(F.explode(F.array_distinct(F.split(F.lower(text_col), NO_TERM))).alias("term")).where("term != ''")
     counts = dict(found.groupBy(bucket(F.col("term")).alias("bucket")).count().collect())
     return [round(log((1 + total) / (1 + min(counts.get(b, 0), total))) + 1, 4) for b in range(BUCKETS)]
 
