@@ -218,6 +218,12 @@ def chosen_spans(candidates: Column, classifier: SpanClassifier) -> Column:
         b, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))))))
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    # A second parameter of the test, even one with a default, would receive the span's place in the array.
+    return F.size(F.filter(spans, lambda s: s["kind_no"] == KINDS.index(kind))).cast("long")
+
+
 def spans_as_text(spans: Column) -> Column:
     """kind:start:end of each span, by kind and start, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -76,8 +76,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = saved(docs, "candidates")
     chosen = pii.chosen_spans(F.col("candidates"), pii.train_span_classifier(docs))
     base = F.filter("candidates", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, i=i: s["kind_no"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(pii.KINDS)]
+    counts = [pii.count_kind(base, kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return docs.select("doc_id", *counts, F.sha2(pii.spans_as_text(base), 256).alias("base_sha256"),
                        pii.spans_as_text(chosen).alias("spans"))
 

@@ -171,6 +171,14 @@ def test_personal_data_equals_plain_search(spark):
     assert [r[0] for r in docs.orderBy("i").select(pii.spans_as_text(spans)).collect()] == want
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # All numbers and addresses are invented; 4111111111111111 is the usual test card.
+    texts = ["4111 1111 1111 1111", "1.2.3.4 and 5.6.7.8", "a@b.org c@d.org e@f.org +1 212 555 0100", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.personal_data(spark, scratch).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert [tuple(r) for r in found] == [(0, 0, 1, 0), (0, 2, 0, 0), (3, 0, 0, 1), (0, 0, 0, 0)]
+
+
 def test_masking_leaves_nothing_of_overlapping_spans(spark):
     # The number and the address are invented; part of the number reads as an IP address.
     row = spark.createDataFrame([("call +33.1.23.45.67.89 or write to a@b.org now",)], "text string")
