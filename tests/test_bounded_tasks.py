@@ -21,6 +21,7 @@ def readings(spark, monkeypatch):
 @pytest.mark.parametrize("result", [
     lambda r: dist.histogram(r, "count").withColumn("p", dist.proportion()),
     lambda r: dist.histogram_with_stats(r, "count"),
-], ids=["proportions", "variances"])
+    lambda r: dist.histogram(r, "speed"),
+], ids=["proportions", "variances", "histogram"])
 def test_more_readings_are_grouped_by_more_tasks(readings, result):
     assert result(readings).rdd.getNumPartitions() == N_TASKS
