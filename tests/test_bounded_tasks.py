@@ -22,6 +22,7 @@ def readings(spark, monkeypatch):
     lambda r: dist.histogram(r, "count").withColumn("p", dist.proportion()),
     lambda r: dist.histogram_with_stats(r, "count"),
     lambda r: dist.histogram(r, "speed"),
-], ids=["proportions", "variances", "histogram"])
+    lambda r: dist.trendlines(r, "speed"),
+], ids=["proportions", "variances", "histogram", "trendlines"])
 def test_more_readings_are_grouped_by_more_tasks(readings, result):
     assert result(readings).rdd.getNumPartitions() == N_TASKS
