@@ -221,7 +221,8 @@ HISTOGRAM_EDGES = {"count": FLOW_EDGES, "speed": SPEED_EDGES}
 HISTOGRAM_KEYS = ["station_id", "weekday", "minute_of_day"]
 HISTOGRAM_PARTS = [store.Part(
     "histograms", ("metric", *HISTOGRAM_KEYS),
-    lambda rows, keys: dist.histogram_table(dist.with_slot_keys(rows), keys=[*keys, *HISTOGRAM_KEYS]), dist.add_histograms)]
+    lambda rows, keys: dist.histogram_table(dist.with_slot_keys(rows), keys=[*keys, *HISTOGRAM_KEYS]), dist.add_histograms,
+    wide=True)]
 
 
 def load_histograms(readings: DataFrame, out: str, per_file: bool = False) -> list[str]:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow import session
 from roadflow.operators import distributions as dist
+from roadflow.plans import report_jobs
 
 N_TASKS = 50
 
@@ -26,3 +28,12 @@ def readings(spark, monkeypatch):
 ], ids=["proportions", "variances", "histogram", "trendlines"])
 def test_more_readings_are_grouped_by_more_tasks(readings, result):
     assert result(readings).rdd.getNumPartitions() == N_TASKS
+
+
+def test_stored_histograms_are_sorted_and_added_up_by_more_tasks(spark, readings, scratch):
+    report_jobs.load_histograms(readings, scratch)
+    table = report_jobs.read_histograms(spark, scratch)
+    # A row per metric for each reading, as no two readings share a slot.
+    assert table.rdd.getNumPartitions() == 2 * N_TASKS
+    files = spark.read.parquet(f"{scratch}/histogram_store/histograms").select(F.input_file_name()).distinct().count()
+    assert files > N_TASKS / 2
