@@ -20,7 +20,7 @@ from roadflow.plans import catalog_queries as cq
 from roadflow.plans import distribution_queries as dq
 from roadflow.plans import screening_queries as sq
 from roadflow.plans import series_queries as rq
-from roadflow.session import new_run_dir, station_keys, write_parallelism
+from roadflow.session import new_run_dir, partitions_for, station_keys, write_parallelism
 from roadflow.sources import export, store, tables
 from roadflow.sources.store import written
 
@@ -296,12 +296,13 @@ def day_group_distributions_job(spark: SparkSession, folder: str) -> DataFrame:
     by station; trendlines are CSV with a row per station and a column per slot.
     """
     out = new_run_dir(spark, "day_group_distributions")
-    table = dist.day_group_table(tables.readings(spark, folder), dq.DAY_GROUPS)
+    readings = tables.readings(spark, folder)
+    table = dist.day_group_table(readings, dq.DAY_GROUPS)
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n)
     shares = F.when(total > 0, F.transform("counts", lambda n: n / total))
     order = ["metric", "day_group", "station_id", "minute_of_day"]
     table = (table.select(*order, "counts", shares.alias("shares"), dist.trend_column().alias("trend"))
-             .repartitionByRange(write_parallelism(spark), *order).sortWithinPartitions(*order))
+             .repartitionByRange(partitions_for(spark, readings.count()), *order).sortWithinPartitions(*order))
     table = written(table, os.path.join(out, "histograms"), ["metric", "day_group"])
     export.write_wide_trendlines(table.where(F.col("trend").isNotNull()), os.path.join(out, "trendlines"),
                                  ["metric", "day_group"])

@@ -37,3 +37,9 @@ def test_stored_histograms_are_sorted_and_added_up_by_more_tasks(spark, readings
     assert table.rdd.getNumPartitions() == 2 * N_TASKS
     files = spark.read.parquet(f"{scratch}/histogram_store/histograms").select(F.input_file_name()).distinct().count()
     assert files > N_TASKS / 2
+
+
+def test_day_group_histograms_are_written_by_more_tasks(spark, readings, scratch):
+    readings.write.parquet(f"{scratch}/detector_readings.parquet")
+    table = report_jobs.day_group_distributions_job(spark, scratch)
+    assert len(table.inputFiles()) > N_TASKS / 2
