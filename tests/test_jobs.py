@@ -138,6 +138,20 @@ def test_partitioned_csv_keeps_row_order(spark, scratch):
         assert minutes == sorted(minutes) and len(minutes) == 800
 
 
+def test_local_wide_files_need_no_process_each(spark, scratch):
+    from roadflow.functions.bins import SPEED_EDGES
+    from roadflow.sources import export
+    table = spark.range(3).selectExpr("id AS station_id", "int(id) AS weekday", "5 AS minute_of_day", "array_repeat(id, 18) AS counts")
+    for path in (scratch, f"file://{scratch}"):
+        export.write_wide_histograms(table, SPEED_EDGES, path)
+        files = sorted(glob.glob(os.path.join(scratch, "station_id=*", "day_label=*", "*")))
+        # Hadoop's own writer names its files after tasks, and sets permissions of each in a new process.
+        assert [os.path.relpath(f, scratch) for f in files] == [
+            f"station_id={i}/day_label={d}/part-0.csv" for i, d in enumerate(["0_Sun", "1_Mon", "2_Tue"])]
+        assert open(files[2]).read() == "Minutes," + ",".join(str(e) for e in range(0, 90, 5)) + "\n00:05" + ",2" * 18 + "\n"
+        assert os.path.exists(os.path.join(scratch, "_SUCCESS"))
+
+
 def test_distribution_outputs_are_ordered(spark):
     folder = os.path.join(data_root(), "odd")
     runs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "roadflow", "distributions-*")
