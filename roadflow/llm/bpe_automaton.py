@@ -190,8 +190,24 @@ def encoded(text: Column, vocabulary_file: str) -> Column:
     return encode(text)
 
 
+def encoded_and_decoded(text: Column, vocabulary_file: str) -> Column:
+    """Struct of token_ids (packed, see :func:`encoded`) and decoded, the text they stand for."""
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+        encoder = word_encoder(vocabulary_file)
+        ids = [encoder.encode(t) for t in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]}, dtype="object")
+
+    return encode_and_decode(text)
+
+
 def decoded(token_ids: Column, vocabulary_file: str) -> Column:
-    """Text of packed token ids."""
+    """Text of packed token ids.
+
+    Where the ids are encoded in the same query, Spark would encode every text
+    once more for this; ask :func:`encode_documents` for the decoded text instead.
+    """
 
     @F.pandas_udf(StringType())
     def decode(ids: pd.Series) -> pd.Series:
@@ -201,15 +217,21 @@ def decoded(token_ids: Column, vocabulary_file: str) -> Column:
     return decode(token_ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, text_col: str = "text",
+                     decoded_col: str | None = None) -> DataFrame:
     """``docs`` with token_ids (packed, see :func:`encoded`) and n_tokens.
 
     Null and empty texts have no tokens. Every row is kept, repeated rows
-    included; existing columns of these two names are replaced.
+    included; existing columns of these names are replaced.
     ``vocabulary_file`` defaults to word_bpe_49k.json in the folder TOKENIZER_DIR.
+    With ``decoded_col``, that column holds the text the ids decode to.
     """
     vocabulary_file = vocabulary_file or default_vocabulary()
-    docs = docs.withColumn("token_ids", encoded(F.col(text_col), vocabulary_file))
+    if decoded_col:
+        both = encoded_and_decoded(F.col(text_col), vocabulary_file)
+        docs = docs.withColumns({"token_ids": both["token_ids"], decoded_col: both["decoded"]})
+    else:
+        docs = docs.withColumn("token_ids", encoded(F.col(text_col), vocabulary_file))
     return docs.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

@@ -116,9 +116,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     vocabulary = os.path.join(os.environ[TOKENIZERS], "word_bpe_49k.json")
-    docs = bpe_automaton.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    docs = bpe_automaton.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), vocabulary,
+                                          decoded_col="decoded")
     return docs.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                       F.sha2(bpe_automaton.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"))
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:

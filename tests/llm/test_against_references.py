@@ -93,6 +93,25 @@ def test_encoding_and_decoding_equal_the_library(spark):
         assert row["back"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_query_encodes_every_text_once(spark, scratch):
+    from hashlib import sha256
+
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(_file("word_bpe_49k.json"))
+    texts = _texts(50, 3) + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_encoding(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\(text#", plan)) == 1
+    for text, row in zip(texts, found.orderBy("doc_id").collect(), strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert row["n_tokens"] == len(ids)
+        assert row["ids_sha256"] == sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert row["decoded_sha256"] == sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
 def test_automaton_equals_merging_by_rank():
     merges = [("a", "a"), ("a", "b"), ("aa", "b"), ("b", "a"), ("aa", "aa"), ("ab", "ab")]
     automaton = bpe_automaton.Automaton(merges, ["a", "b"])
