Shuffle counts without their shares and trends (day_group_distributions_job)

Symptom: day_group_distributions_job shuffles more data than it reads.
Evidence: On 0.09 GB it wrote 127 MB of shuffle files and read 197 MB. 54 MB of each were finished rows put in file order, and much of these rows is bin shares and trends, which follow from the counts beside them.
Fix: Put only the counts in file order, then add shares and trends to the sorted rows while writing.
Effect: at 1 GB of input CPU 1281 -> 1037 s, shuffle 1.36 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5699 -> 4295 s, shuffle 8.22 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1157 -> 993 s, shuffle 1.29 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -301,8 +301,9 @@ def day_group_distributions_job(spark: SparkSession, folder: str) -> DataFrame:
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n)
     shares = F.when(total > 0, F.transform("counts", lambda n: n / total))
     order = ["metric", "day_group", "station_id", "minute_of_day"]
-    table = (table.select(*order, "counts", shares.alias("shares"), dist.trend_column().alias("trend"))
-             .repartitionByRange(partitions_for(spark, readings.count()), *order).sortWithinPartitions(*order))
+    # Shares and trends follow from the counts, so they are added to sorted rows and neither shuffled nor sorted.
+    table = (table.select(*order, "counts").repartitionByRange(partitions_for(spark, readings.count()), *order)
+             .sortWithinPartitions(*order).select("*", shares.alias("shares"), dist.trend_column().alias("trend")))
     table = written(table, os.path.join(out, "histograms"), ["metric", "day_group"])
     export.write_wide_trendlines(table.where(F.col("trend").isNotNull()), os.path.join(out, "trendlines"),
                                  ["metric", "day_group"])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadflow import session
 from roadflow.operators import distributions as dist
-from roadflow.plans import report_jobs
+from roadflow.plans import report_jobs, store_jobs
+from roadflow.sources import store, tables
+from tests.conftest import data_root
 
 N_TASKS = 50
 
@@ -43,3 +47,19 @@ def test_day_group_histograms_are_written_by_more_tasks(spark, readings, scratch
     readings.write.parquet(f"{scratch}/detector_readings.parquet")
     table = report_jobs.day_group_distributions_job(spark, scratch)
     assert len(table.inputFiles()) > N_TASKS / 2
+
+
+def test_day_group_counts_are_shuffled_without_what_follows_from_them(spark, scratch, monkeypatch):
+    spark.sql("""SELECT * FROM VALUES (1L, 30L, 12.0D), (1L, 30L, 17.0D), (NULL, NULL, NULL) AS r(station_id, total_flow, avg_speed)
+                 CROSS JOIN (SELECT timestamp_ntz'2024-04-01 00:05:00' AS ts)""").write.parquet(f"{scratch}/detector_readings.parquet")
+    stored = []
+    monkeypatch.setattr(report_jobs, "written", lambda df, *args: stored.append(df) or store.written(df, *args))
+    found = {(r["station_id"], r["metric"]): r for r in report_jobs.day_group_distributions_job(spark, scratch).collect()}
+    above, below, *_ = stored[0]._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "AS shares" in above and "AS trend" in above
+    assert "AS shares" not in below and "AS trend" not in below
+    assert found[1, "flow"]["shares"][:3] == [0.0, 1.0, 0.0] and found[1, "flow"]["trend"] == 30.0
+    assert found[1, "speed"]["shares"][2:4] == [0.5, 0.5] and found[1, "speed"]["trend"] == 15.0
+    for metric in ("flow", "speed"):
+        empty = found[None, metric]
+        assert sum(empty["counts"]) == 0 and empty["shares"] is None and empty["trend"] is None
